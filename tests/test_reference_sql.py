@@ -1,0 +1,25 @@
+"""Every batch job with reference SQL returns exactly the rows DuckDB computes."""
+
+import pytest
+
+from hackney.plans import airport, places, quality, reference_sql, reference_sql_names, words
+from tests.compare import assert_same_rows, duck_connection, duck_rows, rows_of_spark
+
+JOBS = {}
+for module in (airport, places, quality, words):
+    for name in reference_sql_names():
+        if hasattr(module, name):
+            JOBS[name] = getattr(module, name)
+
+
+@pytest.fixture(scope="module")
+def duck(data_dir):
+    return duck_connection(data_dir)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_reference_sql(spark, data_dir, duck, name):
+    result = JOBS[name](spark, data_dir)
+    columns, expected = duck_rows(duck, reference_sql(name))
+    assert list(result.columns) == columns
+    assert_same_rows(rows_of_spark(result), expected, name)
