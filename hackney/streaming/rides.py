@@ -167,3 +167,61 @@ def stream_ride_event_validation(spark: SparkSession, input_dir: str, checkpoint
     q2 = write_table_stream(good, clean, f"{checkpoint.rstrip('/')}/clean")
     run_query(q1)
     run_query(q2)
+
+
+# --- de-duplication of repeated deliveries ----------------------------------------------
+
+
+def _same_event(left: DataFrame, right: DataFrame, identity: list[str]):
+    cond = None
+    for c in identity:
+        term = left[c].eqNullSafe(right[c])
+        cond = term if cond is None else cond & term
+    return cond
+
+
+class DedupMerge:
+    """``foreachBatch`` writer merging a batch's new events into a deduplicated table.
+
+    Within the batch, copies collapse to their first arrival.  Events already in the
+    table are found with a semi-join of the table against the batch's (size-checked,
+    broadcast) events, so the table is scanned but never shuffled; the rest are
+    committed as the batch's rows.  Nulls compare equal.
+    """
+
+    def __init__(self, table: str, identity: list[str]):
+        self.table = table
+        self.identity = identity
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        from hackney.operators.quality import deduplicate
+        from hackney.streaming import fs
+        from hackney.streaming.commit import commit_batch, is_committed
+
+        spark = batch.sparkSession
+        if is_committed(batch, self.table, batch_id):
+            return
+        firsts = deduplicate(batch, self.identity).drop("copies").persist()
+        try:
+            names = [n for n in fs.list_names(spark, self.table) if n.startswith("batch=")]
+            if names:
+                existing = spark.read.parquet(self.table).where(F.col("batch") < batch_id).select(*self.identity)
+                keys = checked_broadcast(firsts.select(*self.identity))
+                seen = existing.join(keys, _same_event(existing, keys, self.identity), "left_semi")
+                fresh = firsts.join(seen, _same_event(firsts, seen, self.identity), "left_anti")
+            else:
+                fresh = firsts
+            commit_batch(fresh.select(*self.identity, "ingest_time"), self.table, batch_id)
+        finally:
+            firsts.unpersist()
+
+
+def stream_ride_event_dedup(spark: SparkSession, input_dir: str, checkpoint: str, table: str,
+                            max_files_per_trigger: int | None = None) -> None:
+    """Keep the first arrival of every ride event in ``table``; later copies are dropped."""
+    from hackney.sources.schemas import RIDE_EVENT_IDENTITY
+
+    rides = stream_ride_events(spark, input_dir, max_files_per_trigger)
+    q = (rides.writeStream.foreachBatch(DedupMerge(table, RIDE_EVENT_IDENTITY))
+         .option("checkpointLocation", f"{checkpoint.rstrip('/')}/dedup").trigger(availableNow=True).start())
+    run_query(q)
