@@ -1,7 +1,10 @@
 """Approximate aggregates with bounded error and small state.
 
-* Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``): a fixed-size
-  register array per group, merged across tasks.
+* Distinct counts use Spark's DataSketches HLL sketch (``hll_sketch_agg``): a
+  mergeable sketch of at most ``2^lg_k`` small registers per group.  While a group is
+  small the sketch keeps a list of 26-bit coupons, so small counts are exact but for
+  very rare coupon collisions; beyond that the relative standard error is about
+  ``1.04 / sqrt(2^lg_k)`` (0.8 % at ``lg_k = 14``, 0.4 % at ``lg_k = 16``).
 * Heavy hitters use the Misra-Gries summary: each partition keeps at most ``k``
   counters, summaries are merged by adding counters and cutting them back to ``k``
   (Agarwal et al., *Mergeable Summaries*, 2012).  An estimate never exceeds the true
@@ -21,10 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(col, relative_sd: float = 0.005) -> Column:
-    """HyperLogLog++ distinct count as a double."""
+def approx_distinct(col, lg_k: int = 14) -> Column:
+    """HLL-sketch distinct count as a double (aggregate expression)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.approx_count_distinct(c, rsd=relative_sd).cast("double")
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
 
 
 def _partition_summary(k: int, item: str):

@@ -124,12 +124,12 @@ def terminal_hourly_distinct_rides(spark: SparkSession, tables: str, grid: Grid
 
 def approx_terminal_hourly_distinct_rides(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID,
                                           window: str = "1 hour", tz: str = NEW_YORK,
-                                          relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct rides per terminal per hour from a HyperLogLog++ sketch."""
+                                          lg_k: int = 14) -> DataFrame:
+    """Estimated distinct rides per terminal per hour from an HLL sketch."""
     rides, zones = load(spark, tables)
     events = counted_zone_events(rides, zones, grid)
     counts = events.groupBy(F.window("event_time", window).end.alias("window_end"), "terminal").agg(
-        approx_distinct("ride_id", relative_sd).alias("est_distinct_rides")
+        approx_distinct("ride_id", lg_k).alias("est_distinct_rides")
     )
     return counts.select("terminal", "window_end", hour_of_day("window_end", tz).alias("hour_of_day"),
                          "est_distinct_rides")

@@ -58,9 +58,9 @@ def top_word_per_hour(spark: SparkSession, tables: str, window: str = "1 hour")
     return top_per_window(counts, "window_end", "word", "word_count")
 
 
-def approx_distinct_words(spark: SparkSession, tables: str, relative_sd: float = 0.005) -> DataFrame:
-    """Estimated vocabulary size from a HyperLogLog++ sketch."""
-    return explode_tokens(feed_of(spark, tables)).agg(approx_distinct("word", relative_sd).alias("distinct_words"))
+def approx_distinct_words(spark: SparkSession, tables: str, lg_k: int = 16) -> DataFrame:
+    """Estimated vocabulary size from an HLL sketch."""
+    return explode_tokens(feed_of(spark, tables)).agg(approx_distinct("word", lg_k).alias("distinct_words"))
 
 
 def approx_heavy_hitter_words(spark: SparkSession, tables: str, phi: float = 0.001,
