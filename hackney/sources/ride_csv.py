@@ -39,7 +39,8 @@ _TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def _field(i: int) -> Column:
-    return F.col("_fields")[i]
+    # get() yields null past the end of the array, so short lines are rejected, not errors.
+    return F.get(F.col("_fields"), i)
 
 
 def _as_long(c: Column) -> Column:

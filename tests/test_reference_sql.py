@@ -23,3 +23,23 @@ def test_matches_reference_sql(spark, data_dir, duck, name):
     columns, expected = duck_rows(duck, reference_sql(name))
     assert list(result.columns) == columns
     assert_same_rows(rows_of_spark(result), expected, name)
+
+
+@pytest.fixture(scope="module")
+def odd_dir():
+    import os
+
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the scale folders")
+    return folder
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    result = JOBS[name](spark, odd_dir)
+    columns, expected = duck_rows(duck_connection(odd_dir), reference_sql(name))
+    assert list(result.columns) == columns
+    assert_same_rows(rows_of_spark(result), expected, name)
