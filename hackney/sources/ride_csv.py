@@ -148,14 +148,14 @@ def lines_of_files(files: DataFrame) -> DataFrame:
 
 def read_ride_files(spark: SparkSession, path: str) -> DataFrame:
     """Delivered ride CSV files (whole files, gzip decoded by extension) as numbered lines."""
-    files = spark.read.option("wholetext", "true").text(path)
+    files = spark.read.text(path, wholetext=True)
     return lines_of_files(files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content")))
 
 
 def stream_ride_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Delivered ride CSV files as a stream of numbered lines; each file arrives whole."""
-    reader = spark.readStream.option("wholetext", "true")
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    files = reader.text(folder)
+    files = reader.text(folder, wholetext=True)
     return lines_of_files(files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content")))
