@@ -1,51 +1,68 @@
 """Next-hour demand forecast per zone from past hourly counts.
 
-The hourly series of each zone is completed with zero hours (a generated hour grid per
-zone, bounded by the time span), then each hour is forecast only from earlier hours:
+Each hour is forecast only from earlier hours:
 
-    forecast = w_season * mean(same hour on up to ``season_days`` previous days)
+    forecast = w_season * mean(same hour on the ``season_days`` previous days)
              + (1 - w_season) * mean(previous ``recent_hours`` hours)
 
-falling back to whichever part exists.  The series is extended one hour past the last
-observed hour, which is the forecast a dispatcher acts on.  Window functions are
-partitioned by zone and ordered by hour, so a partition holds one zone's hours.
+An hour without events counts as zero, and a mean only spans hours at or after the
+zone's first observed hour (so the start of the history is not diluted); when one part
+has no usable hour the other part is used alone.
+
+Rather than building a dense hour-by-hour grid - whose size would follow the time span,
+and a single clock-reset event in 1970 would stretch it over decades - every observed
+hour sends its count to the hours it helps forecast (``recent_hours`` + ``season_days``
+targets) and the targets are summed with one aggregate.  Work and shuffle grow with the
+number of observed (zone, hour) rows only.  Output rows are the hours that have some
+history in their look-back, up to one hour past the last observed hour, which is the
+forecast a dispatcher acts on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hackney.functions.timefn import NEW_YORK, hour_of_day
 
+HOUR_US = 3_600_000_000
+
 
 def hourly_forecast(counts: DataFrame, zone: str = "terminal", end_col: str = "window_end", value: str = "ride_count",
                     season_days: int = 7, recent_hours: int = 3, w_season: float = 0.5,
                     tz: str = NEW_YORK) -> DataFrame:
-    span = counts.groupBy(zone).agg(F.min(end_col).alias("_first"), F.max(end_col).alias("_last"))
-    grid = span.select(
+    offsets = [(k, "recent") for k in range(1, recent_hours + 1)] + [
+        (24 * d, "season") for d in range(1, season_days + 1)
+    ]
+    offer = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(kind).alias("kind")) for k, kind in offsets])
+    sent = counts.select(zone, end_col, value, F.explode(offer).alias("o")).select(
         zone,
-        F.explode(
-            F.sequence("_first", F.col("_last") + F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR"))
-        ).alias(end_col),
+        F.timestamp_micros(F.unix_micros(end_col) + F.col("o.k") * F.lit(HOUR_US)).alias("target"),
+        F.col("o.kind").alias("kind"),
+        F.col(value).alias("v"),
     )
-    series = grid.join(counts.select(zone, end_col, value), [zone, end_col], "left")
-    w = Window.partitionBy(zone).orderBy(end_col)
-    last_end = F.max(end_col).over(Window.partitionBy(zone))
-    actual = F.when(F.col(end_col) < last_end, F.coalesce(F.col(value), F.lit(0)).cast("bigint"))
-    series = series.withColumn("actual_rides", actual)
-    filled = F.coalesce(F.col("actual_rides"), F.lit(0))
-    recent = F.avg(filled).over(w.rowsBetween(-recent_hours, -1))
-    season_terms = [F.lag("actual_rides", 24 * d).over(w) for d in range(1, season_days + 1)]
-    season_sum = sum((F.coalesce(t, F.lit(0)) for t in season_terms), F.lit(0))
-    season_n = sum((F.when(t.isNotNull(), 1).otherwise(0) for t in season_terms), F.lit(0))
-    season = F.when(season_n > 0, season_sum / season_n)
+    received = sent.groupBy(zone, "target").agg(
+        F.sum(F.when(F.col("kind") == "recent", F.col("v"))).alias("_recent_sum"),
+        F.sum(F.when(F.col("kind") == "season", F.col("v"))).alias("_season_sum"),
+    )
+    span = counts.groupBy(zone).agg(F.min(end_col).alias("_first"), F.max(end_col).alias("_last"))
+    actual = counts.select(zone, F.col(end_col).alias("target"), F.col(value).alias("_actual"))
+    rows = received.join(span, zone).where(
+        F.unix_micros("target") <= F.unix_micros("_last") + F.lit(HOUR_US)
+    ).join(actual, [zone, "target"], "left")
+    hours_back = F.floor((F.unix_micros("target") - F.unix_micros("_first")) / F.lit(HOUR_US))
+    n_recent = F.least(F.lit(recent_hours), hours_back)
+    n_season = F.least(F.lit(season_days), F.floor(hours_back / 24))
+    recent = F.when(n_recent > 0, F.coalesce("_recent_sum", F.lit(0)) / n_recent)
+    season = F.when(n_season > 0, F.coalesce("_season_sum", F.lit(0)) / n_season)
     forecast = (
         F.when(season.isNotNull() & recent.isNotNull(), F.lit(w_season) * season + F.lit(1 - w_season) * recent)
         .when(season.isNotNull(), season)
         .otherwise(recent)
     )
-    out = series.withColumn("forecast_rides", forecast.cast("double")).where(F.col("forecast_rides").isNotNull())
-    return out.select(
-        zone, end_col, hour_of_day(end_col, tz).alias("hour_of_day"), "forecast_rides", "actual_rides"
-    )
+    observed = F.when(F.col("target") <= F.col("_last"), F.coalesce(F.col("_actual"), F.lit(0)).cast("bigint"))
+    out = rows.select(
+        zone, F.col("target").alias(end_col), forecast.cast("double").alias("forecast_rides"),
+        observed.alias("actual_rides"),
+    ).where(F.col("forecast_rides").isNotNull())
+    return out.select(zone, end_col, hour_of_day(end_col, tz).alias("hour_of_day"), "forecast_rides", "actual_rides")

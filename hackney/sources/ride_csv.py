@@ -110,10 +110,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("taxi_id").isNull(), F.lit("bad taxiId"))
         .when(F.col("driver_id").isNull(), F.lit("bad driverId"))
     )
-    return df.withColumn("reason", F.when(~F.col("_skip"), reason)).withColumn(
-        "kind",
-        F.when(F.col("_skip"), F.lit("skip")).when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("reject")),
-    )
+    kind = F.when(F.col("_skip"), F.lit("skip")).when(reason.isNull(), F.lit("valid")).otherwise(F.lit("reject"))
+    typed = [c for c in df.columns if c not in ("file_name", "line_no", "line", "_skip", "_n")]
+    # The typed fields are wrapped in a one-row generator: filters on the status stay above
+    # it, so the optimizer cannot copy the parsing expressions into those filters.
+    record = F.struct(*[F.col(c) for c in typed], F.when(~F.col("_skip"), reason).alias("reason"), kind.alias("kind"))
+    return df.select("file_name", "line_no", "line", F.inline(F.array(record)))
 
 
 def valid_rides(classified: DataFrame) -> DataFrame:
