@@ -8,9 +8,9 @@ window whose end is at or before its watermark.
 The running maximum is computed without moving rows to one task:
 
 1. rows collapse to one row per distinct arrival instant (a partial aggregate);
-2. a three-level exclusive prefix maximum runs over instants within an hour, hours
-   within a day and days - each window partition is bounded by the clock (3,600
-   instants, 24 hours, one row per day), never by the data volume;
+2. a two-level exclusive prefix maximum runs over instants within a day and over days -
+   each window partition is bounded by the clock (at most 86,400 whole-second instants
+   a day, one row per day), never by the data volume;
 3. the per-instant watermark joins back to the rows on the arrival instant; adaptive
    execution broadcasts the instant table when it is measured small and otherwise
    splits skewed arrival instants.
@@ -21,7 +21,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-HOUR_US = 3_600_000_000
 DAY_US = 86_400_000_000
 
 
@@ -29,32 +28,20 @@ def instant_watermarks(rows: DataFrame, event_col: str = "event_time", arrival_c
                        delay_seconds: int = 60) -> DataFrame:
     """One row per arrival instant: ``arrival_col`` and its ``watermark`` (may be null)."""
     per_instant = rows.groupBy(arrival_col).agg(F.max(event_col).alias("_m"))
-    a_us = F.unix_micros(F.col(arrival_col))
-    per_instant = per_instant.withColumn("_hour", F.floor(a_us / HOUR_US)).withColumn("_day", F.floor(a_us / DAY_US))
+    per_instant = per_instant.withColumn("_day", F.floor(F.unix_micros(F.col(arrival_col)) / DAY_US))
 
-    # Level 1: earlier instants of the same hour.
-    w_in_hour = Window.partitionBy("_hour").orderBy(arrival_col).rowsBetween(Window.unboundedPreceding, -1)
-    per_instant = per_instant.withColumn("_p_instant", F.max("_m").over(w_in_hour))
+    # Level 1: earlier instants of the same day.
+    w_in_day = Window.partitionBy("_day").orderBy(arrival_col).rowsBetween(Window.unboundedPreceding, -1)
+    per_instant = per_instant.withColumn("_p_instant", F.max("_m").over(w_in_day))
 
-    # Level 2: earlier hours of the same day.
-    hours = per_instant.groupBy("_day", "_hour").agg(F.max("_m").alias("_hm"))
-    w_in_day = Window.partitionBy("_day").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = hours.withColumn("_p_hour", F.max("_hm").over(w_in_day))
-
-    # Level 3: earlier days (one row per day of the arrival span).
-    days = hours.groupBy("_day").agg(F.max("_hm").alias("_dm"))
+    # Level 2: earlier days (one row per day of the arrival span).
+    days = per_instant.groupBy("_day").agg(F.max("_m").alias("_dm"))
     w_days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.withColumn("_p_day", F.max("_dm").over(w_days)).select("_day", "_p_day")
 
-    out = (
-        per_instant.join(hours.select("_hour", "_p_hour"), "_hour", "left")
-        .join(days, "_day", "left")
-        .select(
-            arrival_col,
-            (F.greatest("_p_instant", "_p_hour", "_p_day") - F.make_interval(secs=F.lit(delay_seconds))).alias(
-                "watermark"
-            ),
-        )
+    out = per_instant.join(days, "_day", "left").select(
+        arrival_col,
+        (F.greatest("_p_instant", "_p_day") - F.make_interval(secs=F.lit(delay_seconds))).alias("watermark"),
     )
     return out
 

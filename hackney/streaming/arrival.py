@@ -49,14 +49,20 @@ class ArrivalTagger:
         self.delay_seconds = delay_seconds
         self.event_col = event_col
         self.arrival_col = arrival_col
+        # (batch id, largest event time up to and including it), kept between batches so
+        # the state table is read only after a restart.
+        self._last: tuple[int, object] | None = None
 
     def _carried_max(self, spark: SparkSession, batch_id: int):
         """Largest event time of all earlier batches (from the per-batch state table)."""
-        try:
-            state = spark.read.parquet(self.state_table)
-        except Exception:  # no batch committed yet
+        if self._last is not None and self._last[0] == batch_id - 1:
+            return self._last[1]
+        from hackney.streaming import fs
+
+        if not any(n.startswith("batch=") for n in fs.list_names(spark, self.state_table)):
             return None
-        row = state.where(F.col("batch") < batch_id).agg(F.max("max_event_time")).first()
+        row = spark.read.parquet(self.state_table).where(F.col("batch") < batch_id).agg(
+            F.max("max_event_time")).first()
         return row[0] if row else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -78,8 +84,11 @@ class ArrivalTagger:
                 F.lit(False).alias(END_OF_INPUT),
             )
             commit_batch(tagged, self.stage_table, batch_id)
+            newest = batch.agg(F.max(self.event_col)).first()[0]
             if not is_committed(batch, self.state_table, batch_id):
-                commit_batch(batch.agg(F.max(self.event_col).alias("max_event_time")), self.state_table, batch_id)
+                state_row = spark.createDataFrame([(newest,)], "max_event_time timestamp")
+                commit_batch(state_row, self.state_table, batch_id)
+            self._last = (batch_id, max((v for v in (carried, newest) if v is not None), default=None))
         finally:
             batch.unpersist()
 

@@ -1,10 +1,10 @@
 """Continuous ingest of delivered ride CSV files.
 
 Files are read whole as they arrive (so every line keeps its line number), validated by
-the rules of :mod:`hackney.sources.ride_csv`, and appended with exactly-once file sinks:
-valid rides to the ride-event table, invalid records to the quarantine.  Both queries
-keep their progress in the checkpoint folder, so a stopped job resumes with the next
-unread file and no line is lost or written twice.
+the rules of :mod:`hackney.sources.ride_csv`, and each micro-batch is committed exactly
+once to two tables: valid rides to the ride-event table, invalid records to the
+quarantine.  Progress lives in the checkpoint folder, so a stopped job resumes with the
+next unread file and no line is lost or written twice.
 """
 
 from __future__ import annotations
@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from hackney.sources.ride_csv import classify_lines, rejected_lines, stream_ride_files, valid_rides
-from hackney.streaming.runner import run_query, write_table_stream
+from hackney.streaming.routing import RouteBatches
+from hackney.streaming.runner import run_query
 
 
 def ride_stream_ingest(spark: SparkSession, input_dir: str, checkpoint: str, rides_table: str, quarantine: str,
                        max_files_per_trigger: int | None = None) -> None:
-    classified = classify_lines(stream_ride_files(spark, input_dir, max_files_per_trigger))
-    q_valid = write_table_stream(valid_rides(classified), rides_table, f"{checkpoint.rstrip('/')}/rides")
-    run_query(q_valid)
-    classified = classify_lines(stream_ride_files(spark, input_dir, max_files_per_trigger))
-    q_bad = write_table_stream(rejected_lines(classified), quarantine, f"{checkpoint.rstrip('/')}/rejects")
-    run_query(q_bad)
+    lines = stream_ride_files(spark, input_dir, max_files_per_trigger)
+    writer = RouteBatches(classify_lines, {rides_table: valid_rides, quarantine: rejected_lines})
+    q = (lines.writeStream.foreachBatch(writer).option("checkpointLocation", f"{checkpoint.rstrip('/')}/ingest")
+         .trigger(availableNow=True).start())
+    run_query(q)

@@ -159,14 +159,19 @@ def stream_terminal_events(spark: SparkSession, input_dir: str, zones_path: str,
 def stream_ride_event_validation(spark: SparkSession, input_dir: str, checkpoint: str, quarantine: str, clean: str,
                                  grid: Grid = DEFAULT_GRID, max_files_per_trigger: int | None = None) -> None:
     """Route arriving events: failing rows with a reason to ``quarantine``, the rest to ``clean``."""
+    from hackney.streaming.routing import RouteBatches
+
     rides = stream_ride_events(spark, input_dir, max_files_per_trigger)
-    checked = with_grid_reason(rides, grid)
-    bad = checked.where(F.col("reason").isNotNull())
-    good = checked.where(F.col("reason").isNull()).select(*RIDE_EVENT_COLUMNS)
-    q1 = write_table_stream(bad, quarantine, f"{checkpoint.rstrip('/')}/quarantine")
-    q2 = write_table_stream(good, clean, f"{checkpoint.rstrip('/')}/clean")
-    run_query(q1)
-    run_query(q2)
+    writer = RouteBatches(
+        lambda b: with_grid_reason(b, grid),
+        {
+            quarantine: lambda c: c.where(F.col("reason").isNotNull()),
+            clean: lambda c: c.where(F.col("reason").isNull()).select(*RIDE_EVENT_COLUMNS),
+        },
+    )
+    q = (rides.writeStream.foreachBatch(writer).option("checkpointLocation", f"{checkpoint.rstrip('/')}/validation")
+         .trigger(availableNow=True).start())
+    run_query(q)
 
 
 # --- de-duplication of repeated deliveries ----------------------------------------------
