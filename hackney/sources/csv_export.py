@@ -9,7 +9,6 @@ round-trip form.  Rows without an event time go to their own folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hackney.functions.timefn import utc_date
 from hackney.sources.schemas import RIDE_EVENT_COLUMNS, RIDE_EVENT_SCHEMA
@@ -28,19 +27,17 @@ def _csv_options() -> dict:
     }
 
 
-def write_ride_events_csv(rides: DataFrame, path: str, partitions_per_day: int | None = None) -> None:
+def write_ride_events_csv(rides: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> None:
     """Write ride events under ``path/event_date=YYYY-MM-DD/`` as gzip CSV part files.
 
-    Rows are clustered by day before the write so each task writes few files; with
-    ``partitions_per_day`` a day is spread over that many files.
+    There is no shuffle: every input split writes the days it holds, so no task ever
+    gathers a whole day, and ``max_records_per_file`` bounds the size of each gzip file
+    (a gzip file is read by one task).  Received rows are roughly in time order, so a
+    split touches few days and writes few files.
     """
     out = rides.select(*RIDE_EVENT_COLUMNS, utc_date("event_time").cast("string").alias(DAY_COLUMN))
-    if partitions_per_day:
-        out = out.repartition(F.col(DAY_COLUMN), (F.abs(F.hash(*RIDE_EVENT_COLUMNS)) % partitions_per_day))
-    else:
-        out = out.repartition(F.col(DAY_COLUMN))
     (out.write.mode("errorifexists").partitionBy(DAY_COLUMN).option("compression", "gzip")
-     .options(**_csv_options()).csv(path))
+     .option("maxRecordsPerFile", int(max_records_per_file)).options(**_csv_options()).csv(path))
 
 
 def read_ride_events_csv(spark: SparkSession, path: str) -> DataFrame:

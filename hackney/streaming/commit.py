@@ -25,14 +25,21 @@ def is_committed(df: DataFrame, table: str, batch_id: int) -> bool:
     return fs.exists(df.sparkSession, batch_dir(table, batch_id))
 
 
-def commit_batch(df: DataFrame, table: str, batch_id: int) -> bool:
-    """Write ``df`` as batch ``batch_id`` of ``table`` unless that batch is already there."""
+def commit_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None) -> bool:
+    """Write ``df`` as batch ``batch_id`` of ``table`` unless that batch is already there.
+
+    ``partition_by`` adds partition folders inside the batch folder, so readers that
+    filter on those columns skip the other folders of every batch.
+    """
     spark = df.sparkSession
     target = batch_dir(table, batch_id)
     if fs.exists(spark, target):
         return False
     tmp = f"{table.rstrip('/')}/_pending-{int(batch_id):012d}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(tmp)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(tmp)
     if not fs.rename(spark, tmp, target):
         fs.delete(spark, tmp)
         if not fs.exists(spark, target):

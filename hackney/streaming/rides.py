@@ -188,17 +188,22 @@ def _same_event(left: DataFrame, right: DataFrame, identity: list[str]):
 class DedupMerge:
     """``foreachBatch`` writer merging a batch's new events into a deduplicated table.
 
-    Within the batch, copies collapse to their first arrival.  Events already in the
-    table are found with a semi-join of the table against the batch's (size-checked,
-    broadcast) events, so the table is scanned but never shuffled; the rest are
-    committed as the batch's rows.  Nulls compare equal.
+    Within the batch, copies collapse to their first arrival.  The table is partitioned
+    by the UTC date of ``event_time`` inside each batch folder; a repeated delivery
+    carries the same event time, so only the dates present in the batch are read.  Events
+    already there are found with a semi-join of those partitions against the batch's
+    (size-checked, broadcast) events - the table is scanned, never shuffled - and the rest
+    are committed as the batch's rows.  Nulls compare equal.
     """
 
+    DATE = "event_date"
+
     def __init__(self, table: str, identity: list[str]):
         self.table = table
         self.identity = identity
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        from hackney.functions.timefn import utc_date
         from hackney.operators.quality import deduplicate
         from hackney.streaming import fs
         from hackney.streaming.commit import commit_batch, is_committed
@@ -206,17 +211,23 @@ class DedupMerge:
         spark = batch.sparkSession
         if is_committed(batch, self.table, batch_id):
             return
-        firsts = deduplicate(batch, self.identity).drop("copies").persist()
+        firsts = deduplicate(batch, self.identity).drop("copies").withColumn(
+            self.DATE, F.coalesce(utc_date("event_time").cast("string"), F.lit("none"))
+        ).persist()
         try:
             names = [n for n in fs.list_names(spark, self.table) if n.startswith("batch=")]
             if names:
-                existing = spark.read.parquet(self.table).where(F.col("batch") < batch_id).select(*self.identity)
+                dates = [r[0] for r in firsts.select(self.DATE).distinct().collect()]
+                existing = (spark.read.parquet(self.table)
+                            .where((F.col("batch") < batch_id) & F.col(self.DATE).isin(dates))
+                            .select(*self.identity))
                 keys = checked_broadcast(firsts.select(*self.identity))
                 seen = existing.join(keys, _same_event(existing, keys, self.identity), "left_semi")
                 fresh = firsts.join(seen, _same_event(firsts, seen, self.identity), "left_anti")
             else:
                 fresh = firsts
-            commit_batch(fresh.select(*self.identity, "ingest_time"), self.table, batch_id)
+            commit_batch(fresh.select(*self.identity, "ingest_time", self.DATE), self.table, batch_id,
+                         partition_by=[self.DATE])
         finally:
             firsts.unpersist()
 
