@@ -97,38 +97,43 @@ def quality_report(rides: DataFrame, grid: Grid = DEFAULT_GRID, delay_seconds: i
 
 
 def exact_percentiles(values: DataFrame, group: str, value: str, percents: dict[str, float]) -> DataFrame:
-    """Exact nearest-rank percentiles per group without holding a group in one buffer.
+    """Exact nearest-rank percentiles per group without holding a group in one task.
 
-    The smallest value ``d`` such that at least ``p`` of the group is ``<= d``.  Values
-    are first counted per (group, whole-second bucket) - a partial aggregate - and the
-    bucket holding each wanted rank is found with a window over the buckets of a group.
-    Only the rows of those few buckets are then ranked exactly.
+    The p-th percentile is the smallest value ``d`` such that at least ``p`` of the
+    group is ``<= d``.  Two histogram levels find it exactly:
+
+    1. counts per (group, whole-unit bucket) - a partial aggregate - and a running sum
+       over the buckets of a group locate the bucket holding each wanted rank;
+    2. only the rows of those buckets are counted per distinct value, and a running sum
+       over the values of one bucket picks the value at the rank.
+
+    A window partition holds the buckets of one group (bounded by the value spread) or
+    the distinct values of one bucket (bounded by the value resolution), never the rows.
     """
     bucketed = values.select(group, value, F.floor(F.col(value)).alias("_b"))
     hist = bucketed.groupBy(group, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    hist = hist.withColumn("_cum", F.sum("_c").over(w)).withColumn(
+    running = Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    hist = hist.withColumn("_cum", F.sum("_c").over(running)).withColumn(
         "_n", F.sum("_c").over(Window.partitionBy(group))
     )
-    wanted = []
+    wanted = None
     for name, p in percents.items():
-        # Nearest rank: ceil(p * n), computed in integers to avoid floating error.
+        # Nearest rank ceil(p * n), in integers to avoid floating error.
         per = int(round(p * 1_000_000))
         rank = F.floor((F.col("_n") * F.lit(per) + F.lit(999_999)) / F.lit(1_000_000)).cast("bigint")
         rank = F.greatest(rank, F.lit(1).cast("bigint"))
         hit = hist.where((F.col("_cum") >= rank) & (F.col("_cum") - F.col("_c") < rank)).select(
             group, "_b", (rank - (F.col("_cum") - F.col("_c"))).alias("_k"), F.lit(name).alias("_name")
         )
-        wanted.append(hit)
-    targets = wanted[0]
-    for extra in wanted[1:]:
-        targets = targets.unionByName(extra)
-    # Rank only the rows of the target buckets.
-    candidates = bucketed.join(targets.select(group, "_b").distinct(), [group, "_b"], "left_semi")
-    ranked = candidates.withColumn(
-        "_r", F.row_number().over(Window.partitionBy(group, "_b").orderBy(value))
+        wanted = hit if wanted is None else wanted.unionByName(hit)
+    # Level 2: distinct values of the target buckets only.
+    in_targets = bucketed.join(wanted.select(group, "_b").distinct(), [group, "_b"], "left_semi")
+    fine = in_targets.groupBy(group, "_b", value).agg(F.count(F.lit(1)).alias("_vc"))
+    inner = Window.partitionBy(group, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    fine = fine.withColumn("_vcum", F.sum("_vc").over(inner))
+    picked = fine.join(wanted, [group, "_b"]).where(
+        (F.col("_vcum") >= F.col("_k")) & (F.col("_vcum") - F.col("_vc") < F.col("_k"))
     )
-    picked = ranked.join(targets, [group, "_b"]).where(F.col("_r") == F.col("_k"))
     return picked.groupBy(group).pivot("_name", list(percents)).agg(F.first(value))
 
 

@@ -78,23 +78,49 @@ def stream_word_totals(spark: SparkSession, input_dir: str, checkpoint: str, tot
 
 
 class RunningCounts:
-    """``foreachBatch`` writer emitting (word, k) for every occurrence, k = running total."""
+    """``foreachBatch`` writer emitting (word, k) for every occurrence, k = running total.
 
-    def __init__(self, output: str, state_table: str, chunk: int = CHUNK):
+    Previous totals live in the job's state: a delta per batch (the words it changed) and,
+    every ``snapshot_every`` batches, a snapshot of all totals, so a batch reads one
+    snapshot and at most ``snapshot_every`` deltas rather than the whole history.
+    """
+
+    def __init__(self, output: str, state_table: str, chunk: int = CHUNK, snapshot_every: int = 10):
         self.output = output
         self.state_table = state_table
+        self.snapshots = state_table.rstrip("/") + "_snapshots"
         self.chunk = chunk
+        self.snapshot_every = snapshot_every
+
+    def _totals_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """Total of every word after all batches before ``batch_id``."""
+        snap_ids = [int(n.split("=", 1)[1]) for n in fs.list_names(spark, self.snapshots) if n.startswith("batch=")]
+        snap_ids = [i for i in snap_ids if i < batch_id]
+        parts = []
+        since = -1
+        if snap_ids:
+            since = max(snap_ids)
+            parts.append(spark.read.parquet(f"{self.snapshots}/batch={since:012d}").select("word", "total"))
+        history = _committed_before(spark, self.state_table, batch_id)
+        if history is not None:
+            parts.append(history.where(F.col("batch") > since).select("word", "total"))
+        if not parts:
+            return None
+        union = parts[0]
+        for extra in parts[1:]:
+            union = union.unionByName(extra)
+        return union.groupBy("word").agg(F.max("total").alias("prev"))
 
     def __call__(self, tokens: DataFrame, batch_id: int) -> None:
         spark = tokens.sparkSession
         if is_committed(tokens, self.output, batch_id) and is_committed(tokens, self.state_table, batch_id):
+            self._maybe_snapshot(spark, batch_id)
             return
         counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-        history = _committed_before(spark, self.state_table, batch_id)
-        if history is None:
+        prev = self._totals_before(spark, batch_id)
+        if prev is None:
             counts = counts.withColumn("prev", F.lit(0).cast("bigint"))
         else:
-            prev = history.groupBy("word").agg(F.max("total").alias("prev"))
             counts = counts.join(prev, "word", "left").withColumn("prev", F.coalesce("prev", F.lit(0).cast("bigint")))
         counts = counts.persist()
         try:
@@ -109,14 +135,22 @@ class RunningCounts:
             commit_batch(counts.select("word", (F.col("prev") + F.col("n")).alias("total")), self.state_table, batch_id)
         finally:
             counts.unpersist()
+        self._maybe_snapshot(spark, batch_id)
+
+    def _maybe_snapshot(self, spark: SparkSession, batch_id: int) -> None:
+        if (batch_id + 1) % self.snapshot_every or is_committed(spark.range(0), self.snapshots, batch_id):
+            return
+        totals = self._totals_before(spark, batch_id + 1)
+        if totals is not None:
+            commit_batch(totals.select("word", F.col("prev").alias("total")), self.snapshots, batch_id)
 
 
 def running_word_count(spark: SparkSession, input_dir: str, checkpoint: str, output: str,
-                       max_files_per_trigger: int | None = None) -> None:
+                       max_files_per_trigger: int | None = None, snapshot_every: int = 10) -> None:
     """Append (word, running total) for every token occurrence of a line stream."""
     lines = stream_line_feed(spark, input_dir, max_files_per_trigger)
     tokens = explode_tokens(lines)
-    writer = RunningCounts(output, _ck(checkpoint, "_running_totals"))
+    writer = RunningCounts(output, _ck(checkpoint, "_running_totals"), snapshot_every=snapshot_every)
     q = (tokens.writeStream.foreachBatch(writer).option("checkpointLocation", _ck(checkpoint, "running_counts"))
          .trigger(availableNow=True).start())
     run_query(q)
