@@ -14,12 +14,20 @@ from pyspark.sql import SparkSession
 # Settings the jobs are tuned for.  Adaptive execution re-plans joins at run time:
 # a side whose measured shuffle output is small becomes a broadcast, skewed partitions
 # are split, and small partitions are coalesced.
+#
+# Streams keep their state (open windows, word totals, seen events) in RocksDB, which
+# spills to local disk and checkpoints incrementally, so state can exceed executor
+# memory.  The number of state partitions is fixed by a stream's first run: start large
+# streams with ``spark.sql.shuffle.partitions`` sized for their peak state.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.parquet.filterPushdown": "true",
 }
 
