@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hackney.session import ensure_checkpoint_dir
+
 
 def approx_distinct(col, lg_k: int = 14) -> Column:
     """HLL-sketch distinct count as a double (aggregate expression)."""
@@ -42,27 +44,42 @@ def _partition_summary(k: int, item: str):
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: pd.Series | None = None
+        total = 0
         for pdf in batches:
+            total += len(pdf)
             local = pdf[item].value_counts()
             acc = local if acc is None else acc.add(local, fill_value=0)
             if len(acc) > 4 * k:
                 acc = _cut_to_k(acc, k)
+        rows = {item: [None], "est": [total], "is_total": [True]}
         if acc is not None and len(acc):
             acc = _cut_to_k(acc, k)
-            yield pd.DataFrame({item: acc.index.astype(str), "est": acc.values.astype("int64")})
+            rows = {item: [None] + list(acc.index.astype(str)), "est": [total] + list(acc.values.astype("int64")),
+                    "is_total": [True] + [False] * len(acc)}
+        yield pd.DataFrame(rows)
 
     return summarize
 
 
-def misra_gries(items: DataFrame, item: str, k: int) -> DataFrame:
-    """Merged Misra-Gries summary ``(item, est)`` with at most ``k`` rows."""
-    partial = items.select(item).mapInPandas(_partition_summary(k, item), f"{item} string, est long")
-    merged = partial.groupBy(item).agg(F.sum("est").alias("est"))
-    # Global cut: the (k+1)-th largest merged counter is found with a distributed top-k.
-    top = merged.orderBy(F.col("est").desc()).limit(k + 1)
-    kept, smallest = top.agg(F.count(F.lit(1)), F.min("est")).first()
-    pivot = int(smallest) if kept > k else 0
-    return merged.select(item, (F.col("est") - F.lit(pivot)).alias("est")).where(F.col("est") > 0)
+def misra_gries(items: DataFrame, item: str, k: int) -> tuple[DataFrame, int]:
+    """Merged Misra-Gries summary ``(item, est)`` with at most ``k`` rows, and the item count.
+
+    One pass over the items: each partition emits its summary and its item count.
+    """
+    ensure_checkpoint_dir(items.sparkSession)
+    partial = items.select(item).mapInPandas(_partition_summary(k, item), f"{item} string, est long, is_total boolean")
+    merged = partial.groupBy("is_total", item).agg(F.sum("est").alias("est")).persist()
+    try:
+        total = merged.where("is_total").agg(F.sum("est")).first()[0] or 0
+        counters = merged.where(~F.col("is_total")).select(item, "est")
+        # Global cut: the (k+1)-th largest merged counter, found with a distributed top-k.
+        top = counters.orderBy(F.col("est").desc()).limit(k + 1)
+        kept, smallest = top.agg(F.count(F.lit(1)), F.min("est")).first()
+        pivot = int(smallest) if kept > k else 0
+        summary = counters.select(item, (F.col("est") - F.lit(pivot)).alias("est")).where(F.col("est") > 0)
+        return summary.checkpoint(eager=True), int(total)
+    finally:
+        merged.unpersist()
 
 
 def heavy_hitters(items: DataFrame, item: str, phi: float = 0.001, epsilon: float = 0.0001) -> DataFrame:
@@ -71,8 +88,7 @@ def heavy_hitters(items: DataFrame, item: str, phi: float = 0.001, epsilon: floa
     ``est_count`` is within ``epsilon*N`` of the exact count.
     """
     k = int(math.ceil(1.0 / epsilon))
-    summary = misra_gries(items, item, k)
-    total = items.count()
+    summary, total = misra_gries(items, item, k)
     return summary.where(F.col("est") >= F.lit((phi - epsilon) * total)).select(
         item, F.col("est").cast("double").alias("est_count")
     )
