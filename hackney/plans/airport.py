@@ -151,3 +151,16 @@ def terminal_demand_forecast(spark: SparkSession, tables: str, grid: Grid = DEFA
     rides, zones = load(spark, tables)
     counts = hourly_zone_counts(rides, zones, grid, window, tz).select("terminal", "window_end", "ride_count")
     return hourly_forecast(counts, tz=tz)
+
+
+def terminal_forecast_accuracy(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID, window: str = "1 hour",
+                               tz: str = NEW_YORK) -> DataFrame:
+    """How good the hourly forecast is: per terminal and local day of the forecast hour,
+    the number of forecast hours, the mean absolute error and the mean actual count."""
+    fc = terminal_demand_forecast(spark, tables, grid, window, tz).where(F.col("actual_rides").isNotNull())
+    day = local_date(F.col("window_end") - F.expr("INTERVAL 1 HOUR"), tz).alias("local_date")
+    return fc.groupBy("terminal", day).agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.avg(F.abs(F.col("forecast_rides") - F.col("actual_rides"))).alias("mean_abs_error"),
+        F.avg("actual_rides").alias("mean_actual_rides"),
+    )

@@ -1,5 +1,8 @@
 """Arrival stage: tag each arriving ride event with the watermark it saw on arrival.
 
+The stage can also write a side output of the rows that arrived after their event-time
+hour had closed.
+
 The watermark seen by a row is the largest event time among rows that arrived strictly
 earlier, minus the allowed delay.  Spark's own streaming watermark advances only
 between micro-batches, so on its own it would count rows that arrived after their
@@ -43,8 +46,11 @@ class ArrivalTagger:
     """``foreachBatch`` function that tags rows with their arrival watermark."""
 
     def __init__(self, stage_table: str, state_table: str, delay_seconds: int = 60,
-                 event_col: str = "event_time", arrival_col: str = "ingest_time"):
+                 event_col: str = "event_time", arrival_col: str = "ingest_time", late_table: str | None = None,
+                 late_window: str = "1 hour"):
         self.stage_table = stage_table
+        self.late_table = late_table
+        self.late_window = late_window
         self.state_table = state_table
         self.delay_seconds = delay_seconds
         self.event_col = event_col
@@ -83,6 +89,13 @@ class ArrivalTagger:
                 F.greatest(F.col("watermark"), carried_mark).alias("arrival_watermark"),
                 F.lit(False).alias(END_OF_INPUT),
             )
+            if self.late_table and not is_committed(batch, self.late_table, batch_id):
+                late = tagged.where(
+                    F.col("arrival_watermark").isNotNull()
+                    & (F.window(self.event_col, self.late_window).end <= F.col("arrival_watermark"))
+                ).select("ride_id", "is_start", self.event_col, self.arrival_col,
+                         F.col("arrival_watermark").alias("watermark"))
+                commit_batch(late, self.late_table, batch_id)
             commit_batch(tagged, self.stage_table, batch_id)
             newest = batch.agg(F.max(self.event_col)).first()[0]
             if not is_committed(batch, self.state_table, batch_id):
@@ -94,9 +107,15 @@ class ArrivalTagger:
 
 
 def start_arrival_stage(rides: DataFrame, stage_table: str, checkpoint: str, delay_seconds: int = 60,
-                        available_now: bool = True, processing_time: str | None = None):
-    """Start the tagging query over a stream of ride events."""
-    tagger = ArrivalTagger(stage_table, f"{checkpoint.rstrip('/')}/_arrival_max", delay_seconds)
+                        available_now: bool = True, processing_time: str | None = None,
+                        late_table: str | None = None):
+    """Start the tagging query over a stream of ride events.
+
+    With ``late_table``, rows that arrive after their event-time hour closed are also
+    committed there as a side output.
+    """
+    tagger = ArrivalTagger(stage_table, f"{checkpoint.rstrip('/')}/_arrival_max", delay_seconds,
+                           late_table=late_table)
     writer = rides.writeStream.foreachBatch(tagger).option("checkpointLocation", f"{checkpoint.rstrip('/')}/arrival")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "10 seconds")
     return writer.start()

@@ -38,14 +38,22 @@ def _stage(checkpoint: str) -> str:
 
 
 def run_arrival_stage(spark: SparkSession, input_dir: str, checkpoint: str, delay_seconds: int = 60,
-                      end_of_input: bool = True, max_files_per_trigger: int | None = None) -> None:
+                      end_of_input: bool = True, max_files_per_trigger: int | None = None,
+                      late_table: str | None = None) -> None:
     """Tag everything available in ``input_dir`` and, if input has ended, close the stage."""
     rides = stream_ride_events(spark, input_dir, max_files_per_trigger)
-    run_query(start_arrival_stage(rides, _stage(checkpoint), checkpoint, delay_seconds))
+    run_query(start_arrival_stage(rides, _stage(checkpoint), checkpoint, delay_seconds, late_table=late_table))
     if end_of_input:
         close_stage(spark, _stage(checkpoint))
 
 
+def stream_late_ride_events(spark: SparkSession, input_dir: str, checkpoint: str, late_table: str,
+                            delay_seconds: int = 60, max_files_per_trigger: int | None = None) -> None:
+    """Side output, as events arrive, of the events whose event-time hour already closed."""
+    run_arrival_stage(spark, input_dir, checkpoint, delay_seconds, end_of_input=False,
+                      max_files_per_trigger=max_files_per_trigger, late_table=late_table)
+
+
 # --- windowed counts over the stage --------------------------------------------------
 
 

@@ -98,3 +98,20 @@ def test_forecast_uses_only_earlier_hours(spark, tmp_path):
     day3 = [r for r in fc if r["window_end"] >= ts("2024-01-03 04:00:00").replace(tzinfo=None)
             and r["actual_rides"] is not None]
     assert day3 and all(r["forecast_rides"] >= 0 for r in day3)
+
+
+def test_forecast_accuracy_matches_its_forecast(spark, data_dir):
+    import pandas as pd
+
+    fc = airport.terminal_demand_forecast(spark, data_dir).toPandas()
+    fc = fc[fc.actual_rides.notna()].copy()
+    start = (pd.to_datetime(fc.window_end) - pd.Timedelta(hours=1)).dt.tz_localize("UTC").dt.tz_convert(
+        "America/New_York")
+    fc["local_date"] = start.dt.date
+    fc["err"] = (fc.forecast_rides - fc.actual_rides).abs()
+    expected = fc.groupby(["terminal", "local_date"]).agg(hours=("err", "size"), mae=("err", "mean"))
+    got = airport.terminal_forecast_accuracy(spark, data_dir).toPandas().set_index(["terminal", "local_date"])
+    assert len(got) == len(expected)
+    for key, row in expected.iterrows():
+        assert got.loc[key, "hours"] == row.hours
+        assert abs(got.loc[key, "mean_abs_error"] - row.mae) < 1e-9

@@ -1,13 +1,13 @@
-"""Every batch job with reference SQL returns exactly the rows DuckDB computes."""
+"""Every batch job with expected-rows SQL returns exactly the rows DuckDB computes."""
 
 import pytest
 
-from hackney.plans import airport, places, quality, reference_sql, reference_sql_names, words
+from hackney.plans import airport, places, quality, expected_sql, expected_sql_names, words
 from tests.compare import assert_same_rows, duck_connection, duck_rows, rows_of_spark
 
 JOBS = {}
 for module in (airport, places, quality, words):
-    for name in reference_sql_names():
+    for name in expected_sql_names():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
 
@@ -18,9 +18,9 @@ def duck(data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sql(spark, data_dir, duck, name):
+def test_matches_expected_sql(spark, data_dir, duck, name):
     result = JOBS[name](spark, data_dir)
-    columns, expected = duck_rows(duck, reference_sql(name))
+    columns, expected = duck_rows(duck, expected_sql(name))
     assert list(result.columns) == columns
     assert_same_rows(rows_of_spark(result), expected, name)
 
@@ -38,8 +38,8 @@ def odd_dir():
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_matches_expected_sql_on_odd_rows(spark, odd_dir, name):
     result = JOBS[name](spark, odd_dir)
-    columns, expected = duck_rows(duck_connection(odd_dir), reference_sql(name))
+    columns, expected = duck_rows(duck_connection(odd_dir), expected_sql(name))
     assert list(result.columns) == columns
     assert_same_rows(rows_of_spark(result), expected, name)
