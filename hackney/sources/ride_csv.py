@@ -22,7 +22,7 @@ Everything is column expressions, so parsing runs in the JVM with code generatio
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hackney.sources.schemas import PARSED_RIDE_SCHEMA
@@ -134,30 +134,61 @@ def parse_ride_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid_rides(classified), rejected_lines(classified)
 
 
-def lines_of_files(files: DataFrame) -> DataFrame:
-    """Physical lines of whole files: ``(file_name, content)`` to ``(file_name, line_no, line)``.
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Line numbers for lines read by the line-based text reader, without gathering a file.
 
-    Lines are split on ``\\n`` only, so a carriage return before it stays on the line and
-    is removed by the validation rules; a file ending in a newline yields no extra line.
+    Input columns: ``file_name``, ``split_start`` (byte offset of the file split the row
+    was read from), ``_seq`` (increasing in read order within a task) and ``line``.  Lines
+    are counted per file split; a prefix sum over the splits of a file (a window over at
+    most file-size / split-size rows) gives each split's first line number, and the rank
+    of a row within its split (a window over one split) completes it.  A large file is
+    processed split by split in parallel, never as one row or one task.
     """
-    body = F.when(F.col("content").endswith("\n"), F.expr("substring(content, 1, length(content) - 1)")).otherwise(
-        F.col("content")
+    per_split = raw.groupBy("file_name", "split_start").agg(F.count(F.lit(1)).alias("_lines"))
+    splits = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    per_split = per_split.withColumn("_before", F.coalesce(F.sum("_lines").over(splits), F.lit(0)))
+    within = Window.partitionBy("file_name", "split_start").orderBy("_seq")
+    ranked = raw.withColumn("_rank", F.row_number().over(within))
+    numbered = ranked.join(per_split.select("file_name", "split_start", "_before"), ["file_name", "split_start"])
+    return numbered.select("file_name", (F.col("_before") + F.col("_rank")).cast("bigint").alias("line_no"), "line")
+
+
+def _raw_lines(df: DataFrame) -> DataFrame:
+    return df.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.col("value").alias("line"),
     )
-    return files.select(
-        "file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos0", "line")
-    ).select("file_name", (F.col("pos0") + 1).cast("bigint").alias("line_no"), "line")
 
 
 def read_ride_files(spark: SparkSession, path: str) -> DataFrame:
-    """Delivered ride CSV files (whole files, gzip decoded by extension) as numbered lines."""
-    files = spark.read.text(path, wholetext=True)
-    return lines_of_files(files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content")))
+    """Delivered ride CSV files (plain, or gzip by extension) as numbered physical lines.
+
+    Lines end at ``\n`` only, so a carriage return before it stays on the line and is
+    removed by the validation rules; a final newline does not start an extra line.  The
+    reader drops a byte-order mark at the very start of a file (a header line is skipped
+    with or without it).
+    """
+    return number_lines(_raw_lines(spark.read.text(path, lineSep="\n")))
 
 
 def stream_ride_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Delivered ride CSV files as a stream of numbered lines; each file arrives whole."""
+    """Delivered ride CSV files as a stream of physical lines (not yet numbered).
+
+    Each file arrives whole within one micro-batch; :func:`number_lines_of_batch`
+    numbers a micro-batch's lines.
+    """
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    files = reader.text(folder, wholetext=True)
-    return lines_of_files(files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content")))
+    return reader.text(folder, lineSep="\n").select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line"),
+    )
+
+
+def number_lines_of_batch(batch: DataFrame) -> DataFrame:
+    """Number the lines of one micro-batch of :func:`stream_ride_files`."""
+    return number_lines(batch.withColumn("_seq", F.monotonically_increasing_id()))

@@ -1,8 +1,10 @@
 """Continuous ingest of delivered ride CSV files.
 
-Files are read whole as they arrive (so every line keeps its line number), validated by
-the rules of :mod:`hackney.sources.ride_csv`, and each micro-batch is committed exactly
-once to two tables: valid rides to the ride-event table, invalid records to the
+Files are read line by line as they arrive; every file arrives whole within one
+micro-batch, where its lines are numbered split by split
+(:func:`hackney.sources.ride_csv.number_lines`), validated by the rules of
+:mod:`hackney.sources.ride_csv`, and each micro-batch is committed exactly once to two
+tables: valid rides to the ride-event table, invalid records to the
 quarantine.  Progress lives in the checkpoint folder, so a stopped job resumes with the
 next unread file and no line is lost or written twice.
 """
@@ -11,7 +13,13 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from hackney.sources.ride_csv import classify_lines, rejected_lines, stream_ride_files, valid_rides
+from hackney.sources.ride_csv import (
+    classify_lines,
+    number_lines_of_batch,
+    rejected_lines,
+    stream_ride_files,
+    valid_rides,
+)
 from hackney.streaming.routing import RouteBatches
 from hackney.streaming.runner import run_query
 
@@ -19,7 +27,8 @@ from hackney.streaming.runner import run_query
 def ride_stream_ingest(spark: SparkSession, input_dir: str, checkpoint: str, rides_table: str, quarantine: str,
                        max_files_per_trigger: int | None = None) -> None:
     lines = stream_ride_files(spark, input_dir, max_files_per_trigger)
-    writer = RouteBatches(classify_lines, {rides_table: valid_rides, quarantine: rejected_lines})
+    writer = RouteBatches(lambda b: classify_lines(number_lines_of_batch(b)),
+                          {rides_table: valid_rides, quarantine: rejected_lines})
     q = (lines.writeStream.foreachBatch(writer).option("checkpointLocation", f"{checkpoint.rstrip('/')}/ingest")
          .trigger(availableNow=True).start())
     run_query(q)

@@ -20,7 +20,10 @@ def test_plain_and_gzip_files_keep_line_numbers(spark, tmp_path):
         fh.write(content)
     lines = read_ride_files(spark, str(tmp_path))
     got = sorted((r["file_name"], r["line_no"], r["line"]) for r in lines.collect())
-    expected = sorted((name, i + 1, text) for name in ("rides-a.csv", "rides-b.csv.gz") for i, text in enumerate(LINES))
+    # The line reader drops a byte-order mark at the very start of a file.
+    read_back = [LINES[0].lstrip("﻿")] + LINES[1:]
+    expected = sorted((name, i + 1, text) for name in ("rides-a.csv", "rides-b.csv.gz")
+                      for i, text in enumerate(read_back))
     assert got == expected
     rides = valid_rides(classify_lines(lines)).collect()
     assert sorted((r["file_name"], r["line_no"], r["is_start"]) for r in rides) == [
@@ -36,3 +39,19 @@ def test_cli_runs_a_batch_job(spark, data_dir, tmp_path):
     out2 = str(tmp_path / "popular")
     main(["batch", "popular_places", "--tables", data_dir, "--output", out2, "--param", "threshold=25"])
     assert spark.read.parquet(out2).agg({"ride_count": "min"}).first()[0] >= 25
+
+
+def test_line_numbers_span_many_splits(spark, tmp_path):
+    # A made-up file of numbered lines, read with small splits so it spans many tasks.
+    n = 20_000
+    body = "".join(f"{i},x{'y' * (i % 7)}\r\n" if i % 3 == 0 else f"{i},x\n" for i in range(1, n + 1))
+    (tmp_path / "big.csv").write_text(body, encoding="utf-8", newline="")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        lines = read_ride_files(spark, str(tmp_path))
+        got = lines.selectExpr("line_no", "cast(split_part(line, ',', 1) as bigint) as first").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(got) == n
+    assert all(r["line_no"] == r["first"] for r in got)
