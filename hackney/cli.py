@@ -21,16 +21,18 @@ from hackney.session import build_session
 
 BATCH_MODULES = (airport, places, quality, words)
 
+# Stream jobs: (module, function, takes the zones table, takes an end-of-input flag).
 STREAM_JOBS = {
-    "stream_terminal_hourly_counts": ("hackney.streaming.rides", "stream_terminal_hourly_counts", True),
-    "stream_busiest_terminal": ("hackney.streaming.rides", "stream_busiest_terminal", True),
-    "stream_cell_window_counts": ("hackney.streaming.rides", "stream_cell_window_counts", False),
-    "stream_popular_places": ("hackney.streaming.rides", "stream_popular_places", False),
-    "stream_terminal_events": ("hackney.streaming.rides", "stream_terminal_events", True),
-    "stream_ride_event_dedup": ("hackney.streaming.rides", "stream_ride_event_dedup", False),
-    "stream_word_totals": ("hackney.streaming.words", "stream_word_totals", False),
-    "running_word_count": ("hackney.streaming.words", "running_word_count", False),
-    "stream_hourly_word_counts": ("hackney.streaming.words", "stream_hourly_word_counts", False),
+    "stream_terminal_hourly_counts": ("hackney.streaming.rides", "stream_terminal_hourly_counts", True, True),
+    "stream_busiest_terminal": ("hackney.streaming.rides", "stream_busiest_terminal", True, True),
+    "stream_cell_window_counts": ("hackney.streaming.rides", "stream_cell_window_counts", False, True),
+    "stream_popular_places": ("hackney.streaming.rides", "stream_popular_places", False, True),
+    "stream_terminal_events": ("hackney.streaming.rides", "stream_terminal_events", True, False),
+    "stream_ride_event_dedup": ("hackney.streaming.rides", "stream_ride_event_dedup", False, False),
+    "stream_late_ride_events": ("hackney.streaming.rides", "stream_late_ride_events", False, False),
+    "stream_word_totals": ("hackney.streaming.words", "stream_word_totals", False, False),
+    "running_word_count": ("hackney.streaming.words", "running_word_count", False, False),
+    "stream_hourly_word_counts": ("hackney.streaming.words", "stream_hourly_word_counts", False, True),
 }
 
 
@@ -97,18 +99,15 @@ def main(argv: list[str] | None = None) -> None:
         return
     import importlib
 
-    module, name, needs_zones = STREAM_JOBS[args.job]
+    module, name, needs_zones, closes_input = STREAM_JOBS[args.job]
     fn = getattr(importlib.import_module(module), name)
     kwargs = {"max_files_per_trigger": args.max_files_per_trigger}
-    if "end_of_input" in inspect.signature(fn).parameters or name in (
-        "stream_terminal_hourly_counts", "stream_busiest_terminal", "stream_cell_window_counts", "stream_popular_places"
-    ):
+    if closes_input:
         kwargs["end_of_input"] = not args.keep_open
     if needs_zones:
         fn(spark, args.input, args.zones, args.checkpoint, args.output, **kwargs)
     else:
         fn(spark, args.input, args.checkpoint, args.output, **kwargs)
 
-
 if __name__ == "__main__":
     main()

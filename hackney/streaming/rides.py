@@ -106,6 +106,9 @@ def cell_sliding_counts(stage: DataFrame, grid: Grid = DEFAULT_GRID, window: str
 def run_windowed_job(spark: SparkSession, name: str, input_dir: str, checkpoint: str, output: str,
                      build, delay_seconds: int = 60, end_of_input: bool = True,
                      max_files_per_trigger: int | None = None) -> None:
+    from hackney.streaming import fs
+
+    fs.mkdirs(spark, _stage(checkpoint))  # an empty stage is valid before any input arrives
     run_arrival_stage(spark, input_dir, checkpoint, delay_seconds, end_of_input, max_files_per_trigger)
     stage = read_stage_stream(spark, _stage(checkpoint))
     run_query(write_table_stream(build(stage), output, f"{checkpoint.rstrip('/')}/{name}"))

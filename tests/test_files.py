@@ -55,3 +55,30 @@ def test_line_numbers_span_many_splits(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert len(got) == n
     assert all(r["line_no"] == r["first"] for r in got)
+
+
+def test_cli_runs_a_stream_job_and_resumes(spark, tmp_path):
+    from hackney.cli import main
+    from tests.rows import TERMINAL_CELLS, centre, ride, rides_df, ts, zones_df
+
+    t1 = centre(TERMINAL_CELLS["TERMINAL_1"])
+    first = [ride(i, True, ts("2024-01-01 10:00:00").replace(minute=i), start=t1, end=t1) for i in range(5)]
+    later = [ride(10 + i, False, ts("2024-01-01 11:00:00").replace(minute=i), start=t1, end=t1) for i in range(3)]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+
+    def deliver(rows, name):
+        rides_df(spark, rows).coalesce(1).write.parquet(str(tmp_path / name))
+        for part in (tmp_path / name).glob("part-*.parquet"):
+            part.rename(landing / f"{name}-{part.name}")
+
+    deliver(first, "a")
+    zones_df(spark).write.parquet(str(tmp_path / "terminals.parquet"))
+    args = ["stream", "stream_terminal_hourly_counts", "--input", str(landing), "--zones",
+            str(tmp_path / "terminals.parquet"), "--checkpoint", str(tmp_path / "chk"), "--output",
+            str(tmp_path / "out")]
+    main(args + ["--keep-open"])
+    deliver(later, "b")
+    main(args)
+    got = sorted((r["ride_count"], r["hour_of_day"]) for r in spark.read.parquet(str(tmp_path / "out")).collect())
+    assert got == [(3, 7), (5, 6)]
