@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hackney.functions.geo import DEFAULT_GRID, Grid, both_ends_in_box, own_cell
 from hackney.functions.timefn import NEW_YORK, hour_of_day
@@ -26,7 +27,7 @@ from hackney.operators.joins import checked_broadcast
 from hackney.operators.quality import with_grid_reason
 from hackney.operators.zones import at_zones, with_cell
 from hackney.sources.readers import read_zones, stream_ride_events
-from hackney.sources.schemas import RIDE_EVENT_COLUMNS
+from hackney.sources.schemas import RIDE_EVENT_COLUMNS, RIDE_EVENT_SCHEMA
 from hackney.streaming.arrival import END_OF_INPUT, close_stage, counted_window, read_stage_stream, start_arrival_stage
 from hackney.streaming.runner import run_query, write_table_stream
 
@@ -229,7 +230,13 @@ class DedupMerge:
             names = [n for n in fs.list_names(spark, self.table) if n.startswith("batch=")]
             if names:
                 dates = [r[0] for r in firsts.select(self.DATE).distinct().collect()]
-                existing = (spark.read.parquet(self.table)
+                # An explicit schema keeps the partition columns' types fixed (the date
+                # folders are strings, "none" included), whatever folders exist so far.
+                schema = T.StructType(
+                    [f for f in RIDE_EVENT_SCHEMA.fields]
+                    + [T.StructField("batch", T.LongType()), T.StructField(self.DATE, T.StringType())]
+                )
+                existing = (spark.read.schema(schema).parquet(self.table)
                             .where((F.col("batch") < batch_id) & F.col(self.DATE).isin(dates))
                             .select(*self.identity))
                 keys = checked_broadcast(firsts.select(*self.identity))
