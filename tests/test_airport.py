@@ -115,3 +115,33 @@ def test_forecast_accuracy_matches_its_forecast(spark, data_dir):
     for key, row in expected.iterrows():
         assert got.loc[key, "hours"] == row.hours
         assert abs(got.loc[key, "mean_abs_error"] - row.mae) < 1e-9
+
+
+def test_forecast_against_brute_force(spark, data_dir):
+    hour = dt.timedelta(hours=1)
+    counts = {}
+    for r in airport.terminal_hourly_counts(spark, data_dir).collect():
+        counts.setdefault(r["terminal"], {})[r["window_end"]] = r["ride_count"]
+    expected = {}
+    for term, by_hour in counts.items():
+        first, last = min(by_hour), max(by_hour)
+        targets = {h + k * hour for h in by_hour for k in [1, 2, 3] + [24 * d for d in range(1, 8)]}
+        for t in targets:
+            if t > last + hour:
+                continue
+            back = int((t - first) / hour)
+            n_recent, n_season = min(3, back), min(7, back // 24)
+            recent = sum(by_hour.get(t - k * hour, 0) for k in range(1, n_recent + 1)) / n_recent if n_recent else None
+            season = (sum(by_hour.get(t - 24 * d * hour, 0) for d in range(1, n_season + 1)) / n_season
+                      if n_season else None)
+            if recent is not None and season is not None:
+                fc = 0.5 * season + 0.5 * recent
+            else:
+                fc = season if season is not None else recent
+            actual = by_hour.get(t, 0) if t <= last else None
+            expected[(term, t)] = (fc, actual)
+    got = {(r["terminal"], r["window_end"]): (r["forecast_rides"], r["actual_rides"])
+           for r in airport.terminal_demand_forecast(spark, data_dir).collect()}
+    assert set(got) == set(expected)
+    for key, (fc, actual) in expected.items():
+        assert abs(got[key][0] - fc) < 1e-9 and got[key][1] == actual, key

@@ -59,3 +59,79 @@ def test_valid_and_rejected_cover_every_record(spark, data_dir):
     valid = quality.ride_file_ingest(spark, data_dir).count()
     rejects = quality.ride_line_rejects(spark, data_dir).count()
     assert valid + rejects + skipped == len(texts)
+
+
+def _python_rules(text):
+    """The validation rules written directly in Python, line by line."""
+    import datetime as dt
+    import math
+    import re
+
+    if text.endswith("\r"):
+        text = text[:-1]
+    if re.fullmatch(r"[ \t\n\x0b\f\r]*", text) or (text[1:] if text.startswith("﻿") else text) == HEADER:
+        return "skip", None
+    fields = [f.strip(" \t") for f in text.split(",")]
+    if len(fields) != 11:
+        return "reject", None
+
+    def integer(s, lo, hi):
+        if not re.fullmatch(r"[+-]?[0-9]+", s):
+            return None
+        v = int(s)
+        return v if lo <= v <= hi else None
+
+    def decimal(s):
+        if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", s):
+            return None
+        v = float(s)
+        return v if math.isfinite(v) else None
+
+    ride_id = integer(fields[0], -2**63, 2**63 - 1)
+    flag = fields[1].upper()
+    is_start = True if flag == "START" else False if flag == "END" else None
+    when = None
+    if is_start is not None:
+        own = fields[2] if is_start else fields[3]
+        if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", own):
+            try:
+                when = dt.datetime.strptime(own, "%Y-%m-%d %H:%M:%S")
+            except ValueError:
+                when = None
+    coords = [decimal(f) for f in fields[4:8]]
+    passengers = integer(fields[8], 0, 2**31 - 1) if not fields[8].startswith("-") else None
+    taxi = integer(fields[9], -2**63, 2**63 - 1)
+    driver = integer(fields[10], -2**63, 2**63 - 1)
+    values = [ride_id, is_start, when, *coords, passengers, taxi, driver]
+    if any(v is None for v in values):
+        return "reject", None
+    return "valid", tuple(values)
+
+
+def test_parser_matches_python_rules(spark, data_dir):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from tests.conftest import data_root
+
+    for folder in (data_dir, os.path.join(data_root(), "odd")):
+        if not os.path.isdir(folder):
+            continue
+        table = pq.read_table(f"{folder}/ride_lines.parquet").to_pylist()
+        expected_valid, expected_reject = {}, set()
+        for row in table:
+            kind, values = _python_rules(row["line"])
+            key = (row["file_name"], row["line_no"])
+            if kind == "valid":
+                expected_valid.setdefault(key, []).append(values)
+            elif kind == "reject":
+                expected_reject.add(key)
+        got_valid = {}
+        for r in quality.ride_file_ingest(spark, folder).collect():
+            values = (r["ride_id"], r["is_start"], r["event_time"], r["start_lon"], r["start_lat"], r["end_lon"],
+                      r["end_lat"], r["passenger_cnt"], r["taxi_id"], r["driver_id"])
+            got_valid.setdefault((r["file_name"], r["line_no"]), []).append(values)
+        got_reject = {(r["file_name"], r["line_no"]) for r in quality.ride_line_rejects(spark, folder).collect()}
+        assert got_reject == expected_reject
+        assert {k: sorted(v) for k, v in got_valid.items()} == {k: sorted(v) for k, v in expected_valid.items()}
