@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hackney.functions.geo import DEFAULT_GRID, Grid, both_ends_in_box, own_cell
 from hackney.functions.timefn import NEW_YORK, hour_of_day
@@ -189,73 +188,55 @@ def stream_ride_event_validation(spark: SparkSession, input_dir: str, checkpoint
 # --- de-duplication of repeated deliveries ----------------------------------------------
 
 
-def _same_event(left: DataFrame, right: DataFrame, identity: list[str]):
-    cond = None
-    for c in identity:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
+class FirstArrivals:
+    """``foreachBatch`` writer of the update-mode aggregation over staged events.
 
-
-class DedupMerge:
-    """``foreachBatch`` writer merging a batch's new events into a deduplicated table.
-
-    Within the batch, copies collapse to their first arrival.  The table is partitioned
-    by the UTC date of ``event_time`` inside each batch folder; a repeated delivery
-    carries the same event time, so only the dates present in the batch are read.  Events
-    already there are found with a semi-join of those partitions against the batch's
-    (size-checked, broadcast) events - the table is scanned, never shuffled - and the rest
-    are committed as the batch's rows.  Nulls compare equal.
+    A key (event identity) whose first stage batch is newer than every stage batch
+    covered before is new: its first arrival is appended, exactly once.  Later deliveries
+    only touch its state.
     """
 
-    DATE = "event_date"
+    def __init__(self, table: str, covered_table: str, identity: list[str]):
+        from hackney.streaming.keyed import CoveredStageBatches
 
-    def __init__(self, table: str, identity: list[str]):
         self.table = table
+        self.covered = CoveredStageBatches(covered_table)
         self.identity = identity
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        from hackney.functions.timefn import utc_date
-        from hackney.operators.quality import deduplicate
-        from hackney.streaming import fs
-        from hackney.streaming.commit import commit_batch, is_committed
-
-        spark = batch.sparkSession
-        if is_committed(batch, self.table, batch_id):
-            return
-        firsts = deduplicate(batch, self.identity).drop("copies").withColumn(
-            self.DATE, F.coalesce(utc_date("event_time").cast("string"), F.lit("none"))
-        ).persist()
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        from hackney.streaming.commit import commit_batch
+
+        spark = changed.sparkSession
+        done = self.covered.before(spark, batch_id)
+        changed = changed.persist()
         try:
-            names = [n for n in fs.list_names(spark, self.table) if n.startswith("batch=")]
-            if names:
-                dates = [r[0] for r in firsts.select(self.DATE).distinct().collect()]
-                # An explicit schema keeps the partition columns' types fixed (the date
-                # folders are strings, "none" included), whatever folders exist so far.
-                schema = T.StructType(
-                    [f for f in RIDE_EVENT_SCHEMA.fields]
-                    + [T.StructField("batch", T.LongType()), T.StructField(self.DATE, T.StringType())]
-                )
-                existing = (spark.read.schema(schema).parquet(self.table)
-                            .where((F.col("batch") < batch_id) & F.col(self.DATE).isin(dates))
-                            .select(*self.identity))
-                keys = checked_broadcast(firsts.select(*self.identity))
-                seen = existing.join(keys, _same_event(existing, keys, self.identity), "left_semi")
-                fresh = firsts.join(seen, _same_event(firsts, seen, self.identity), "left_anti")
-            else:
-                fresh = firsts
-            commit_batch(fresh.select(*self.identity, "ingest_time", self.DATE), self.table, batch_id,
-                         partition_by=[self.DATE])
+            fresh = changed.where(F.col("first_batch") > done).select(*self.identity, "ingest_time")
+            commit_batch(fresh, self.table, batch_id)
+            newest = changed.agg(F.max("last_batch")).first()[0]
+            self.covered.record(spark, batch_id, max(done, -1 if newest is None else int(newest)))
         finally:
-            firsts.unpersist()
+            changed.unpersist()
 
 
 def stream_ride_event_dedup(spark: SparkSession, input_dir: str, checkpoint: str, table: str,
                             max_files_per_trigger: int | None = None) -> None:
-    """Keep the first arrival of every ride event in ``table``; later copies are dropped."""
+    """Keep the first arrival of every ride event in ``table``; later copies are dropped.
+
+    Copies within a micro-batch collapse to their first arrival in the stage; across
+    micro-batches the state store remembers every event identity (nulls compare equal).
+    """
+    from hackney.operators.quality import deduplicate
     from hackney.sources.schemas import RIDE_EVENT_IDENTITY
+    from hackney.streaming.keyed import read_stage, run_stage
 
     rides = stream_ride_events(spark, input_dir, max_files_per_trigger)
-    q = (rides.writeStream.foreachBatch(DedupMerge(table, RIDE_EVENT_IDENTITY))
-         .option("checkpointLocation", f"{checkpoint.rstrip('/')}/dedup").trigger(availableNow=True).start())
+    run_stage(rides, checkpoint, lambda b: deduplicate(b, RIDE_EVENT_IDENTITY).drop("copies"))
+    staged = read_stage(spark, checkpoint, RIDE_EVENT_SCHEMA)
+    keyed = staged.groupBy(*RIDE_EVENT_IDENTITY).agg(
+        F.min("ingest_time").alias("ingest_time"), F.min("batch").alias("first_batch"),
+        F.max("batch").alias("last_batch"),
+    )
+    writer = FirstArrivals(table, f"{checkpoint.rstrip('/')}/_covered", RIDE_EVENT_IDENTITY)
+    q = (keyed.writeStream.outputMode("update").foreachBatch(writer)
+         .option("checkpointLocation", f"{checkpoint.rstrip('/')}/first_arrivals").trigger(availableNow=True).start())
     run_query(q)

@@ -6,10 +6,10 @@
   and the current total of a word is its latest (largest) row.
   ``compact_word_totals`` rewrites the log as one row per word.
 * ``running_word_count``: every token occurrence emits the word and its new total, as a
-  per-record running sum does.  Per micro-batch, each word's occurrences are counted,
-  its previous total is looked up in the job's own totals log (a join on the words of
-  the batch), and the rows ``previous+1 .. previous+count`` are generated in chunks so
-  a very frequent word is spread over many tasks.
+  per-record running sum does.  Each micro-batch's word counts are staged, a native
+  update-mode aggregation keeps the running totals in the state store, and for every
+  changed word the rows ``total-count+1 .. total`` are generated in chunks so a very
+  frequent word is spread over many tasks (:mod:`hackney.streaming.keyed`).
 * ``stream_hourly_word_counts``: native windowed counts per arrival hour with a
   60-second watermark, appended once per closed hour; an end-of-input marker closes
   the last hours.
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hackney.functions.text import explode_tokens, tokens_array
 from hackney.sources.readers import stream_line_feed, stream_parquet
@@ -35,12 +36,6 @@ def _ck(checkpoint: str, name: str) -> str:
     return f"{checkpoint.rstrip('/')}/{name}"
 
 
-def _committed_before(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-    if not fs.exists(spark, table) or not any(n.startswith("batch=") for n in fs.list_names(spark, table)):
-        return None
-    return spark.read.parquet(table).where(F.col("batch") < batch_id)
-
-
 # --- totals (upsert log) ----------------------------------------------------------------
 
 
@@ -78,81 +73,68 @@ def stream_word_totals(spark: SparkSession, input_dir: str, checkpoint: str, tot
 
 
 class RunningCounts:
-    """``foreachBatch`` writer emitting (word, k) for every occurrence, k = running total.
+    """``foreachBatch`` writer of the update-mode word totals over the staged batch counts.
 
-    Previous totals live in the job's state: a delta per batch (the words it changed) and,
-    every ``snapshot_every`` batches, a snapshot of all totals, so a batch reads one
-    snapshot and at most ``snapshot_every`` deltas rather than the whole history.
+    For every word changed in this micro-batch the state gives its new total; the
+    micro-batch's own occurrences come from the newly covered stage batches, so the
+    rows ``total - count + 1 .. total`` are emitted, in chunks of at most ``chunk``
+    rows, so a very frequent word is spread over many tasks.
     """
 
-    def __init__(self, output: str, state_table: str, chunk: int = CHUNK, snapshot_every: int = 10):
+    def __init__(self, output: str, checkpoint: str, chunk: int = CHUNK):
+        from hackney.streaming.keyed import CoveredStageBatches
+
         self.output = output
-        self.state_table = state_table
-        self.snapshots = state_table.rstrip("/") + "_snapshots"
+        self.checkpoint = checkpoint
+        self.covered = CoveredStageBatches(_ck(checkpoint, "_covered"))
         self.chunk = chunk
-        self.snapshot_every = snapshot_every
-
-    def _totals_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        """Total of every word after all batches before ``batch_id``."""
-        snap_ids = [int(n.split("=", 1)[1]) for n in fs.list_names(spark, self.snapshots) if n.startswith("batch=")]
-        snap_ids = [i for i in snap_ids if i < batch_id]
-        parts = []
-        since = -1
-        if snap_ids:
-            since = max(snap_ids)
-            parts.append(spark.read.parquet(f"{self.snapshots}/batch={since:012d}").select("word", "total"))
-        history = _committed_before(spark, self.state_table, batch_id)
-        if history is not None:
-            parts.append(history.where(F.col("batch") > since).select("word", "total"))
-        if not parts:
-            return None
-        union = parts[0]
-        for extra in parts[1:]:
-            union = union.unionByName(extra)
-        return union.groupBy("word").agg(F.max("total").alias("prev"))
-
-    def __call__(self, tokens: DataFrame, batch_id: int) -> None:
-        spark = tokens.sparkSession
-        if is_committed(tokens, self.output, batch_id) and is_committed(tokens, self.state_table, batch_id):
-            self._maybe_snapshot(spark, batch_id)
-            return
-        counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-        prev = self._totals_before(spark, batch_id)
-        if prev is None:
-            counts = counts.withColumn("prev", F.lit(0).cast("bigint"))
-        else:
-            counts = counts.join(prev, "word", "left").withColumn("prev", F.coalesce("prev", F.lit(0).cast("bigint")))
-        counts = counts.persist()
+
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        from hackney.streaming.keyed import read_stage_batches
+
+        spark = changed.sparkSession
+        done = self.covered.before(spark, batch_id)
+        changed = changed.persist()
         try:
-            chunks = counts.select(
-                "word", "prev", "n",
-                F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("n") - 1) / self.chunk).cast("bigint"))).alias("c"),
-            ).repartition("word", "c")
-            lo = F.col("prev") + F.col("c") * self.chunk + 1
-            hi = F.col("prev") + F.least(F.col("n"), (F.col("c") + 1) * self.chunk)
-            rows = chunks.select("word", F.explode(F.sequence(lo, hi)).alias("word_count"))
-            commit_batch(rows, self.output, batch_id)
-            commit_batch(counts.select("word", (F.col("prev") + F.col("n")).alias("total")), self.state_table, batch_id)
+            newest = changed.agg(F.max("last_batch")).first()[0]
+            upto = max(done, -1 if newest is None else int(newest))
+            if upto > done and not is_committed(changed, self.output, batch_id):
+                own = read_stage_batches(spark, self.checkpoint, STAGED_COUNTS, done, upto).groupBy("word").agg(
+                    F.sum("n").alias("n"))
+                counts = changed.select("word", "total").join(own, "word")
+                chunks = counts.select(
+                    "word", (F.col("total") - F.col("n")).alias("prev"), "n",
+                    F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                         F.floor((F.col("n") - 1) / self.chunk).cast("bigint"))).alias("c"),
+                ).repartition("word", "c")
+                lo = F.col("prev") + F.col("c") * self.chunk + 1
+                hi = F.col("prev") + F.least(F.col("n"), (F.col("c") + 1) * self.chunk)
+                commit_batch(chunks.select("word", F.explode(F.sequence(lo, hi)).alias("word_count")), self.output,
+                             batch_id)
+            self.covered.record(spark, batch_id, upto)
         finally:
-            counts.unpersist()
-        self._maybe_snapshot(spark, batch_id)
+            changed.unpersist()
 
-    def _maybe_snapshot(self, spark: SparkSession, batch_id: int) -> None:
-        if (batch_id + 1) % self.snapshot_every or is_committed(spark.range(0), self.snapshots, batch_id):
-            return
-        totals = self._totals_before(spark, batch_id + 1)
-        if totals is not None:
-            commit_batch(totals.select("word", F.col("prev").alias("total")), self.snapshots, batch_id)
+
+STAGED_COUNTS = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
 
 
 def running_word_count(spark: SparkSession, input_dir: str, checkpoint: str, output: str,
-                       max_files_per_trigger: int | None = None, snapshot_every: int = 10) -> None:
-    """Append (word, running total) for every token occurrence of a line stream."""
+                       max_files_per_trigger: int | None = None) -> None:
+    """Append (word, running total) for every token occurrence of a line stream.
+
+    Each micro-batch's words are counted in the stage; the running totals live in the
+    state store of a native update-mode aggregation.
+    """
+    from hackney.streaming.keyed import read_stage, run_stage
+
     lines = stream_line_feed(spark, input_dir, max_files_per_trigger)
-    tokens = explode_tokens(lines)
-    writer = RunningCounts(output, _ck(checkpoint, "_running_totals"), snapshot_every=snapshot_every)
-    q = (tokens.writeStream.foreachBatch(writer).option("checkpointLocation", _ck(checkpoint, "running_counts"))
-         .trigger(availableNow=True).start())
+    run_stage(lines, checkpoint,
+              lambda b: explode_tokens(b).groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    totals = read_stage(spark, checkpoint, STAGED_COUNTS).groupBy("word").agg(
+        F.sum("n").alias("total"), F.max("batch").alias("last_batch"))
+    q = (totals.writeStream.outputMode("update").foreachBatch(RunningCounts(output, checkpoint))
+         .option("checkpointLocation", _ck(checkpoint, "running_counts")).trigger(availableNow=True).start())
     run_query(q)
 
 
