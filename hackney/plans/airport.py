@@ -24,7 +24,7 @@ from hackney.sources.readers import read_ride_events, read_zones, table_path
 RIDE_COLUMNS_SHORT = ["ride_id", "is_start", "event_time"]
 
 
-def load(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+def _load(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     return read_ride_events(spark, table_path(tables, "ride_events")), read_zones(spark, table_path(tables, "terminals"))
 
 
@@ -48,14 +48,14 @@ def hourly_zone_counts(rides: DataFrame, zones: DataFrame, grid: Grid = DEFAULT_
 
 def terminal_tags(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Every ride event with its own grid cell and terminal name, or NOT_A_TERMINAL."""
-    rides, zones = load(spark, tables)
+    rides, zones = _load(spark, tables)
     cells = with_cell(rides, grid).select(*RIDE_COLUMNS_SHORT, "cell_id")
     return tag_zones(cells, zones)
 
 
 def terminal_events(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Only the ride events whose own position is at a terminal, tagged with it."""
-    rides, zones = load(spark, tables)
+    rides, zones = _load(spark, tables)
     cells = with_cell(rides, grid).select(*RIDE_COLUMNS_SHORT, "cell_id").where(F.col("cell_id").isNotNull())
     return at_zones(cells, zones).select(*RIDE_COLUMNS_SHORT, "cell_id", "terminal")
 
@@ -63,7 +63,7 @@ def terminal_events(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID)
 def terminal_hourly_counts(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID, window: str = "1 hour",
                            tz: str = NEW_YORK) -> DataFrame:
     """Ride events per terminal per event-time hour, pickups and drop-offs together."""
-    rides, zones = load(spark, tables)
+    rides, zones = _load(spark, tables)
     return hourly_zone_counts(rides, zones, grid, window, tz).select(
         "terminal", "window_end", "hour_of_day", "ride_count"
     )
@@ -72,7 +72,7 @@ def terminal_hourly_counts(spark: SparkSession, tables: str, grid: Grid = DEFAUL
 def terminal_hourly_counts_by_direction(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID,
                                         window: str = "1 hour", tz: str = NEW_YORK) -> DataFrame:
     """Pickups and drop-offs per terminal per event-time hour, kept apart."""
-    rides, zones = load(spark, tables)
+    rides, zones = _load(spark, tables)
     return hourly_zone_counts(rides, zones, grid, window, tz, by_direction=True).select(
         "terminal", "window_end", "is_start", "hour_of_day", "ride_count"
     )
@@ -81,7 +81,7 @@ def terminal_hourly_counts_by_direction(spark: SparkSession, tables: str, grid:
 def busiest_terminal_per_hour(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID, window: str = "1 hour",
                               tz: str = NEW_YORK) -> DataFrame:
     """For each event-time hour, the terminal with the most events (ties: greatest name)."""
-    rides, zones = load(spark, tables)
+    rides, zones = _load(spark, tables)
     counts = hourly_zone_counts(rides, zones, grid, window, tz)
     best = top_per_window(counts.select("window_end", "terminal", "ride_count"), "window_end", "terminal", "ride_count")
     return best.select("window_end", "terminal", "ride_count", hour_of_day("window_end", tz).alias("hour_of_day"))
@@ -89,7 +89,7 @@ def busiest_terminal_per_hour(spark: SparkSession, tables: str, grid: Grid = DEF
 
 def terminal_daily_totals(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID, tz: str = NEW_YORK) -> DataFrame:
     """Events per terminal per local calendar day, with pickups and drop-offs."""
-    rides, zones = load(spark, tables)
+    rides, zones = _load(spark, tables)
     events = counted_zone_events(rides, zones, grid)
     return events.groupBy("terminal", local_date("event_time", tz).alias("local_date")).agg(
         F.count(F.lit(1)).alias("ride_count"),
@@ -101,7 +101,7 @@ def terminal_daily_totals(spark: SparkSession, tables: str, grid: Grid = DEFAULT
 def busiest_terminal_daily_summary(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID,
                                    window: str = "1 hour", tz: str = NEW_YORK) -> DataFrame:
     """Per local day, the hours each terminal led (ties all lead) and its events in them."""
-    rides, zones = load(spark, tables)
+    rides, zones = _load(spark, tables)
     events = counted_zone_events(rides, zones, grid)
     counts = flatten_window(window_counts(events, F.window("event_time", window), ["terminal"]), with_start=True)
     leaders = leaders_per_window(counts, "window_end", "ride_count")
@@ -113,7 +113,7 @@ def busiest_terminal_daily_summary(spark: SparkSession, tables: str, grid: Grid
 def terminal_hourly_distinct_rides(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID,
                                    window: str = "1 hour", tz: str = NEW_YORK) -> DataFrame:
     """Distinct rides (not events) per terminal per event-time hour."""
-    rides, zones = load(spark, tables)
+    rides, zones = _load(spark, tables)
     events = counted_zone_events(rides, zones, grid)
     counts = events.groupBy(F.window("event_time", window).end.alias("window_end"), "terminal").agg(
         F.countDistinct("ride_id").alias("distinct_rides")
@@ -126,7 +126,7 @@ def approx_terminal_hourly_distinct_rides(spark: SparkSession, tables: str, grid
                                           window: str = "1 hour", tz: str = NEW_YORK,
                                           lg_k: int = 14) -> DataFrame:
     """Estimated distinct rides per terminal per hour from an HLL sketch."""
-    rides, zones = load(spark, tables)
+    rides, zones = _load(spark, tables)
     events = counted_zone_events(rides, zones, grid)
     counts = events.groupBy(F.window("event_time", window).end.alias("window_end"), "terminal").agg(
         approx_distinct("ride_id", lg_k).alias("est_distinct_rides")
@@ -137,7 +137,7 @@ def approx_terminal_hourly_distinct_rides(spark: SparkSession, tables: str, grid
 
 def airport_destination_cells(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Pickups at each terminal by destination grid cell (null: no or off-grid destination)."""
-    rides, zones = load(spark, tables)
+    rides, zones = _load(spark, tables)
     pickups = rides.where(F.col("is_start")).select(
         grid.cell("start_lon", "start_lat").alias("cell_id"), grid.cell("end_lon", "end_lat").alias("dest_cell_id")
     ).where(F.col("cell_id").isNotNull())
@@ -148,7 +148,7 @@ def airport_destination_cells(spark: SparkSession, tables: str, grid: Grid = DEF
 def terminal_demand_forecast(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID, window: str = "1 hour",
                              tz: str = NEW_YORK) -> DataFrame:
     """Forecast of each terminal's events in every hour, including the hour after the data."""
-    rides, zones = load(spark, tables)
+    rides, zones = _load(spark, tables)
     counts = hourly_zone_counts(rides, zones, grid, window, tz).select("terminal", "window_end", "ride_count")
     return hourly_forecast(counts, tz=tz)
 

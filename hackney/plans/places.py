@@ -25,7 +25,7 @@ SLIDE = "5 minutes"
 THRESHOLD = 20
 
 
-def rides_of(spark: SparkSession, tables: str) -> DataFrame:
+def _rides_of(spark: SparkSession, tables: str) -> DataFrame:
     return read_ride_events(spark, table_path(tables, "ride_events"))
 
 
@@ -52,23 +52,23 @@ def with_centre(df: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
 
 def rides_in_area(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Ride events whose pickup and drop-off positions both lie inside the city box."""
-    return in_service_area(rides_of(spark, tables), grid)
+    return in_service_area(_rides_of(spark, tables), grid)
 
 
 def ride_cells(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Every ride event with the grid cell of its own position (null when none)."""
-    return with_cell(rides_of(spark, tables), grid).select("ride_id", "is_start", "event_time", "cell_id")
+    return with_cell(_rides_of(spark, tables), grid).select("ride_id", "is_start", "event_time", "cell_id")
 
 
 def cell_centers(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Centre of every grid cell holding at least one event's own position."""
-    cells = with_cell(rides_of(spark, tables), grid).select("cell_id").where(F.col("cell_id").isNotNull()).distinct()
+    cells = with_cell(_rides_of(spark, tables), grid).select("cell_id").where(F.col("cell_id").isNotNull()).distinct()
     return with_centre(cells, grid).select("cell_id", "lon", "lat")
 
 
 def hourly_windows(spark: SparkSession, tables: str, window: str = "1 hour", tz: str = NEW_YORK) -> DataFrame:
     """Each event in its tumbling event-time hour, labelled with the local hour of the end."""
-    rides = rides_of(spark, tables).where(F.col("event_time").isNotNull())
+    rides = _rides_of(spark, tables).where(F.col("event_time").isNotNull())
     w = F.window("event_time", window)
     return rides.select(
         "ride_id", "is_start", "event_time", w.start.alias("window_start"), w.end.alias("window_end")
@@ -77,14 +77,14 @@ def hourly_windows(spark: SparkSession, tables: str, window: str = "1 hour", tz:
 
 def sliding_windows(spark: SparkSession, tables: str, window: str = WINDOW, slide: str = SLIDE) -> DataFrame:
     """Each event in every sliding window that contains it (three for 15 min / 5 min)."""
-    rides = rides_of(spark, tables).where(F.col("event_time").isNotNull())
+    rides = _rides_of(spark, tables).where(F.col("event_time").isNotNull())
     w = F.window("event_time", window, slide)
     return rides.select("ride_id", "is_start", "event_time", w.start.alias("window_start"), w.end.alias("window_end"))
 
 
 def cell_hourly_counts(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID, window: str = "1 hour") -> DataFrame:
     """Heat map: events per own cell, direction and event-time hour (no area filter)."""
-    cells = with_cell(rides_of(spark, tables), grid).where(F.col("event_time").isNotNull() & F.col("cell_id").isNotNull())
+    cells = with_cell(_rides_of(spark, tables), grid).where(F.col("event_time").isNotNull() & F.col("cell_id").isNotNull())
     counts = window_counts(cells, F.window("event_time", window), ["cell_id", "is_start"])
     return flatten_window(counts).select("cell_id", "is_start", "window_end", "ride_count")
 
@@ -92,7 +92,7 @@ def cell_hourly_counts(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GR
 def busiest_cell_per_hour(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID, window: str = "1 hour",
                           tz: str = NEW_YORK) -> DataFrame:
     """For each event-time hour, the cell with the most events (both directions)."""
-    cells = with_cell(rides_of(spark, tables), grid).where(F.col("event_time").isNotNull() & F.col("cell_id").isNotNull())
+    cells = with_cell(_rides_of(spark, tables), grid).where(F.col("event_time").isNotNull() & F.col("cell_id").isNotNull())
     counts = flatten_window(window_counts(cells, F.window("event_time", window), ["cell_id"]))
     best = top_per_window(counts, "window_end", "cell_id", "ride_count")
     return best.select("window_end", hour_of_day("window_end", tz).alias("hour_of_day"), "cell_id", "ride_count")
@@ -101,26 +101,26 @@ def busiest_cell_per_hour(spark: SparkSession, tables: str, grid: Grid = DEFAULT
 def cell_window_counts(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID, window: str = WINDOW,
                        slide: str = SLIDE) -> DataFrame:
     """Events per cell and direction in sliding windows, before any threshold."""
-    return sliding_cell_counts(rides_of(spark, tables), grid, window, slide)
+    return sliding_cell_counts(_rides_of(spark, tables), grid, window, slide)
 
 
 def popular_cells(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID, threshold: int = THRESHOLD,
                   window: str = WINDOW, slide: str = SLIDE) -> DataFrame:
     """Sliding-window cell counts that reach the popularity threshold."""
-    return popular(sliding_cell_counts(rides_of(spark, tables), grid, window, slide), threshold)
+    return popular(sliding_cell_counts(_rides_of(spark, tables), grid, window, slide), threshold)
 
 
 def popular_places(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID, threshold: int = THRESHOLD,
                    window: str = WINDOW, slide: str = SLIDE) -> DataFrame:
     """Popular cells located by their centre coordinates."""
-    hot = popular(sliding_cell_counts(rides_of(spark, tables), grid, window, slide), threshold)
+    hot = popular(sliding_cell_counts(_rides_of(spark, tables), grid, window, slide), threshold)
     return with_centre(hot, grid).select("cell_id", "lon", "lat", "window_end", "is_start", "ride_count")
 
 
 def popular_place_episodes(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID, threshold: int = THRESHOLD,
                            window: str = WINDOW, slide: str = SLIDE, slide_seconds: int = 300) -> DataFrame:
     """Runs of consecutive popular windows of one cell and direction."""
-    hot = popular(sliding_cell_counts(rides_of(spark, tables), grid, window, slide), threshold)
+    hot = popular(sliding_cell_counts(_rides_of(spark, tables), grid, window, slide), threshold)
     return runs_of_windows(hot, ["cell_id", "is_start"], "window_end", slide_seconds, "ride_count").select(
         "cell_id", "is_start", "first_window_end", "last_window_end", "windows", "peak_count"
     )
@@ -129,6 +129,6 @@ def popular_place_episodes(spark: SparkSession, tables: str, grid: Grid = DEFAUL
 def popular_area_clusters(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID, threshold: int = THRESHOLD,
                           window: str = WINDOW, slide: str = SLIDE) -> DataFrame:
     """Connected areas of touching popular cells per sliding window and direction."""
-    hot = popular(sliding_cell_counts(rides_of(spark, tables), grid, window, slide), threshold)
+    hot = popular(sliding_cell_counts(_rides_of(spark, tables), grid, window, slide), threshold)
     clusters = area_clusters(hot, ["window_end", "is_start"], grid)
     return clusters.select("window_end", "is_start", "cluster_id", "cells", "ride_count")

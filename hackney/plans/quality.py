@@ -20,7 +20,7 @@ from hackney.sources.ride_csv import classify_lines, rejected_lines, valid_rides
 from hackney.sources.schemas import RIDE_EVENT_COLUMNS, RIDE_EVENT_IDENTITY
 
 
-def rides_of(spark: SparkSession, tables: str) -> DataFrame:
+def _rides_of(spark: SparkSession, tables: str) -> DataFrame:
     return read_ride_events(spark, table_path(tables, "ride_events"))
 
 
@@ -36,27 +36,27 @@ def ride_line_rejects(spark: SparkSession, tables: str) -> DataFrame:
 
 def ride_event_validation(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Quarantine: events that cannot be placed on the grid, with the first failed check."""
-    return q.quarantined(rides_of(spark, tables), grid)
+    return q.quarantined(_rides_of(spark, tables), grid)
 
 
 def ride_event_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """One row per ride event: first arrival and the number of copies received."""
-    return q.deduplicate(rides_of(spark, tables)).select(*RIDE_EVENT_IDENTITY, "ingest_time", "copies")
+    return q.deduplicate(_rides_of(spark, tables)).select(*RIDE_EVENT_IDENTITY, "ingest_time", "copies")
 
 
 def ride_event_quality(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID, delay_seconds: int = 60) -> DataFrame:
     """Daily data-quality report on received ride events."""
-    return q.quality_report(rides_of(spark, tables), grid, delay_seconds)
+    return q.quality_report(_rides_of(spark, tables), grid, delay_seconds)
 
 
 def late_ride_events(spark: SparkSession, tables: str, window: str = "1 hour", delay_seconds: int = 60) -> DataFrame:
     """Events that arrive after their event-time hour closed under the lateness bound."""
-    return q.late_events(rides_of(spark, tables), window, delay_seconds)
+    return q.late_events(_rides_of(spark, tables), window, delay_seconds)
 
 
 def arrival_delay_profile(spark: SparkSession, tables: str, window: str = "1 hour", bound_seconds: int = 60) -> DataFrame:
     """Hourly profile (by arrival time) of how late events arrive after they happen."""
-    return q.arrival_delay_profile(rides_of(spark, tables), window, bound_seconds)
+    return q.arrival_delay_profile(_rides_of(spark, tables), window, bound_seconds)
 
 
 def ride_events_csv_export(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -65,5 +65,5 @@ def ride_events_csv_export(spark: SparkSession, tables: str, out: str | None = N
     ``out`` defaults to a fresh folder under the session's shared checkpoint folder.
     """
     target = out or scratch_path(spark, "ride_events_csv")
-    write_ride_events_csv(rides_of(spark, tables), target)
+    write_ride_events_csv(_rides_of(spark, tables), target)
     return read_ride_events_csv(spark, target).select(*RIDE_EVENT_COLUMNS)
