@@ -73,7 +73,11 @@ class ArrivalTagger:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if is_committed(batch, self.stage_table, batch_id):
+        # A replayed batch (after a failure) completes whatever it had not committed yet:
+        # the stage rows, the late side output and the batch's largest event time.
+        outputs = [self.stage_table, self.state_table] + ([self.late_table] if self.late_table else [])
+        if all(is_committed(batch, t, batch_id) for t in outputs):
+            self._last = None
             return
         batch = batch.persist()
         try:
