@@ -152,13 +152,14 @@ def close_line_input(spark: SparkSession, control_dir: str) -> None:
     carries one token so that it passes every filter a real line passes (the optimizer may
     move such filters below the watermark), and its own far-future hour never closes.
     """
-    if fs.exists(spark, control_dir) and fs.list_names(spark, control_dir):
+    if is_committed(spark.range(0), control_dir, 0):
         return
     marker = spark.range(1).select(
         F.lit(None).cast("bigint").alias("seq"), F.to_timestamp(F.lit(FAR_FUTURE)).alias("received_at"),
         F.lit(None).cast("string").alias("channel"), F.lit("end_of_input").alias("line"),
     )
-    marker.write.mode("errorifexists").parquet(f"{control_dir.rstrip('/')}/marker=end-of-input")
+    # Committed atomically, so an interrupted write never blocks a later attempt.
+    commit_batch(marker, control_dir, 0)
 
 
 def hourly_word_counts_stream(lines: DataFrame, window: str = "1 hour", delay: str = "60 seconds") -> DataFrame:
