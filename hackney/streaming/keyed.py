@@ -5,11 +5,12 @@ Two chained queries share a checkpoint folder:
 1. a stage query (``foreachBatch``) pre-aggregates every input micro-batch and commits it
    exactly once as ``<checkpoint>/stage/batch=<id>``;
 2. a native update-mode aggregation over the stage keeps one state row per key in the
-   state store (RocksDB, spilling to disk), with the first and last stage batch that
-   touched the key.  Its ``foreachBatch`` writer knows which stage batches it has
-   covered so far (a one-row record per micro-batch), so it can tell a key first seen in
-   this micro-batch from a key seen before, and it can read just the newly covered stage
-   batches when it needs this micro-batch's own contribution.
+   state store (RocksDB under :data:`hackney.session.RECOMMENDED_CONF`), with the first
+   and last stage batch that touched the key.  Its ``foreachBatch`` writer knows which
+   stage batches it has covered so far (a one-row record per micro-batch), so it can
+   tell a key first seen in this micro-batch from a key seen before, and it can read
+   just the newly covered stage batches when it needs this micro-batch's own
+   contribution.
 
 Work per micro-batch is proportional to the micro-batch, never to the history.
 """
