@@ -1,8 +1,10 @@
 """Time expressions: event-time windows and local-time labels.
 
 Windows are aligned to the epoch (so hourly windows are UTC hours) and half-open.
-Labels in a local zone go through ``convert_timezone`` from the session zone, which
-keeps them correct whatever ``spark.sql.session.timeZone`` the caller runs with.
+Local labels never pass through the session zone's wall clock, which is ambiguous for an
+hour when its clocks go back: ``from_utc_timestamp`` shifts the instant by the target
+zone's offset at that instant, and the hour and date come from epoch arithmetic on the
+shifted value.  They are the same whatever ``spark.sql.session.timeZone`` is.
 """
 
 from __future__ import annotations
@@ -17,24 +19,28 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def local_wall_time(ts, tz: str = NEW_YORK) -> Column:
-    """Wall-clock time (timestamp without zone) of an instant in zone ``tz``."""
-    return F.convert_timezone(None, F.lit(tz), _col(ts))
+HOUR_US = 3_600_000_000
+DAY_US = 86_400_000_000
+
+
+def local_wall_micros(ts, tz: str = NEW_YORK) -> Column:
+    """Microseconds since 1970-01-01 00:00 of the wall-clock time of an instant in ``tz``."""
+    return F.unix_micros(F.from_utc_timestamp(_col(ts), tz))
 
 
 def hour_of_day(ts, tz: str = NEW_YORK) -> Column:
     """Local hour (0-23) of an instant; applied to a window end, 23:00-24:00 becomes 0."""
-    return F.hour(local_wall_time(ts, tz)).cast("int")
+    return F.pmod(F.floor(local_wall_micros(ts, tz) / F.lit(HOUR_US)), F.lit(24)).cast("int")
 
 
 def local_date(ts, tz: str = NEW_YORK) -> Column:
     """Local calendar date of an instant."""
-    return F.to_date(local_wall_time(ts, tz))
+    return F.date_from_unix_date(F.floor(local_wall_micros(ts, tz) / F.lit(DAY_US)).cast("int"))
 
 
 def utc_date(ts) -> Column:
-    """UTC calendar date of an instant, independent of the session zone."""
-    return F.to_date(F.convert_timezone(None, F.lit("UTC"), _col(ts)))
+    """UTC calendar date of an instant."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(DAY_US)).cast("int"))
 
 
 def tumbling(ts, duration: str) -> Column:

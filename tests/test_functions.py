@@ -29,13 +29,22 @@ def test_hour_labels_around_clock_changes(spark):
     assert [r[0] for r in df.select(hour_of_day("e")).collect()] == [20, 1, 3, 1, 1, 20, 1, 1]
 
 
-def test_hour_labels_do_not_depend_on_session_zone(spark):
-    df = spark.createDataFrame([(ts("2026-11-01 05:00:00"),)], "e timestamp")
+def test_labels_do_not_depend_on_session_zone(spark):
+    from hackney.functions.timefn import local_date, utc_date
+
+    # 09:00 UTC on 2026-11-01 is 01:00 in Los Angeles, an hour its clocks repeat.
+    instants = ["2026-11-01 05:00:00", "2026-11-01 08:30:00", "2026-11-01 09:00:00", "2026-11-01 09:30:00",
+                "2026-03-08 10:00:00", "2026-11-02 04:30:00"]
+    df = spark.createDataFrame([(ts(i),) for i in instants], "e timestamp")
+    expected = [(1, "2026-11-01", "2026-11-01"), (3, "2026-11-01", "2026-11-01"), (4, "2026-11-01", "2026-11-01"),
+                (4, "2026-11-01", "2026-11-01"), (6, "2026-03-08", "2026-03-08"), (23, "2026-11-01", "2026-11-02")]
     old = spark.conf.get("spark.sql.session.timeZone")
     try:
-        for zone in ("Asia/Kolkata", "America/Los_Angeles", "UTC"):
+        for zone in ("Asia/Kolkata", "America/Los_Angeles", "Europe/London", "UTC"):
             spark.conf.set("spark.sql.session.timeZone", zone)
-            assert df.select(hour_of_day("e")).first()[0] == 1
+            got = [(r[0], str(r[1]), str(r[2])) for r in
+                   df.select(hour_of_day("e"), local_date("e"), utc_date("e")).collect()]
+            assert got == expected, zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
 
