@@ -1,12 +1,8 @@
 """Connected areas of grid cells (8-neighbourhood), per group.
 
 Cells of one group (for example one sliding window and direction) touch when their
-rows and columns each differ by at most one.  Components are found by min-label
-propagation over an edge table built with an equi-join on neighbour ids: every cell
-starts with its own id and repeatedly takes the smallest label among itself and its
-neighbours, until no label changes.  The number of rounds is the diameter of the
-largest area, not the data size; every round is a distributed join and aggregate, and
-lineage is cut with ``checkpoint()`` so long chains stay cheap to plan and recover.
+rows and columns each differ by at most one.  Touching cells become edges by an equi-join
+on neighbour ids, and the components of that graph are the areas.
 """
 
 from __future__ import annotations
@@ -15,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hackney.functions.geo import DEFAULT_GRID, Grid
+from hackney.operators.components import connected_components
 from hackney.session import ensure_checkpoint_dir
 
 _OFFSETS = [(dr, dc) for dr in (-1, 0, 1) for dc in (-1, 0, 1) if (dr, dc) != (0, 0)]
@@ -35,26 +32,14 @@ def neighbour_edges(cells: DataFrame, keys: list[str], grid: Grid = DEFAULT_GRID
     return cand.join(present, [*keys, "nbr"], "inner")
 
 
-def connected_components(cells: DataFrame, keys: list[str], grid: Grid = DEFAULT_GRID, cell: str = "cell_id",
-                         max_rounds: int = 10_000) -> DataFrame:
+def cell_components(cells: DataFrame, keys: list[str], grid: Grid = DEFAULT_GRID, cell: str = "cell_id") -> DataFrame:
     """``(keys, cell, component)`` where ``component`` is the smallest cell id of the area."""
-    ensure_checkpoint_dir(cells.sparkSession)
     nodes = cells.select(*keys, cell).distinct()
-    edges = neighbour_edges(nodes, keys, grid, cell).checkpoint(eager=True)
-    labels = nodes.withColumn("component", F.col(cell)).checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
-        offered = edges.join(labels.select(*keys, F.col(cell).alias("nbr"), F.col("component").alias("_nl")),
-                             [*keys, "nbr"]).groupBy(*keys, cell).agg(F.min("_nl").alias("_m"))
-        updated = labels.join(offered, [*keys, cell], "left").select(
-            *keys, cell, F.least("component", F.coalesce("_m", "component")).alias("component"),
-            (F.coalesce(F.col("_m"), F.col("component")) < F.col("component")).alias("_changed"),
-        )
-        updated = updated.checkpoint(eager=True)
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError("connected components did not converge")
+    edges = neighbour_edges(nodes, keys, grid, cell).select(
+        F.struct(*keys, cell).alias("a"), F.struct(*keys, F.col("nbr").alias(cell)).alias("b"))
+    linked = connected_components(edges).select(
+        *[F.col(f"node.{k}").alias(k) for k in (*keys, cell)], F.col(f"component.{cell}").alias("component"))
+    return nodes.join(linked, [*keys, cell], "left").withColumn("component", F.coalesce("component", cell))
 
 
 def area_clusters(popular: DataFrame, keys: list[str], grid: Grid = DEFAULT_GRID, cell: str = "cell_id",
@@ -62,7 +47,7 @@ def area_clusters(popular: DataFrame, keys: list[str], grid: Grid = DEFAULT_GRID
     """One row per connected area: keys, ``cluster_id`` (smallest cell), ``cells``, summed ``value``."""
     ensure_checkpoint_dir(popular.sparkSession)
     popular = popular.checkpoint(eager=True)
-    comps = connected_components(popular, keys, grid, cell)
+    comps = cell_components(popular, keys, grid, cell)
     joined = popular.join(comps, [*keys, cell])
     return joined.groupBy(*keys, F.col("component").alias("cluster_id")).agg(
         F.count(F.lit(1)).alias("cells"), F.sum(value).alias(value)
