@@ -68,7 +68,7 @@ def split_words(text: pa.Array, lower: bool = False) -> tuple[np.ndarray, pa.Arr
     """``(n_words per text, all words in order)``; null counts as empty."""
     text = text.fill_null("")
     text = pc.ascii_split_whitespace(pc.ascii_lower(text) if lower else text)
-    flat, counts = text.flatten(), np.diff(text.offsets.to_numpy())
+    flat, counts = text.flatten(), np.diff(text.offsets.to_numpy()).astype(np.int64)
     filled = pc.greater(pc.binary_length(flat), 0)
     keep = filled.to_numpy(zero_copy_only=False)
     if not keep.all():
