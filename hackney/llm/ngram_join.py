@@ -35,7 +35,7 @@ from hackney.llm.common import chunks, materialize, split_words, table
 from hackney.operators.components import connected_components
 from hackney.operators.joins import checked_broadcast
 
-COMMON = 16
+COMMON = 64
 _RANDOM = np.random.default_rng(20_011)
 _BYTE = _RANDOM.integers(-(2**63), 2**63 - 1, (64, 256), dtype=np.int64)
 _ODD = _RANDOM.integers(-(2**63), 2**63 - 1, 64, dtype=np.int64) | 1
