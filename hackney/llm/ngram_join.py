@@ -16,8 +16,8 @@ have it, so the pairs it makes are few.
 that are made of frequent members are large families of near copies.  Such a set is
 compared with one member of its family, the centre, and described by what differs.  Two sets
 that differ little from the centre are linked to it and need no comparison; all others
-share part of their differences, which are rare even in a very large family, so prefixes
-of the differences find them in the same way.
+share part of their differences, so prefixes of the differences find them in the same way: the
+rare ones alone, the frequent ones in combinations of up to four.
 
 Candidates are checked against their whole sets, and the links are joined to components.
 """
@@ -25,6 +25,8 @@ Candidates are checked against their whole sets, and the links are joined to com
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,9 @@ from hackney.operators.components import connected_components
 from hackney.operators.joins import checked_broadcast
 
 COMMON = 64
+_FEW = 8
+_TOGETHER = 4
+_WIDE = 12
 _RANDOM = np.random.default_rng(20_011)
 _BYTE = _RANDOM.integers(-(2**63), 2**63 - 1, (64, 256), dtype=np.int64)
 _ODD = _RANDOM.integers(-(2**63), 2**63 - 1, 64, dtype=np.int64) | 1
@@ -151,20 +156,55 @@ def _family_pairs(crowded: DataFrame, sets: DataFrame, percent: int) -> tuple[Da
     # x and a partner share at least ``least`` differences, as they differ in ``far`` members at most
     far = F.floor(F.col("n") * (100 - percent) / percent)
     least = F.greatest(F.lit(1), F.size("diff") - far)
-    need = F.least(F.lit(3), least)
+    need = F.least(F.lit(_TOGETHER), least)
     size = apart.select("y", "x", "linked", need.alias("need"), F.size("diff").alias("d"), (F.size("diff") - least + need).alias("upto"))
     ranked = (each.join(held, ["y", "u"]).groupBy("y", "x").agg(F.sort_array(F.collect_list(F.struct("held", "u"))).alias("us"))
               .join(size, ["y", "x"]))
     # differences that no other set has come first in the order and meet nobody
     first = F.greatest(F.lit(0), F.col("upto") - (F.col("d") - F.size("us")))
-    index = materialize(ranked.select("y", "x", "linked", "need", F.explode(F.slice("us", F.lit(1), first.cast("int"))).alias("m"))
-                        .select("y", "x", "linked", "need", F.col("m.u").alias("u")), "difference_index")
-    other = index.select("y", "u", F.col("x").alias("z"), F.col("linked").alias("z_linked"), F.col("need").alias("z_need"))
-    found = (index.where("NOT linked").join(other, ["y", "u"]).where("x != z AND (z_linked OR x < z)")
-             .groupBy("y", "x", "z").agg(F.count(F.lit(1)).alias("both"), F.first(F.least("need", "z_need")).alias("need"))
-             .where("both >= need"))
+    ranked = ranked.select("y", "x", "linked", "need", F.slice("us", F.lit(1), first.cast("int")).alias("us"))
+    kind = dict(ranked.dtypes)["x"]
+    index = materialize(ranked.select("y", "x", "linked", "need", F.col("us.held").alias("held"), F.col("us.u").alias("us")).mapInArrow(
+        _difference_keys, f"y {kind}, x {kind}, linked boolean, wide boolean, solo boolean, key long"), "difference_index")
+    other = index.select("y", "key", "solo", F.col("x").alias("z"), F.col("linked").alias("z_linked"))
+    found = (index.where("(NOT solo AND NOT linked) OR (solo AND wide)").join(other, ["y", "key", "solo"])
+             .where("x != z AND NOT (linked AND z_linked)"))
     return (apart.where("linked").select("x", "y"),
-            found.select(F.least("x", "z").alias("x"), F.greatest("x", "z").alias("y")))
+            found.select(F.least("x", "z").alias("x"), F.greatest("x", "z").alias("y")).distinct())
+
+
+def _difference_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Index keys of each set's differences from its centre.
+
+    A rare difference is a key.  Frequent ones are keys in combinations of ``need`` up to
+    ``_TOGETHER``: a pair shares as many differences as the needier of the two asks for.  A set
+    with very many frequent differences (``wide``) has too many combinations; all sets also
+    give their frequent differences alone (``solo``), but only wide sets look those up.
+    """
+    for part in batches:
+        keys, row, solo, wide = [], [], [], np.zeros(part.num_rows, bool)
+        for i, (need, held, us) in enumerate(zip(*(part.column(c).to_pylist() for c in ("need", "held", "us")))):
+            us, rare = np.array(us, np.int64), np.array(held, np.int64) <= _FEW
+            often = us[~rare]
+            wide[i] = len(often) > _WIDE
+            own = [us[rare]]
+            for k in range(need, _TOGETHER + 1) if not wide[i] else ():
+                own.append((often[_choices(len(often), k)] * _ODD[:k]).sum(axis=1) + k)
+            own = np.concatenate(own)
+            keys += [own, often]
+            row += [np.full(len(own) + len(often), i)]
+            solo += [np.zeros(len(own), bool), np.ones(len(often), bool)]
+        if keys:
+            row = np.concatenate(row)
+            at = pa.array(row)
+            yield pa.RecordBatch.from_arrays([part.column("y").take(at), part.column("x").take(at), part.column("linked").take(at), pa.array(wide[row]),
+                                              pa.array(np.concatenate(solo)), pa.array(np.concatenate(keys))],
+                                             names=["y", "x", "linked", "wide", "solo", "key"])
+
+
+@lru_cache
+def _choices(n: int, k: int) -> np.ndarray:
+    return np.array(list(combinations(range(n), k)), np.int64).reshape(-1, k)
 
 
 def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80,
