@@ -246,7 +246,7 @@ def train_model(windows: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS
     for k in range(rounds):
         shared = windows.sparkSession.sparkContext.broadcast(model)
 
-        def run(batches: Iterator[pa.RecordBatch], shared=shared, rate=0.01 / (k + 1)) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch], shared=shared, rate=0.01 * (1 - k / rounds)) -> Iterator[pa.RecordBatch]:
             own, seen = copy(shared.value), 0
             own.flat = own.flat.copy()
             for part in batches:
@@ -263,12 +263,12 @@ def train_model(windows: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS
     return model
 
 
-def score_documents(docs: DataFrame, is_training, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, is_training, id_col: str = "doc_id", text_col: str = "text", rounds: int = ROUNDS) -> DataFrame:
     """``(id, n_tokens, n_known, train_tokens, base_score, score)`` per row of ``docs``.
 
     Both scores are log10 probabilities of the whole text with its end token: ``base_score``
     by smoothed counts, ``score`` by the network.  The counts and the network learn from the
-    rows for which ``is_training`` holds.  A null or empty text has only its end token.  Rows
+    rows for which ``is_training`` holds; a small corpus needs more ``rounds``.  A null or empty text has only its end token.  Rows
     that repeat an id are scored each.
     """
     spark = docs.sparkSession
@@ -276,7 +276,7 @@ def score_documents(docs: DataFrame, is_training, id_col: str = "doc_id", text_c
     counts = materialize(count_words(learning), "word_counts")
     vocabulary = Vocabulary(counts)
     words = spark.sparkContext.broadcast(vocabulary)
-    model = spark.sparkContext.broadcast(train_model(materialize(_windows(learning, words), "windows"), vocabulary))
+    model = spark.sparkContext.broadcast(train_model(materialize(_windows(learning, words), "windows"), vocabulary, rounds))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, "text", 16 << 20):

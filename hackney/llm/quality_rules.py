@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hackney.llm.common import let, materialize, table, words
+from hackney.llm.common import SPACES, let, materialize, table, words
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -47,25 +47,29 @@ def repeated_words(w: Column) -> Column:
 
 def with_text_stats(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` plus ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words`` and the
-    shares that rules may test.  A null or blank text has no words and zeros everywhere."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    lines = F.filter(F.split(text, "\n", -1), lambda x: F.length(F.btrim(x, F.lit(" \t\n\x0b\x0c\r"))) > 0)
+    shares that rules may test.  A null or blank text has no words and zeros everywhere.
+    Input columns with the names of statistics are replaced."""
+    docs = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_col).alias("text"))
+    text = F.coalesce("text", F.lit(""))
+    lines = F.filter(F.split(text, "\n", -1), lambda x: F.length(F.btrim(x, F.lit(SPACES))) > 0)
     counted = docs.select(
-        "*", F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
+        "row", F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit("")))).alias("n_shouts"),
         let(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long")).alias("n_dup_lines"),
-        F.greatest(F.lit(1), F.size(F.split(text, "\n", -1))).alias("n_all_lines"),
-        let(words(F.col(text_col)), lambda w: F.struct(
+        F.size(F.split(text, "\n", -1)).alias("n_all_lines"),
+        let(words(text), lambda w: F.struct(
             F.size(w).cast("long").alias("n_words"),
             F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
             F.size(F.array_distinct(w)).alias("n_distinct"),
             repeated_words(w).alias("n_repeat_words"))).alias("w"))
     per_word = F.greatest(F.lit(1), F.col("w.n_words"))
-    return counted.select(
-        *[F.col(f"`{c}`") for c in docs.columns], "w.n_words", "w.word_chars", "n_symbols", "n_dup_lines", "w.n_repeat_words",
-        (F.col("w.word_chars") / per_word).alias("word_length"), (F.col("n_symbols") / per_word).alias("symbol_share"),
-        (F.col("n_dup_lines") / F.col("n_all_lines")).alias("dup_line_share"), (F.col("w.n_repeat_words") / per_word).alias("repeat_share"),
-        (F.col("n_shouts") / per_word).alias("shout_share"), (F.col("w.n_distinct") / per_word).alias("distinct_share"))
+    stats = {"n_words": F.col("w.n_words"), "word_chars": F.col("w.word_chars"), "n_symbols": F.col("n_symbols"),
+             "n_dup_lines": F.col("n_dup_lines"), "n_repeat_words": F.col("w.n_repeat_words"),
+             "word_length": F.col("w.word_chars") / per_word, "symbol_share": F.col("n_symbols") / per_word,
+             "dup_line_share": F.col("n_dup_lines") / F.col("n_all_lines"), "repeat_share": F.col("w.n_repeat_words") / per_word,
+             "shout_share": F.col("n_shouts") / per_word, "distinct_share": F.col("w.n_distinct") / per_word}
+    own = [c for c in docs.schema["row"].dataType.names if c not in stats]
+    return counted.select(*[F.col(f"row.`{c}`").alias(c) for c in own], *[v.alias(c) for c, v in stats.items()])
 
 
 def base_failed() -> Column:
