@@ -6,7 +6,8 @@ Each hour is forecast only from earlier hours:
              + (1 - w_season) * mean(previous ``recent_hours`` hours)
 
 An hour without events counts as zero, and a mean only spans hours at or after the
-zone's first observed hour (so the start of the history is not diluted); when one part
+zone's first observed hour (so the start of the history is not diluted; after a silence
+longer than the look-back, history starts anew); when one part
 has no usable hour the other part is used alone.
 
 Rather than building a dense hour-by-hour grid - whose size would follow the time span,
@@ -20,7 +21,7 @@ forecast a dispatcher acts on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hackney.functions.timefn import NEW_YORK, hour_of_day
@@ -45,10 +46,18 @@ def hourly_forecast(counts: DataFrame, zone: str = "terminal", end_col: str = "w
         F.sum(F.when(F.col("kind") == "recent", F.col("v"))).alias("_recent_sum"),
         F.sum(F.when(F.col("kind") == "season", F.col("v"))).alias("_season_sum"),
     )
-    span = counts.groupBy(zone).agg(F.min(end_col).alias("_first"), F.max(end_col).alias("_last"))
+    # a silence longer than the look-back (a clock reset long ago) starts the history anew
+    by_time = Window.partitionBy(zone).orderBy(end_col)
+    gap = F.unix_micros(end_col) - F.unix_micros(F.lag(end_col).over(by_time))
+    starts = counts.select(zone, end_col, (gap <= F.lit(max(24 * season_days, recent_hours) * HOUR_US)).alias("_goes_on"))
+    starts = starts.where("_goes_on IS NULL OR NOT _goes_on").select(
+        zone, F.col(end_col).alias("_first"), F.lead(end_col).over(by_time).alias("_next"))
+    last = counts.groupBy(zone).agg(F.max(end_col).alias("_last"))
+    span = starts.join(last, zone)
     actual = counts.select(zone, F.col(end_col).alias("target"), F.col(value).alias("_actual"))
     rows = received.join(span, zone).where(
-        F.unix_micros("target") <= F.unix_micros("_last") + F.lit(HOUR_US)
+        (F.unix_micros("target") <= F.unix_micros("_last") + F.lit(HOUR_US))
+        & (F.col("target") > F.col("_first")) & (F.col("_next").isNull() | (F.col("target") <= F.col("_next")))
     ).join(actual, [zone, "target"], "left")
     hours_back = F.floor((F.unix_micros("target") - F.unix_micros("_first")) / F.lit(HOUR_US))
     n_recent = F.least(F.lit(recent_hours), hours_back)

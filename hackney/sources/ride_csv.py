@@ -32,10 +32,10 @@ HEADER = "rideId,isStart,startTime,endTime,startLon,startLat,endLon,endLat,passe
 FIELD_COUNT = 11
 BYTE_ORDER_MARK = "﻿"
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_NON_NEGATIVE_INTEGER = r"^\+?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_NON_NEGATIVE_INTEGER = r"^\+?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _field(i: int) -> Column:

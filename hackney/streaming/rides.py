@@ -111,7 +111,7 @@ def run_windowed_job(spark: SparkSession, name: str, input_dir: str, checkpoint:
     fs.mkdirs(spark, _stage(checkpoint))  # an empty stage is valid before any input arrives
     run_arrival_stage(spark, input_dir, checkpoint, delay_seconds, end_of_input, max_files_per_trigger)
     stage = read_stage_stream(spark, _stage(checkpoint))
-    run_query(write_table_stream(build(stage), output, f"{checkpoint.rstrip('/')}/{name}"))
+    run_query(write_table_stream(build(stage, f"{delay_seconds} seconds"), output, f"{checkpoint.rstrip('/')}/{name}"))
 
 
 def stream_terminal_hourly_counts(spark: SparkSession, input_dir: str, zones_path: str, checkpoint: str, output: str,
@@ -119,7 +119,7 @@ def stream_terminal_hourly_counts(spark: SparkSession, input_dir: str, zones_pat
     """Hourly events per terminal, each closed hour appended once to ``output``."""
     zones = read_zones(spark, zones_path)
     run_windowed_job(spark, "terminal_counts", input_dir, checkpoint, output,
-                     lambda st: terminal_counts_output(terminal_window_counts(st, zones, grid), tz), **kw)
+                     lambda st, delay: terminal_counts_output(terminal_window_counts(st, zones, grid, delay=delay), tz), **kw)
 
 
 def stream_busiest_terminal(spark: SparkSession, input_dir: str, zones_path: str, checkpoint: str, output: str,
@@ -127,14 +127,14 @@ def stream_busiest_terminal(spark: SparkSession, input_dir: str, zones_path: str
     """Busiest terminal of each closed hour, appended once to ``output``."""
     zones = read_zones(spark, zones_path)
     run_windowed_job(spark, "busiest_terminal", input_dir, checkpoint, output,
-                     lambda st: busiest_terminal_stream(terminal_window_counts(st, zones, grid), tz=tz), **kw)
+                     lambda st, delay: busiest_terminal_stream(terminal_window_counts(st, zones, grid, delay=delay), tz=tz), **kw)
 
 
 def stream_cell_window_counts(spark: SparkSession, input_dir: str, checkpoint: str, output: str,
                               grid: Grid = DEFAULT_GRID, **kw) -> None:
     """Sliding-window counts per cell and direction, each closed window appended once."""
-    def build(st):
-        c = cell_sliding_counts(st, grid)
+    def build(st, delay):
+        c = cell_sliding_counts(st, grid, delay=delay)
         return c.select("cell_id", "is_start", F.col("window.end").alias("window_end"), "ride_count")
 
     run_windowed_job(spark, "cell_window_counts", input_dir, checkpoint, output, build, **kw)
@@ -143,8 +143,8 @@ def stream_cell_window_counts(spark: SparkSession, input_dir: str, checkpoint: s
 def stream_popular_places(spark: SparkSession, input_dir: str, checkpoint: str, output: str,
                           grid: Grid = DEFAULT_GRID, threshold: int = 20, **kw) -> None:
     """Popular places: closed sliding windows whose count reaches the threshold."""
-    def build(st):
-        c = cell_sliding_counts(st, grid).where(F.col("ride_count") >= threshold)
+    def build(st, delay):
+        c = cell_sliding_counts(st, grid, delay=delay).where(F.col("ride_count") >= threshold)
         return c.select(
             "cell_id", grid.center_lon("cell_id").alias("lon"), grid.center_lat("cell_id").alias("lat"),
             F.col("window.end").alias("window_end"), "is_start", "ride_count",

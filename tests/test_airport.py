@@ -124,11 +124,13 @@ def test_forecast_against_brute_force(spark, data_dir):
         counts.setdefault(r["terminal"], {})[r["window_end"]] = r["ride_count"]
     expected = {}
     for term, by_hour in counts.items():
-        first, last = min(by_hour), max(by_hour)
+        last, hours = max(by_hour), sorted(by_hour)
+        starts = [hours[0]] + [b for a, b in zip(hours, hours[1:]) if b - a > 7 * 24 * hour]
         targets = {h + k * hour for h in by_hour for k in [1, 2, 3] + [24 * d for d in range(1, 8)]}
         for t in targets:
             if t > last + hour:
                 continue
+            first = max(s for s in starts if s < t)
             back = int((t - first) / hour)
             n_recent, n_season = min(3, back), min(7, back // 24)
             recent = sum(by_hour.get(t - k * hour, 0) for k in range(1, n_recent + 1)) / n_recent if n_recent else None
@@ -145,3 +147,15 @@ def test_forecast_against_brute_force(spark, data_dir):
     assert set(got) == set(expected)
     for key, (fc, actual) in expected.items():
         assert abs(got[key][0] - fc) < 1e-9 and got[key][1] == actual, key
+
+
+def test_a_clock_reset_event_leaves_other_forecasts_alone(spark):
+    from hackney.operators.forecast import hourly_forecast
+
+    schema = "terminal string, window_end timestamp, ride_count long"
+    start = dt.datetime(2024, 1, 1)
+    rows = [("TERMINAL_4", start + dt.timedelta(hours=h), 5 + h % 24) for h in range(60)]
+    plain = {tuple(r) for r in hourly_forecast(spark.createDataFrame(rows, schema)).collect()}
+    reset = [("TERMINAL_4", dt.datetime(1970, 1, 1, 1), 1)]
+    mixed = {tuple(r) for r in hourly_forecast(spark.createDataFrame(rows + reset, schema)).collect()}
+    assert {r for r in mixed if r[1].year > 1970} == plain

@@ -135,3 +135,12 @@ def test_parser_matches_python_rules(spark, data_dir):
         got_reject = {(r["file_name"], r["line_no"]) for r in quality.ride_line_rejects(spark, folder).collect()}
         assert got_reject == expected_reject
         assert {k: sorted(v) for k, v in got_valid.items()} == {k: sorted(v) for k, v in expected_valid.items()}
+
+
+def test_only_one_carriage_return_is_removed(spark):
+    from hackney.sources.ride_csv import classify_lines
+
+    # made-up lines: a second carriage return belongs to the last field, which is then no number
+    line = "7,START,2026-10-25 10:00:00,,-73.9,40.7,-73.8,40.8,1,2013000001,2013000002"
+    lines = spark.createDataFrame([("a.csv", 1, line + "\r"), ("a.csv", 2, line + "\r\r")], "file_name string, line_no long, line string")
+    assert {r.line_no: r.kind for r in classify_lines(lines).collect()} == {1: "valid", 2: "reject"}
