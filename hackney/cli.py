@@ -29,7 +29,7 @@ STREAM_JOBS = {
     "stream_popular_places": ("hackney.streaming.rides", "stream_popular_places", False, True),
     "stream_terminal_events": ("hackney.streaming.rides", "stream_terminal_events", True, False),
     "stream_ride_event_dedup": ("hackney.streaming.rides", "stream_ride_event_dedup", False, False),
-    "stream_late_ride_events": ("hackney.streaming.rides", "stream_late_ride_events", False, False),
+    "stream_late_ride_events": ("hackney.streaming.rides", "stream_late_ride_events", False, True),
     "stream_word_totals": ("hackney.streaming.words", "stream_word_totals", False, False),
     "running_word_count": ("hackney.streaming.words", "running_word_count", False, False),
     "stream_hourly_word_counts": ("hackney.streaming.words", "stream_hourly_word_counts", False, True),
@@ -77,6 +77,7 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--zones", help="terminals table (zone jobs)")
     s.add_argument("--quarantine", help="quarantine table (validation and ingest jobs)")
     s.add_argument("--max-files-per-trigger", type=int, default=None)
+    s.add_argument("--param", action="append", help="job parameter as name=value, e.g. delay_seconds=120")
     s.add_argument("--keep-open", action="store_true", help="input has not ended: leave the last windows open")
     args = parser.parse_args(argv)
 
@@ -101,7 +102,7 @@ def main(argv: list[str] | None = None) -> None:
 
     module, name, needs_zones, closes_input = STREAM_JOBS[args.job]
     fn = getattr(importlib.import_module(module), name)
-    kwargs = {"max_files_per_trigger": args.max_files_per_trigger}
+    kwargs = {"max_files_per_trigger": args.max_files_per_trigger, **_params(args.param)}
     if closes_input:
         kwargs["end_of_input"] = not args.keep_open
     if needs_zones:

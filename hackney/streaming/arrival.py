@@ -13,6 +13,9 @@ the batch size:
   :func:`hackney.operators.lateness.instant_watermarks` (distributed, clock-bounded);
 * across micro-batches, each batch's largest event time is kept in a small state table
   (one row per batch) in the checkpoint folder;
+* rows of the newest arrival instant wait for the next micro-batch, as more rows of that
+  instant may still come and all of them arrive together.  They are one instant's rows at
+  most, and go on when a later row arrives or input ends;
 * the tagged batch is committed exactly once to a stage table that the counting
   queries read as a stream.
 
@@ -28,13 +31,20 @@ from pyspark.sql import types as T
 
 from hackney.operators.lateness import instant_watermarks
 from hackney.sources.schemas import RIDE_EVENT_SCHEMA
-from hackney.streaming.commit import commit_batch, is_committed
+from hackney.streaming import fs
+from hackney.streaming.commit import batch_dir, commit_batch
+from hackney.streaming.runner import run_query
 
 END_OF_INPUT = "end_of_input"
 FAR_FUTURE = "9000-01-01 00:00:00"
 
+# What the counts read of an event, and what else the late rows report.
+COUNTED_COLUMNS = ["is_start", "event_time", "start_lon", "start_lat", "end_lon", "end_lat"]
+WAITING_SCHEMA = T.StructType([RIDE_EVENT_SCHEMA[c] for c in ["ride_id", "ingest_time", *COUNTED_COLUMNS]])
+STATE_SCHEMA = "max_event_us long, batch long"
+
 STAGE_SCHEMA = T.StructType(
-    RIDE_EVENT_SCHEMA.fields
+    [RIDE_EVENT_SCHEMA[c] for c in COUNTED_COLUMNS]
     + [
         T.StructField("arrival_watermark", T.TimestampType()),
         T.StructField(END_OF_INPUT, T.BooleanType()),
@@ -43,86 +53,86 @@ STAGE_SCHEMA = T.StructType(
 
 
 class ArrivalTagger:
-    """``foreachBatch`` function that tags rows with their arrival watermark."""
+    """``foreachBatch`` function that tags rows with their arrival watermark.
+
+    Tagged rows go to ``stage_table``, rows that arrived after their ``late_window`` closed
+    to ``late_table``; either may be None.  ``checkpoint`` keeps the largest event time of
+    every batch, as epoch microseconds, and the rows that wait for the next batch.
+    """
 
-    def __init__(self, stage_table: str, state_table: str, delay_seconds: int = 60,
-                 event_col: str = "event_time", arrival_col: str = "ingest_time", late_table: str | None = None,
+    def __init__(self, stage_table: str | None, checkpoint: str, delay_seconds: int = 60, late_table: str | None = None,
                  late_window: str = "1 hour"):
         self.stage_table = stage_table
         self.late_table = late_table
         self.late_window = late_window
-        self.state_table = state_table
+        self.state_table = f"{checkpoint.rstrip('/')}/_arrival_max"
+        self.waiting_table = f"{checkpoint.rstrip('/')}/_waiting"
         self.delay_seconds = delay_seconds
-        self.event_col = event_col
-        self.arrival_col = arrival_col
-        # (batch id, largest event time up to and including it), kept between batches so
-        # the state table is read only after a restart.
-        self._last: tuple[int, object] | None = None
-
-    def _carried_max(self, spark: SparkSession, batch_id: int):
-        """Largest event time of all earlier batches (from the per-batch state table)."""
-        if self._last is not None and self._last[0] == batch_id - 1:
-            return self._last[1]
-        from hackney.streaming import fs
-
-        if not any(n.startswith("batch=") for n in fs.list_names(spark, self.state_table)):
-            return None
-        row = spark.read.parquet(self.state_table).where(F.col("batch") < batch_id).agg(
-            F.max("max_event_time")).first()
-        return row[0] if row else None
+        self._outputs = [t for t in (late_table, stage_table, self.state_table) if t]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # A replayed batch (after a failure) completes whatever it had not committed yet:
-        # the stage rows, the late side output and the batch's largest event time.
-        outputs = [self.stage_table, self.state_table] + ([self.late_table] if self.late_table else [])
-        if all(is_committed(batch, t, batch_id) for t in outputs):
-            self._last = None
+        # A replayed batch (after a failure) completes whatever it had not committed yet.
+        if all(fs.exists(spark, batch_dir(t, batch_id)) for t in [*self._outputs, self.waiting_table]):
             return
-        batch = batch.persist()
+        arrived = batch.select(*WAITING_SCHEMA.fieldNames())
+        waited = self._waiting(spark, batch_id - 1)
+        if waited is not None:
+            arrived = arrived.unionByName(waited)
+        arrived = arrived.persist()
         try:
-            carried = self._carried_max(spark, batch_id)
-            marks = instant_watermarks(batch, self.event_col, self.arrival_col, self.delay_seconds)
-            carried_mark = (
-                F.lit(carried).cast("timestamp") - F.make_interval(secs=F.lit(self.delay_seconds))
-                if carried is not None
-                else F.lit(None).cast("timestamp")
-            )
-            tagged = batch.join(marks, self.arrival_col, "left").select(
-                *[F.col(c) for c in RIDE_EVENT_SCHEMA.fieldNames()],
-                F.greatest(F.col("watermark"), carried_mark).alias("arrival_watermark"),
-                F.lit(False).alias(END_OF_INPUT),
-            )
-            if self.late_table and not is_committed(batch, self.late_table, batch_id):
-                late = tagged.where(
-                    F.col("arrival_watermark").isNotNull()
-                    & (F.window(self.event_col, self.late_window).end <= F.col("arrival_watermark"))
-                ).select("ride_id", "is_start", self.event_col, self.arrival_col,
-                         F.col("arrival_watermark").alias("watermark"))
-                commit_batch(late, self.late_table, batch_id)
-            commit_batch(tagged, self.stage_table, batch_id)
-            newest = batch.agg(F.max(self.event_col)).first()[0]
-            if not is_committed(batch, self.state_table, batch_id):
-                state_row = spark.createDataFrame([(newest,)], "max_event_time timestamp")
-                commit_batch(state_row, self.state_table, batch_id)
-            self._last = (batch_id, max((v for v in (carried, newest) if v is not None), default=None))
+            newest = arrived.agg(F.max(F.unix_micros("ingest_time"))).first()[0]
+            waits = F.unix_micros("ingest_time").eqNullSafe(F.lit(newest)) if newest is not None else F.lit(False)
+            commit_batch(arrived.where(waits), self.waiting_table, batch_id)
+            self._release(arrived.where(~waits), batch_id)
         finally:
-            batch.unpersist()
-
+            arrived.unpersist()
 
-def start_arrival_stage(rides: DataFrame, stage_table: str, checkpoint: str, delay_seconds: int = 60,
-                        available_now: bool = True, processing_time: str | None = None,
-                        late_table: str | None = None):
-    """Start the tagging query over a stream of ride events.
+    def finish(self, spark: SparkSession) -> None:
+        """Input has ended: the waiting rows go on.  Calling this twice is harmless."""
+        done = [n for n in fs.list_names(spark, self.waiting_table) if n.startswith("batch=")]
+        if done:
+            self._release_waiting(spark, int(max(done).split("=", 1)[1]))
 
-    With ``late_table``, rows that arrive after their event-time hour closed are also
-    committed there as a side output.
-    """
-    tagger = ArrivalTagger(stage_table, f"{checkpoint.rstrip('/')}/_arrival_max", delay_seconds,
-                           late_table=late_table)
-    writer = rides.writeStream.foreachBatch(tagger).option("checkpointLocation", f"{checkpoint.rstrip('/')}/arrival")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "10 seconds")
-    return writer.start()
+    def _waiting(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """Rows that batch ``batch_id`` left waiting, unless the end of an earlier input released them."""
+        if not fs.exists(spark, batch_dir(self.waiting_table, batch_id)):
+            return None
+        if any(fs.exists(spark, batch_dir(t, -1 - batch_id)) for t in self._outputs):
+            self._release_waiting(spark, batch_id)
+            return None
+        return spark.read.schema(WAITING_SCHEMA).parquet(batch_dir(self.waiting_table, batch_id))
+
+    def _release_waiting(self, spark: SparkSession, batch_id: int) -> None:
+        # negative ids are never those of a micro-batch
+        self._release(spark.read.schema(WAITING_SCHEMA).parquet(batch_dir(self.waiting_table, batch_id)), -1 - batch_id)
+
+    def _release(self, rows: DataFrame, batch_id: int) -> None:
+        """Tag ``rows``, which complete their arrival instants, and commit them as one batch."""
+        spark = rows.sparkSession
+        carried = None
+        if any(n.startswith("batch=") for n in fs.list_names(spark, self.state_table)):
+            carried = spark.read.schema(STATE_SCHEMA).parquet(self.state_table).where(F.col("batch") != batch_id).agg(
+                F.max("max_event_us")).first()[0]
+        mark = F.timestamp_micros(F.lit(carried).cast("long") - self.delay_seconds * 1_000_000)
+        marks = instant_watermarks(rows, delay_seconds=self.delay_seconds)
+        tagged = rows.join(marks, "ingest_time", "left").withColumn("arrival_watermark", F.greatest("watermark", mark))
+        if self.late_table:
+            late = tagged.where(F.window("event_time", self.late_window).end <= F.col("arrival_watermark"))
+            commit_batch(late.select("ride_id", "is_start", "event_time", "ingest_time", F.col("arrival_watermark").alias("watermark")),
+                         self.late_table, batch_id)
+        if self.stage_table:
+            staged = tagged.where("event_time IS NOT NULL").withColumn(END_OF_INPUT, F.lit(False))
+            commit_batch(staged.select(*STAGE_SCHEMA.fieldNames()), self.stage_table, batch_id)
+        commit_batch(rows.agg(F.max(F.unix_micros("event_time")).alias("max_event_us")), self.state_table, batch_id)
+
+
+def run_arrivals(rides: DataFrame, tagger: ArrivalTagger, checkpoint: str, end_of_input: bool = True) -> None:
+    """Tag every ride event that has arrived; at the end of input also those that wait."""
+    run_query(rides.writeStream.foreachBatch(tagger).option("checkpointLocation", f"{checkpoint.rstrip('/')}/arrival")
+              .trigger(availableNow=True).start())
+    if end_of_input:
+        tagger.finish(rides.sparkSession)
 
 
 def close_stage(spark: SparkSession, stage_table: str) -> None:
@@ -130,14 +140,12 @@ def close_stage(spark: SparkSession, stage_table: str) -> None:
 
     The marker is the batch after the last committed one; calling this twice is harmless.
     """
-    from hackney.streaming import fs
-
     names = [n for n in fs.list_names(spark, stage_table) if n.startswith("batch=")]
     next_id = (max(int(n.split("=", 1)[1]) for n in names) + 1) if names else 0
     if names and spark.read.schema(STAGE_SCHEMA).parquet(stage_table).where(F.col(END_OF_INPUT)).limit(1).count():
         return
     marker = spark.range(1).select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in RIDE_EVENT_SCHEMA.fields if f.name != "event_time"],
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in STAGE_SCHEMA.fields if f.name in COUNTED_COLUMNS and f.name != "event_time"],
         F.to_timestamp(F.lit(FAR_FUTURE)).alias("event_time"),
         F.lit(None).cast("timestamp").alias("arrival_watermark"),
         F.lit(True).alias(END_OF_INPUT),

@@ -27,7 +27,8 @@ from hackney.operators.quality import with_grid_reason
 from hackney.operators.zones import at_zones, with_cell
 from hackney.sources.readers import read_zones, stream_ride_events
 from hackney.sources.schemas import RIDE_EVENT_COLUMNS, RIDE_EVENT_SCHEMA
-from hackney.streaming.arrival import END_OF_INPUT, close_stage, counted_window, read_stage_stream, start_arrival_stage
+from hackney.streaming.arrival import (END_OF_INPUT, ArrivalTagger, close_stage, counted_window, read_stage_stream,
+                                       run_arrivals)
 from hackney.streaming.runner import run_query, write_table_stream
 
 DELAY = "60 seconds"
@@ -38,20 +39,19 @@ def _stage(checkpoint: str) -> str:
 
 
 def run_arrival_stage(spark: SparkSession, input_dir: str, checkpoint: str, delay_seconds: int = 60,
-                      end_of_input: bool = True, max_files_per_trigger: int | None = None,
-                      late_table: str | None = None) -> None:
+                      end_of_input: bool = True, max_files_per_trigger: int | None = None) -> None:
     """Tag everything available in ``input_dir`` and, if input has ended, close the stage."""
     rides = stream_ride_events(spark, input_dir, max_files_per_trigger)
-    run_query(start_arrival_stage(rides, _stage(checkpoint), checkpoint, delay_seconds, late_table=late_table))
+    run_arrivals(rides, ArrivalTagger(_stage(checkpoint), checkpoint, delay_seconds), checkpoint, end_of_input)
     if end_of_input:
         close_stage(spark, _stage(checkpoint))
 
 
 def stream_late_ride_events(spark: SparkSession, input_dir: str, checkpoint: str, late_table: str,
-                            delay_seconds: int = 60, max_files_per_trigger: int | None = None) -> None:
-    """Side output, as events arrive, of the events whose event-time hour already closed."""
-    run_arrival_stage(spark, input_dir, checkpoint, delay_seconds, end_of_input=False,
-                      max_files_per_trigger=max_files_per_trigger, late_table=late_table)
+                            delay_seconds: int = 60, end_of_input: bool = True, max_files_per_trigger: int | None = None) -> None:
+    """The events whose event-time hour had already closed on arrival, written as they arrive."""
+    rides = stream_ride_events(spark, input_dir, max_files_per_trigger)
+    run_arrivals(rides, ArrivalTagger(None, checkpoint, delay_seconds, late_table), checkpoint, end_of_input)
 
 
 # --- windowed counts over the stage --------------------------------------------------
