@@ -80,7 +80,7 @@ class PieceModel:
         self.usable = np.zeros(size, bool)
         for i in own:
             self.usable[i] = self._split(i, number)
-        self.pairs, self.pair_ok = np.zeros(1, np.int64) - 1, np.zeros(1, bool)
+        self.answers = None  # made where it is used, not sent to tasks
         self.forget()
 
     def _split(self, i: int, number: dict[str, int]) -> bool:
@@ -127,17 +127,22 @@ class PieceModel:
         return ok
 
     def agree(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Whether piece ``b`` may follow piece ``a``; answers are kept for the next batch."""
+        """Whether piece ``b`` may follow piece ``a``.
+
+        Answers are kept in a table of fixed size, a slot for each hash of a pair; a pair whose
+        slot another one took is judged again.
+        """
+        if self.answers is None:
+            self.answers = np.full(1 << 21, -1)
         code = a * len(self.pieces) + b
-        at = np.minimum(np.searchsorted(self.pairs, code), len(self.pairs) - 1)
-        if (new := self.pairs[at] != code).any():
-            fresh = np.unique(code[new])
-            pairs = np.concatenate([self.pairs, fresh])
-            answers = np.concatenate([self.pair_ok, self._judge(*np.divmod(fresh, len(self.pieces)))])
-            order = np.argsort(pairs, kind="stable")
-            self.pairs, self.pair_ok = pairs[order], answers[order]
-            at = np.searchsorted(self.pairs, code)
-        return self.pair_ok[at]
+        slot = (code * _STEP).view(np.uint64) >> np.uint64(43)
+        known = self.answers[slot]
+        if len(new := np.flatnonzero(known >> 1 != code)):
+            fresh, of = np.unique(code[new], return_inverse=True)
+            judged = fresh * 2 + self._judge(*np.divmod(fresh, len(self.pieces)))
+            known[new] = judged[of]
+            self.answers[slot[new]] = judged[of]
+        return (known & 1).astype(bool)
 
     def encode_words(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of words of one length (a row of character codes each), and how many each has."""
