@@ -16,10 +16,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from hackney.plans import airport, places, quality, words
+from hackney.plans import airport, places, quality, trips, words
 from hackney.session import build_session
 
-BATCH_MODULES = (airport, places, quality, words)
+BATCH_MODULES = (airport, places, quality, trips, words)
 
 # Stream jobs: (module, function, takes the zones table, takes an end-of-input flag).
 STREAM_JOBS = {

@@ -57,12 +57,6 @@ class Grid:
         row = F.floor(_col(cell) / F.lit(self.cols))
         return F.lit(self.north) - (row + F.lit(0.5)) * F.lit(self.cell_height)
 
-    def column_of(self, cell) -> Column:
-        return F.pmod(_col(cell), F.lit(self.cols)).cast("int")
-
-    def row_of(self, cell) -> Column:
-        return F.floor(_col(cell) / F.lit(self.cols)).cast("int")
-
 
 DEFAULT_GRID = Grid()
 

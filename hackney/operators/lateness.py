@@ -11,9 +11,13 @@ The running maximum is computed without moving rows to one task:
 2. a two-level exclusive prefix maximum runs over instants within a day and over days -
    each window partition is bounded by the clock (at most 86,400 whole-second instants
    a day, one row per day), never by the data volume;
-3. the per-instant watermark joins back to the rows on the arrival instant; adaptive
-   execution broadcasts the instant table when it is measured small and otherwise
-   splits skewed arrival instants.
+3. the per-instant watermark joins back to the rows that need it on the arrival instant;
+   adaptive execution broadcasts the instant table when it is measured small and
+   otherwise splits skewed arrival instants.
+
+Whether a row is late needs no watermark of its own: watermarks never fall, so every window
+has one closing instant, and the rows that arrive from then on are late for it.  That table
+has a row per window, so :func:`with_lateness` sends it to the rows instead of moving them.
 """
 
 from __future__ import annotations
@@ -21,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hackney.operators.joins import checked_broadcast
+
 DAY_US = 86_400_000_000
 
 
@@ -53,6 +59,19 @@ def with_arrival_watermark(rows: DataFrame, event_col: str = "event_time", arriv
     return rows.join(marks, arrival_col, "left").select(*rows.columns, "watermark")
 
 
-def late_for_window(window_end: str = "window_end", watermark: str = "watermark"):
-    """Predicate: the window closed at or before the row's watermark."""
-    return F.col(watermark).isNotNull() & (F.col(window_end) <= F.col(watermark))
+def with_lateness(rows: DataFrame, marks: DataFrame, window: str = "1 hour", event_col: str = "event_time",
+                  arrival_col: str = "ingest_time") -> DataFrame:
+    """``rows`` with an event time, plus ``window_end`` and whether the row was ``late`` for that window.
+
+    ``marks`` are the :func:`instant_watermarks` of all rows that arrived.
+    """
+    # the watermark of an instant closes all windows up to the last boundary it has passed
+    passed = marks.where("watermark IS NOT NULL").groupBy(F.window("watermark", window).start.alias("_end")).agg(
+        F.min(arrival_col).alias("_closed"))
+    rows = rows.where(F.col(event_col).isNotNull()).withColumn("window_end", F.window(event_col, window).end)
+    ends = rows.select(F.col("window_end").alias("_end")).distinct().withColumn("_closed", F.lit(None).cast("timestamp"))
+    # one row per window of the clock, so a single ordered pass is small at any volume
+    later = Window.orderBy(F.col("_end").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    closing = passed.unionByName(ends).groupBy("_end").agg(F.min("_closed").alias("_closed")).withColumn("_closed", F.min("_closed").over(later))
+    joined = rows.join(checked_broadcast(closing), F.col("window_end") == F.col("_end"), "left")
+    return joined.withColumn("late", F.coalesce(F.col(arrival_col) >= F.col("_closed"), F.lit(False))).drop("_end", "_closed")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hackney.functions.geo import DEFAULT_GRID, Grid, own_lat, own_lon
 from hackney.functions.timefn import utc_date
-from hackney.operators.lateness import late_for_window, with_arrival_watermark
+from hackney.operators.lateness import instant_watermarks, with_arrival_watermark, with_lateness
 from hackney.sources.schemas import RIDE_EVENT_COLUMNS, RIDE_EVENT_IDENTITY
 
 
@@ -35,11 +35,6 @@ def quarantined(rides: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     return with_grid_reason(rides, grid).where(F.col("reason").isNotNull())
 
 
-def placeable(rides: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
-    """Rows that pass every placement check (the complement of ``quarantined``)."""
-    return with_grid_reason(rides, grid).where(F.col("reason").isNull()).drop("reason")
-
-
 def deduplicate(rides: DataFrame, identity: list[str] | None = None, arrival_col: str = "ingest_time") -> DataFrame:
     """One row per event (rows equal in every identity column, nulls equal to nulls).
 
@@ -54,12 +49,10 @@ def deduplicate(rides: DataFrame, identity: list[str] | None = None, arrival_col
 
 def late_events(rides: DataFrame, window: str = "1 hour", delay_seconds: int = 60) -> DataFrame:
     """Rows that arrive after their event-time window closed under the lateness bound."""
-    marked = with_arrival_watermark(rides.select("ride_id", "is_start", "event_time", "ingest_time"),
-                                    delay_seconds=delay_seconds)
-    marked = marked.withColumn("window_end", F.window("event_time", window).end)
-    return marked.where(F.col("event_time").isNotNull() & late_for_window()).select(
-        "ride_id", "is_start", "event_time", "ingest_time", "watermark"
-    )
+    marks = instant_watermarks(rides, delay_seconds=delay_seconds)
+    arrived = rides.select("ride_id", "is_start", "event_time", "ingest_time")
+    late = with_lateness(arrived, marks, window).where("late")
+    return late.join(marks, "ingest_time").select("ride_id", "is_start", "event_time", "ingest_time", "watermark")
 
 
 def quality_report(rides: DataFrame, grid: Grid = DEFAULT_GRID, delay_seconds: int = 60) -> DataFrame:

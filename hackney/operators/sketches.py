@@ -5,26 +5,19 @@
   small the sketch keeps a list of 26-bit coupons, so small counts are exact but for
   very rare coupon collisions; beyond that the relative standard error is about
   ``1.04 / sqrt(2^lg_k)`` (0.8 % at ``lg_k = 14``, 0.4 % at ``lg_k = 16``).
-* Heavy hitters use the Misra-Gries summary: each partition keeps at most ``k``
-  counters, summaries are merged by adding counters and cutting them back to ``k``
-  (Agarwal et al., *Mergeable Summaries*, 2012).  An estimate never exceeds the true
-  count and falls short of it by at most ``N / (k + 1)`` for ``N`` items, so with
-  ``k >= 1/epsilon`` every item with count ``>= phi*N`` is reported and no item below
-  ``(phi - epsilon)*N`` is.  Only ``k`` counters per partition are shuffled, however
-  many distinct items there are.
+* Heavy hitters use Spark's frequent-items sketch (``approx_top_k_*``).  Every group of
+  input partitions builds one, and the few sketches are merged, so what is shuffled does not
+  depend on the number of distinct items.  An estimate is never below the true count and
+  exceeds it by at most ``3.5 / m`` of all items, for a sketch with room for ``m`` items.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hackney.session import ensure_checkpoint_dir
-
 
 def approx_distinct(col, lg_k: int = 14) -> Column:
     """HLL-sketch distinct count as a double (aggregate expression)."""
@@ -32,63 +25,16 @@ def approx_distinct(col, lg_k: int = 14) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
 
 
-def _partition_summary(k: int, item: str):
-    # Self-contained, so executors need nothing but pandas to run it.
-    def _cut_to_k(counts: pd.Series, k: int) -> pd.Series:
-        """Misra-Gries cut: subtract the (k+1)-th largest counter and keep the positive ones."""
-        if len(counts) <= k:
-            return counts
-        pivot = counts.nlargest(k + 1).iloc[-1]
-        cut = counts - pivot
-        return cut[cut > 0]
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: pd.Series | None = None
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            local = pdf[item].value_counts()
-            acc = local if acc is None else acc.add(local, fill_value=0)
-            if len(acc) > 4 * k:
-                acc = _cut_to_k(acc, k)
-        rows = {item: [None], "est": [total], "is_total": [True]}
-        if acc is not None and len(acc):
-            acc = _cut_to_k(acc, k)
-            rows = {item: [None] + list(acc.index.astype(str)), "est": [total] + list(acc.values.astype("int64")),
-                    "is_total": [True] + [False] * len(acc)}
-        yield pd.DataFrame(rows)
-
-    return summarize
-
-
-def misra_gries(items: DataFrame, item: str, k: int) -> tuple[DataFrame, int]:
-    """Merged Misra-Gries summary ``(item, est)`` with at most ``k`` rows, and the item count.
-
-    One pass over the items: each partition emits its summary and its item count.
-    """
-    ensure_checkpoint_dir(items.sparkSession)
-    partial = items.select(item).mapInPandas(_partition_summary(k, item), f"{item} string, est long, is_total boolean")
-    merged = partial.groupBy("is_total", item).agg(F.sum("est").alias("est")).persist()
-    try:
-        total = merged.where("is_total").agg(F.sum("est")).first()[0] or 0
-        counters = merged.where(~F.col("is_total")).select(item, "est")
-        # Global cut: the (k+1)-th largest merged counter, found with a distributed top-k.
-        top = counters.orderBy(F.col("est").desc()).limit(k + 1)
-        kept, smallest = top.agg(F.count(F.lit(1)), F.min("est")).first()
-        pivot = int(smallest) if kept > k else 0
-        summary = counters.select(item, (F.col("est") - F.lit(pivot)).alias("est")).where(F.col("est") > 0)
-        return summary.checkpoint(eager=True), int(total)
-    finally:
-        merged.unpersist()
-
-
-def heavy_hitters(items: DataFrame, item: str, phi: float = 0.001, epsilon: float = 0.0001) -> DataFrame:
+def heavy_hitters(items: DataFrame, item: str, phi: float = 0.001, epsilon: float = 0.0001, groups: int = 64) -> DataFrame:
     """Items with count ``>= phi*N`` (and possibly some ``>= (phi-epsilon)*N``), with estimates.
 
-    ``est_count`` is within ``epsilon*N`` of the exact count.
+    ``est_count`` is within ``epsilon*N`` of the exact count.  ``groups`` bounds the number of
+    sketches that are merged in the end.
     """
-    k = int(math.ceil(1.0 / epsilon))
-    summary, total = misra_gries(items, item, k)
-    return summary.where(F.col("est") >= F.lit((phi - epsilon) * total)).select(
-        item, F.col("est").cast("double").alias("est_count")
-    )
+    room = math.ceil(3.5 / epsilon)
+    most = math.ceil(1 / (phi - epsilon))  # no more items can be that frequent
+    part = items.select(item, F.pmod(F.spark_partition_id(), F.lit(groups)).alias("part"))
+    sketches = part.groupBy("part").agg(F.expr(f"approx_top_k_accumulate({item}, {room})").alias("sketch"), F.count(F.lit(1)).alias("n"))
+    top = sketches.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {room}), {most})").alias("top"), F.sum("n").alias("n"))
+    found = top.select("n", F.explode("top").alias("hit")).where(F.col("hit.count") >= F.lit(phi) * F.col("n"))
+    return found.select(F.col("hit.item").alias(item), F.col("hit.count").cast("double").alias("est_count"))

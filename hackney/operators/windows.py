@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hackney.functions.timefn import NEW_YORK, hour_of_day
-
 
 def window_counts(events: DataFrame, window: Column, keys: list[str], count_name: str = "ride_count") -> DataFrame:
     """Rows per (window, keys); rows whose window is null (null time) are not counted."""
@@ -27,11 +25,6 @@ def flatten_window(df: DataFrame, with_start: bool = False) -> DataFrame:
     return df.select(*cols, *extra, F.col("window.end").alias("window_end"))
 
 
-def with_hour_label(df: DataFrame, end_col: str = "window_end", tz: str = NEW_YORK) -> DataFrame:
-    """Add ``hour_of_day``: the local hour of the window end in zone ``tz``."""
-    return df.withColumn("hour_of_day", hour_of_day(end_col, tz))
-
-
 def top_per_window(counts: DataFrame, window_key: str, label: str, value: str) -> DataFrame:
     """One row per ``window_key``: the ``label`` with the largest ``value``.
 

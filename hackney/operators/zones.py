@@ -40,8 +40,3 @@ def at_zones(cells: DataFrame, zones: DataFrame) -> DataFrame:
     lookup = checked_broadcast(_zone_lookup(zones))
     joined = cells.join(lookup, F.col("cell_id") == F.col("_zone_cell"), "inner")
     return joined.withColumn("terminal", F.col("_zone")).drop("_zone_cell", "_zone")
-
-
-def zone_events(rides: DataFrame, zones: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
-    """Ride events at a zone, with ``cell_id`` and ``terminal`` (cell-less rows never match)."""
-    return at_zones(with_cell(rides, grid), zones)

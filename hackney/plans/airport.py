@@ -16,16 +16,19 @@ from pyspark.sql import functions as F
 from hackney.functions.geo import DEFAULT_GRID, Grid
 from hackney.functions.timefn import NEW_YORK, hour_of_day, local_date
 from hackney.operators.forecast import hourly_forecast
+from hackney.operators.lateness import instant_watermarks, with_lateness
 from hackney.operators.sketches import approx_distinct
 from hackney.operators.windows import flatten_window, leaders_per_window, top_per_window, window_counts
 from hackney.operators.zones import at_zones, tag_zones, with_cell
 from hackney.sources.readers import read_ride_events, read_zones, table_path
+from hackney.sources.ride_csv import read_delivered_rides
 
 RIDE_COLUMNS_SHORT = ["ride_id", "is_start", "event_time"]
 
 
-def _load(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    return read_ride_events(spark, table_path(tables, "ride_events")), read_zones(spark, table_path(tables, "terminals"))
+def _load(spark: SparkSession, tables: str, ride_files: str | None = None) -> tuple[DataFrame, DataFrame]:
+    rides = read_delivered_rides(spark, ride_files) if ride_files else read_ride_events(spark, table_path(tables, "ride_events"))
+    return rides, read_zones(spark, table_path(tables, "terminals"))
 
 
 def counted_zone_events(rides: DataFrame, zones: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
@@ -79,9 +82,12 @@ def terminal_hourly_counts_by_direction(spark: SparkSession, tables: str, grid:
 
 
 def busiest_terminal_per_hour(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID, window: str = "1 hour",
-                              tz: str = NEW_YORK) -> DataFrame:
-    """For each event-time hour, the terminal with the most events (ties: greatest name)."""
-    rides, zones = _load(spark, tables)
+                              tz: str = NEW_YORK, ride_files: str | None = None) -> DataFrame:
+    """For each event-time hour, the terminal with the most events (ties: greatest name).
+
+    ``ride_files`` is a folder of delivered ride files to count instead of the ``ride_events`` table.
+    """
+    rides, zones = _load(spark, tables, ride_files)
     counts = hourly_zone_counts(rides, zones, grid, window, tz)
     best = top_per_window(counts.select("window_end", "terminal", "ride_count"), "window_end", "terminal", "ride_count")
     return best.select("window_end", "terminal", "ride_count", hour_of_day("window_end", tz).alias("hour_of_day"))
@@ -164,3 +170,27 @@ def terminal_forecast_accuracy(spark: SparkSession, tables: str, grid: Grid = DE
         F.avg(F.abs(F.col("forecast_rides") - F.col("actual_rides"))).alias("mean_abs_error"),
         F.avg("actual_rides").alias("mean_actual_rides"),
     )
+
+
+def terminal_count_corrections(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID, window: str = "1 hour",
+                               delay_seconds: int = 60) -> DataFrame:
+    """Terminal hours whose published count missed late events, with the corrected count.
+
+    A stream publishes an hour when the watermark passes its end.  ``published_count`` is what
+    it had counted by then, ``late_count`` what arrived afterwards.
+    """
+    rides, zones = _load(spark, tables)
+    marks = instant_watermarks(rides, delay_seconds=delay_seconds)
+    cells = with_cell(rides.where("event_time IS NOT NULL"), grid).select("event_time", "ingest_time", "cell_id")
+    events = with_lateness(at_zones(cells.where("cell_id IS NOT NULL"), zones), marks, window)
+    counts = events.groupBy("terminal", "window_end").agg(
+        F.count_if(~F.col("late")).alias("published_count"), F.count_if("late").alias("late_count"))
+    return counts.where("late_count > 0").withColumn("corrected_count", F.col("published_count") + F.col("late_count"))
+
+
+def correct_published_counts(published: DataFrame, corrections: DataFrame, tz: str = NEW_YORK) -> DataFrame:
+    """The published hourly counts with corrected ones in place, and hours that had no count yet."""
+    new = corrections.select("terminal", "window_end", F.col("corrected_count").alias("_new"))
+    merged = published.join(new, ["terminal", "window_end"], "full")
+    return merged.select("terminal", "window_end", hour_of_day("window_end", tz).alias("hour_of_day"),
+                         F.coalesce("_new", "ride_count").alias("ride_count"))

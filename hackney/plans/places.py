@@ -19,6 +19,7 @@ from hackney.operators.clusters import area_clusters
 from hackney.operators.windows import flatten_window, runs_of_windows, top_per_window, window_counts
 from hackney.operators.zones import in_service_area, with_cell
 from hackney.sources.readers import read_ride_events, table_path
+from hackney.sources.ride_csv import read_delivered_rides
 
 WINDOW = "15 minutes"
 SLIDE = "5 minutes"
@@ -111,9 +112,19 @@ def popular_cells(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID, t
 
 
 def popular_places(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID, threshold: int = THRESHOLD,
-                   window: str = WINDOW, slide: str = SLIDE) -> DataFrame:
-    """Popular cells located by their centre coordinates."""
-    hot = popular(sliding_cell_counts(_rides_of(spark, tables), grid, window, slide), threshold)
+                   window: str = WINDOW, slide: str = SLIDE, ride_files: str | None = None) -> DataFrame:
+    """Popular cells located by their centre coordinates.
+
+    ``ride_files`` is a folder of delivered ride files to count instead of the ``ride_events`` table.
+    """
+    rides = read_delivered_rides(spark, ride_files) if ride_files else _rides_of(spark, tables)
+    return popular_places_of(rides, grid, threshold, window, slide)
+
+
+def popular_places_of(rides: DataFrame, grid: Grid = DEFAULT_GRID, threshold: int = THRESHOLD, window: str = WINDOW,
+                      slide: str = SLIDE) -> DataFrame:
+    """Popular places among the given ride events, whatever they were read from."""
+    hot = popular(sliding_cell_counts(rides, grid, window, slide), threshold)
     return with_centre(hot, grid).select("cell_id", "lon", "lat", "window_end", "is_start", "ride_count")
 
 

@@ -65,6 +65,6 @@ def approx_distinct_words(spark: SparkSession, tables: str, lg_k: int = 16) -> D
 
 def approx_heavy_hitter_words(spark: SparkSession, tables: str, phi: float = 0.001,
                               epsilon: float = 0.0001) -> DataFrame:
-    """Words making up at least ``phi`` of all tokens, with Misra-Gries estimates."""
+    """Words making up at least ``phi`` of all tokens, with sketch estimates."""
     items = explode_tokens(_feed_of(spark, tables))
     return heavy_hitters(items, "word", phi, epsilon).select("word", "est_count")

@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 
 from hackney.sources.schemas import (
     LINE_FEED_SCHEMA,
-    PARSED_RIDE_SCHEMA,
     RIDE_EVENT_SCHEMA,
     RIDE_LINE_SCHEMA,
     ZONE_SCHEMA,
@@ -47,10 +46,6 @@ def read_zones(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, ZONE_SCHEMA)
 
 
-def read_parsed_rides(spark: SparkSession, path: str) -> DataFrame:
-    return read_parquet(spark, path, PARSED_RIDE_SCHEMA)
-
-
 def stream_parquet(spark: SparkSession, folder: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """A folder of parquet files read as a stream, oldest files first."""
     reader = spark.readStream.schema(schema)

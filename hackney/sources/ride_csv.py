@@ -25,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hackney.operators.joins import checked_broadcast
+from hackney.session import ensure_checkpoint_dir
 from hackney.sources.schemas import PARSED_RIDE_SCHEMA
 
 # The header line of a delivered file, in field order.
@@ -128,36 +130,28 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("kind") == "reject").select("file_name", "line_no", "line", "reason")
 
 
-def parse_ride_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw lines into (valid typed rides, rejected records)."""
-    classified = classify_lines(lines)
-    return valid_rides(classified), rejected_lines(classified)
-
-
 def number_lines(raw: DataFrame) -> DataFrame:
-    """Line numbers for lines read by the line-based text reader, without gathering a file.
-
-    Input columns: ``file_name``, ``split_start`` (byte offset of the file split the row
-    was read from), ``_seq`` (increasing in read order within a task) and ``line``.  Lines
-    are counted per file split; a prefix sum over the splits of a file (a window over at
-    most file-size / split-size rows) gives each split's first line number, and the rank
-    of a row within its split (a window over one split) completes it.  A large file is
-    processed split by split in parallel, never as one row or one task.
+    """Line numbers for lines read by the line-based text reader, without moving a line.
+
+    Input columns: ``file_path``, ``file_name``, ``split_start`` (byte offset of the file split
+    the row was read from), ``_seq`` (a row id that rises by one from line to line of a split)
+    and ``line``.  The first id and the number of lines of every split, summed over the earlier
+    splits of its file, turn ids into line numbers.  Only that table, one row per split, is
+    shuffled; files with one name in different folders stay apart.
     """
-    per_split = raw.groupBy("file_name", "split_start").agg(F.count(F.lit(1)).alias("_lines"))
-    splits = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    per_split = per_split.withColumn("_before", F.coalesce(F.sum("_lines").over(splits), F.lit(0)))
-    within = Window.partitionBy("file_name", "split_start").orderBy("_seq")
-    ranked = raw.withColumn("_rank", F.row_number().over(within))
-    numbered = ranked.join(per_split.select("file_name", "split_start", "_before"), ["file_name", "split_start"])
-    return numbered.select("file_name", (F.col("_before") + F.col("_rank")).cast("bigint").alias("line_no"), "line")
+    ensure_checkpoint_dir(raw.sparkSession)
+    splits = raw.groupBy("file_path", "split_start").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("file_path", "split_start", (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    numbered = raw.join(checked_broadcast(splits.checkpoint(eager=True)), ["file_path", "split_start"])
+    return numbered.select("file_name", (F.col("_seq") + F.col("_shift")).cast("bigint").alias("line_no"), "line")
 
 
 def _raw_lines(df: DataFrame) -> DataFrame:
     return df.select(
+        F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("_seq"),
         F.col("value").alias("line"),
     )
 
@@ -170,7 +164,13 @@ def read_ride_files(spark: SparkSession, path: str) -> DataFrame:
     reader drops a byte-order mark at the very start of a file (a header line is skipped
     with or without it).
     """
-    return number_lines(_raw_lines(spark.read.text(path, lineSep="\n")))
+    return number_lines_of_batch(_raw_lines(spark.read.text(path, lineSep="\n")))
+
+
+def read_delivered_rides(spark: SparkSession, path: str) -> DataFrame:
+    """The valid ride events of delivered files, for jobs that need no line numbers."""
+    lines = _raw_lines(spark.read.text(path, lineSep="\n")).select("file_name", F.lit(None).cast("long").alias("line_no"), "line")
+    return valid_rides(classify_lines(lines)).drop("file_name", "line_no")
 
 
 def stream_ride_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -182,13 +182,9 @@ def stream_ride_files(spark: SparkSession, folder: str, max_files_per_trigger: i
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.text(folder, lineSep="\n").select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
-    )
+    return _raw_lines(reader.text(folder, lineSep="\n"))
 
 
 def number_lines_of_batch(batch: DataFrame) -> DataFrame:
-    """Number the lines of one micro-batch of :func:`stream_ride_files`."""
+    """Number the lines of one read, or of one micro-batch of :func:`stream_ride_files`."""
     return number_lines(batch.withColumn("_seq", F.monotonically_increasing_id()))

@@ -49,15 +49,6 @@ PARSED_RIDE_SCHEMA = T.StructType(
     ]
 )
 
-LINE_REJECT_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("line", T.StringType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
-
 LINE_FEED_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
