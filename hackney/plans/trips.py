@@ -80,12 +80,15 @@ def estimate_ride_times(rides: DataFrame, model: DataFrame, since: str, default_
 
     The finest distance class the model knows decides; without any, ``default_s`` does.
     """
-    # the model has a row per distance class, at most a few thousand
-    known = checked_broadcast(model.groupBy().agg(F.map_from_entries(F.collect_list(
-        F.struct(F.struct("level", "part"), "typical_s"))).alias("times")))
-    new = _pickups(rides).where(F.col("start_time") >= F.to_timestamp(F.lit(since))).crossJoin(known)
-    found = F.filter(F.transform(_classes(), lambda c: F.element_at("times", c)), lambda s: s.isNotNull())
-    return new.select("ride_id", "start_time", F.coalesce(F.get(found, F.lit(0)), F.lit(default_s)).alias("predicted_s"))
+    found = _pickups(rides).where(F.col("start_time") >= F.to_timestamp(F.lit(since))).withColumn("classes", _classes())
+    best = []
+    for level in range(len(CLASS_KM) + 1):
+        # a level has a row per distance class of its width, at most a few thousand
+        known = model.where(F.col("level") == level).select(F.col("part").alias(f"p{level}"), F.col("typical_s").alias(f"s{level}"))
+        part = F.get(F.filter("classes", lambda c: c["level"] == level), F.lit(0))["part"]
+        found = found.join(checked_broadcast(known), part == F.col(f"p{level}"), "left")
+        best.append(f"s{level}")
+    return found.select("ride_id", "start_time", F.coalesce(*best, F.lit(default_s)).alias("predicted_s"))
 
 
 def ride_time_estimates(spark: SparkSession, tables: str, cutoff: str = "2026-11-01 00:00:00+00:00",

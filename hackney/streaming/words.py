@@ -1,10 +1,8 @@
 """Streaming word counts over a feed of text lines.
 
 * ``stream_word_totals``: a native update-mode aggregation keeps one counter per word in
-  the state store; after every micro-batch the changed totals are upserted into a
-  totals table.  The table is an upsert log: each batch commits its changed rows once,
-  and the current total of a word is its latest (largest) row.
-  ``compact_word_totals`` rewrites the log as one row per word.
+  the state store; after every micro-batch the changed totals are merged into the totals
+  table, which holds one row per word.
 * ``running_word_count``: every token occurrence emits the word and its new total, as a
   per-record running sum does.  Each micro-batch's word counts are staged, a native
   update-mode aggregation keeps the running totals in the state store, and for every
@@ -17,6 +15,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +25,7 @@ from hackney.functions.text import explode_tokens, tokens_array
 from hackney.sources.readers import stream_line_feed, stream_parquet
 from hackney.sources.schemas import LINE_FEED_SCHEMA
 from hackney.streaming import fs
-from hackney.streaming.commit import commit_batch, is_committed
+from hackney.streaming.commit import batch_dir, commit_batch, is_committed
 from hackney.streaming.runner import run_query, write_table_stream
 
 CHUNK = 100_000
@@ -36,27 +36,49 @@ def _ck(checkpoint: str, name: str) -> str:
     return f"{checkpoint.rstrip('/')}/{name}"
 
 
-# --- totals (upsert log) ----------------------------------------------------------------
+# --- totals -------------------------------------------------------------------------------
 
 
 class TotalsUpsert:
-    """``foreachBatch`` writer: commit the changed totals of a batch once."""
+    """``foreachBatch`` writer: merge the changed totals of a batch into ``table``.
+
+    The table is one visible folder, ``batch=<id>``.  A batch writes the merged totals to a hidden
+    folder, hides the one before and shows its own, so readers never see a word twice.  Totals only
+    grow and the larger one wins, so a batch that is repeated after a failure changes nothing.
+    A batch costs work in proportion to the vocabulary, not to the text so far.
+    """
 
     def __init__(self, table: str):
-        self.table = table
+        self.table = table.rstrip("/")
+        self.own: list[str] = []
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        commit_batch(changed.select("word", "word_count"), self.table, batch_id)
+        spark = changed.sparkSession
+        target = batch_dir(self.table, batch_id)
+        if fs.exists(spark, target):
+            return
+        names = fs.list_names(spark, self.table)
+        shown = [n for n in names if n.startswith("batch=")]
+        # after a failure between hiding and showing, the newest hidden table is the last whole one
+        last = max(shown or [n for n in names if n.startswith("_before-")], default=None, key=lambda n: n[-12:])
+        totals = changed.select("word", "word_count")
+        if last:
+            totals = totals.unionByName(spark.read.parquet(f"{self.table}/{last}").select("word", "word_count"))
+        pending = f"{self.table}/_pending-{uuid.uuid4().hex}"
+        totals.groupBy("word").agg(F.max("word_count").alias("word_count")).write.parquet(pending)
+        for name in shown:
+            fs.rename(spark, f"{self.table}/{name}", f"{self.table}/_before-{name[-12:]}")
+        if not fs.rename(spark, pending, target):
+            raise RuntimeError(f"could not publish {target}")
+        # tables that this run wrote and has replaced are of no more use
+        for old in self.own:
+            fs.delete(spark, old)
+        self.own = [f"{self.table}/_before-{batch_id:012d}"]
 
 
 def read_word_totals(spark: SparkSession, table: str) -> DataFrame:
-    """Current total of every word in an upsert log (totals only grow)."""
-    return spark.read.parquet(table).groupBy("word").agg(F.max("word_count").alias("word_count"))
-
-
-def compact_word_totals(spark: SparkSession, table: str, out: str) -> None:
-    """Write the current totals as a plain table of one row per word."""
-    read_word_totals(spark, table).write.mode("errorifexists").parquet(out)
+    """``(word, word_count)``: the current total of every word."""
+    return spark.read.parquet(table).select("word", "word_count")
 
 
 def stream_word_totals(spark: SparkSession, input_dir: str, checkpoint: str, totals_table: str,
