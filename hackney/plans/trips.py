@@ -15,8 +15,8 @@ from hackney.session import scratch_path
 from hackney.sources.readers import read_ride_events, table_path
 
 LONGEST_S = 4 * 3600
-# Widths in km of the distance classes that ride times are learned for, finest first.
-CLASS_KM = (0.25, 1.0, 4.0)
+# Ride times are learned per pair of squares with these widths in degrees, finest first.
+SQUARES = (0.02, 0.05, 0.1)
 
 
 def match_trips(rides: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
@@ -38,55 +38,48 @@ def ride_trips(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID) -> D
     return match_trips(read_ride_events(spark, table_path(tables, "ride_events")), grid)
 
 
-def _km(lon1: str, lat1: str, lon2: str, lat2: str) -> Column:
-    """Distance within a city, on a plane at the latitude of the start; null off the map."""
-    at = lambda c: F.when(F.col(c) != 0, F.col(c))
-    dx = (at(lon2) - at(lon1)) * F.cos(F.radians(at(lat1)))
-    km = 111.2 * F.hypot(dx, at(lat2) - at(lat1))
-    return F.when(km < 500, km)
+def _square(lon: str, lat: str, width: float) -> Column:
+    """The square a point lies in; one name for all points that are missing or at (0, 0)."""
+    known = (F.col(lon) != 0) & (F.col(lat) != 0)
+    name = F.concat_ws(",", *[F.floor(F.col(c) / width).cast("string") for c in (lon, lat)])
+    return F.when(known, name).otherwise("-")
 
 
 def _pickups(rides: DataFrame) -> DataFrame:
-    """``ride_id, start_time, km`` per started ride, from its start events alone."""
-    starts = rides.where("event_time IS NOT NULL AND is_start").select(
-        "ride_id", "event_time", _km("start_lon", "start_lat", "end_lon", "end_lat").alias("km"))
-    return starts.groupBy("ride_id").agg(F.min("event_time").alias("start_time"), F.min("km").alias("km"))
+    """``ride_id, start_time, parts`` per started ride, from its start events alone.
 
-
-def _classes() -> Column:
-    """The distance classes a ride belongs to, finest first; the last one holds every ride."""
-    each = [F.struct(F.lit(i).alias("level"), F.floor(F.col("km") / w).alias("part")) for i, w in enumerate(CLASS_KM)]
-    every = F.struct(F.lit(len(CLASS_KM)).alias("level"), F.lit(0).cast("long").alias("part"))
-    return F.filter(F.array(*each, every), lambda c: c["part"].isNotNull())
+    ``parts`` has the ride's pair of squares at every width, finest first, and a last one that all rides share.
+    """
+    trip = [F.concat_ws(" ", _square("start_lon", "start_lat", w), _square("end_lon", "end_lat", w)) for w in SQUARES]
+    starts = rides.where("event_time IS NOT NULL AND is_start").select("ride_id", "event_time", F.array(*trip, F.lit("")).alias("parts"))
+    return starts.groupBy("ride_id").agg(F.min("event_time").alias("start_time"), F.min("parts").alias("parts"))
 
 
 def learn_ride_times(rides: DataFrame, before: str, least: int = 20) -> DataFrame:
-    """``(level, part, typical_s)``: the median ride time per distance class.
+    """``(level, part, typical_s)``: the median ride time per pair of squares.
 
-    Learns from rides that ended before the time ``before`` and took up to four hours.  A class needs
-    ``least`` rides, but the one of all rides is always there if any ride was learned from.
+    Learns from rides that ended before the time ``before`` and took up to four hours.  A pair needs
+    ``least`` rides, but the median of all rides is always there if any ride was learned from.
     """
     until = F.to_timestamp(F.lit(before))
     ends = rides.where("event_time IS NOT NULL AND NOT is_start").groupBy("ride_id").agg(F.min("event_time").alias("end_time"))
     took = (F.unix_micros("end_time") - F.unix_micros("start_time")) / F.lit(1e6)
     ended = _pickups(rides).join(ends.where(F.col("end_time") < until), "ride_id").withColumn("s", took).where(F.col("s").between(1, LONGEST_S))
-    return ended.select("s", F.inline(_classes())).groupBy("level", "part").agg(
+    return ended.select("s", F.posexplode("parts").alias("level", "part")).groupBy("level", "part").agg(
         F.percentile_approx("s", 0.5, 10_000).alias("typical_s"), F.count(F.lit(1)).alias("n")).where(
-        (F.col("n") >= least) | (F.col("level") == len(CLASS_KM))).drop("n")
+        (F.col("n") >= least) | (F.col("level") == len(SQUARES))).drop("n")
 
 
 def estimate_ride_times(rides: DataFrame, model: DataFrame, since: str, default_s: float = 900.0) -> DataFrame:
     """``ride_id, start_time, predicted_s`` per ride that started at or after ``since``.
 
-    The finest distance class the model knows decides; without any, ``default_s`` does.
+    The finest pair of squares the model knows decides; without any, ``default_s`` does.
     """
-    found = _pickups(rides).where(F.col("start_time") >= F.to_timestamp(F.lit(since))).withColumn("classes", _classes())
+    found = _pickups(rides).where(F.col("start_time") >= F.to_timestamp(F.lit(since)))
     best = []
-    for level in range(len(CLASS_KM) + 1):
-        # a level has a row per distance class of its width, at most a few thousand
+    for level in range(len(SQUARES) + 1):
         known = model.where(F.col("level") == level).select(F.col("part").alias(f"p{level}"), F.col("typical_s").alias(f"s{level}"))
-        part = F.get(F.filter("classes", lambda c: c["level"] == level), F.lit(0))["part"]
-        found = found.join(checked_broadcast(known), part == F.col(f"p{level}"), "left")
+        found = found.join(checked_broadcast(known), F.get("parts", F.lit(level)) == F.col(f"p{level}"), "left")
         best.append(f"s{level}")
     return found.select("ride_id", "start_time", F.coalesce(*best, F.lit(default_s)).alias("predicted_s"))
 
