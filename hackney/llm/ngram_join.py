@@ -13,11 +13,14 @@ have it, so the pairs it makes are few.
 
 *Frequent members* make no pairs alone.  A set needs to share a combination of at least
 ``k`` members, so a set with fewer frequent ones than that is found by its rare ones.  Sets
-that are made of frequent members are large families of near copies.  Such a set is
-compared with one member of its family, the centre, and described by what differs.  Two sets
-that differ little from the centre are linked to it and need no comparison; all others
-share part of their differences, which are rare even in a very large family, so prefixes
-of the differences find them in the same way.
+that are made of frequent members are large families of near copies.  A family has a core,
+the members that most of its sets hold, and each set is described by its difference from
+the core.  One set, the hub, has the most room left for differences: two sets that share none
+of their differences can only be linked if the hub is linked to them too.  So links with the
+hub join most of a family in a number of steps that grows with its size, and whatever is not
+linked to the hub shares differences with its partners and is found by prefixes of them.
+The core only decides how short the differences are, never the result, so a few sets of
+the family are enough to find it.
 
 Candidates are checked against their whole sets, and the links are joined to components.
 """
@@ -36,6 +39,7 @@ from hackney.operators.components import connected_components
 from hackney.operators.joins import checked_broadcast
 
 COMMON = 64
+CORE_SETS = 16
 _RANDOM = np.random.default_rng(20_011)
 _BYTE = _RANDOM.integers(-(2**63), 2**63 - 1, (64, 256), dtype=np.int64)
 _ODD = _RANDOM.integers(-(2**63), 2**63 - 1, 64, dtype=np.int64) | 1
@@ -133,37 +137,55 @@ def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return right.join(sets.select(F.col("id").alias("x"), F.col("members").alias("x_set")), "x")
 
 
+def _cores(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``(y, core, some)`` per family: what most of its sets hold, and what several hold."""
+    every = F.greatest(F.lit(1), F.floor(F.col("m") / CORE_SETS))
+    sizes = members.groupBy("y").agg(F.count(F.lit(1)).alias("m"))
+    asked = members.join(sizes, "y").where(F.pmod(F.xxhash64("x"), every) == 0).select("x", "y")
+    held = asked.join(sets.select(F.col("id").alias("x"), F.explode("members").alias("t")), "x").groupBy("y", "t").agg(
+        F.count(F.lit(1)).alias("held")).where("held > 1")
+    most = 2 * F.col("held") > F.col("m")
+    return held.join(asked.groupBy("y").agg(F.count(F.lit(1)).alias("m")), "y").groupBy("y").agg(
+        F.collect_list(F.when(most, F.col("t"))).alias("core"), F.collect_list(F.when(~most, F.col("t"))).alias("some"))
+
+
 def _family_pairs(crowded: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Links with the centres, and candidate pairs within families.
+    """Links with the hubs, and candidate pairs within families.
 
     ``crowded`` has ``x, n, f`` and ``frequent``: the frequent members by which x may meet others.
     """
     meets = crowded.select("x", "f", F.explode("frequent").alias("t"))
-    # the centre is the set with the most frequent members, so with the fewest changes of its own
-    centres = meets.groupBy("t").agg(F.max(F.struct("f", "x")).alias("top")).select("t", F.col("top.x").alias("y"))
-    pairs = meets.join(centres, "t").where("x != y").select("x", "y").distinct()
-    apart = _with_sets(pairs, sets).select(
-        "x", "y", F.size("x_set").alias("n"), _linked(percent).alias("linked"),
-        F.concat(F.array_except("x_set", "y_set"), F.array_except("y_set", "x_set")).alias("diff"))
-    apart = materialize(apart, "differences")
-    each = apart.select("y", "x", F.explode("diff").alias("u"))
-    held = each.groupBy("y", "u").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
+    # a family is named after the set with the most frequent members
+    names = meets.groupBy("t").agg(F.max(F.struct("f", "x")).alias("top")).select("t", F.col("top.x").alias("y"))
+    members = materialize(meets.join(names, "t").select("x", "y").distinct(), "family_members")
+    none = F.array().cast("array<bigint>")
+    apart = members.join(sets.select(F.col("id").alias("x"), F.col("members").alias("x_set")), "x").join(_cores(members, sets), "y", "left").select(
+        "x", "y", F.size("x_set").cast("long").alias("n"), F.coalesce("some", none).alias("some"),
+        F.array_except("x_set", F.coalesce("core", none)).alias("more"), F.array_except(F.coalesce("core", none), "x_set").alias("less"))
+    # rare differences come first in the order, so that the prefixes meet few others
+    order = F.concat(F.sort_array(F.array_except("more", "some")), F.sort_array("less"), F.sort_array(F.array_intersect("more", "some")))
+    apart = apart.select("x", "y", "n", order.alias("diff"), (F.size("more") + F.size("less")).cast("long").alias("d"))
     # x and a partner share at least ``least`` differences, as they differ in ``far`` members at most
-    far = F.floor(F.col("n") * (100 - percent) / percent)
-    least = F.greatest(F.lit(1), F.size("diff") - far)
+    least = F.greatest(F.lit(1), F.col("d") - F.floor(F.col("n") * (100 - percent) / percent))
     need = F.least(F.lit(3), least)
-    size = apart.select("y", "x", "linked", need.alias("need"), F.size("diff").alias("d"), (F.size("diff") - least + need).alias("upto"))
-    ranked = (each.join(held, ["y", "u"]).groupBy("y", "x").agg(F.sort_array(F.collect_list(F.struct("held", "u"))).alias("us"))
-              .join(size, ["y", "x"]))
-    # differences that no other set has come first in the order and meet nobody
-    first = F.greatest(F.lit(0), F.col("upto") - (F.col("d") - F.size("us")))
-    index = materialize(ranked.select("y", "x", "linked", "need", F.explode(F.slice("us", F.lit(1), first.cast("int"))).alias("m"))
-                        .select("y", "x", "linked", "need", F.col("m.u").alias("u")), "difference_index")
+    apart = materialize(apart.select("x", "y", "n", "d", need.alias("need"), F.slice("diff", F.lit(1), (F.col("d") - least + need).cast("int")).alias("us"),
+                                     ((100 - percent) * F.col("n") - (100 + percent) * F.col("d")).alias("room")), "differences")
+    hubs = apart.groupBy("y").agg(F.max(F.struct("room", "x", "n", "d")).alias("hub"))
+    with_hub = apart.join(checked_broadcast(hubs), "y").select("x", "y", "room", "hub", "n", "d")
+    sure = F.col("room") + F.col("hub.room") >= 0
+    may = (100 + percent) * F.abs(F.col("d") - F.col("hub.d")) <= (100 - percent) * (F.col("n") + F.col("hub.n"))
+    doubtful = with_hub.where(~sure & may & (F.col("x") != F.col("hub.x"))).select("x", F.col("hub.x").alias("y"), F.col("y").alias("family"))
+    linked = with_hub.where(sure | (F.col("x") == F.col("hub.x"))).select("x", "y", F.col("hub.x").alias("hub")).union(
+        _with_sets(doubtful, sets).where(_linked(percent)).select("x", F.col("family").alias("y"), F.col("y").alias("hub")))
+    linked = materialize(linked, "hub_links")
+    index = apart.join(linked.withColumn("linked", F.lit(True)), ["x", "y"], "left").select(
+        "y", "x", F.coalesce("linked", F.lit(False)).alias("linked"), "need", F.explode("us").alias("u"))
+    index = materialize(index, "difference_index")
     other = index.select("y", "u", F.col("x").alias("z"), F.col("linked").alias("z_linked"), F.col("need").alias("z_need"))
     found = (index.where("NOT linked").join(other, ["y", "u"]).where("x != z AND (z_linked OR x < z)")
              .groupBy("y", "x", "z").agg(F.count(F.lit(1)).alias("both"), F.first(F.least("need", "z_need")).alias("need"))
              .where("both >= need"))
-    return (apart.where("linked").select("x", "y"),
+    return (linked.where("x != hub").select("x", F.col("hub").alias("y")),
             found.select(F.least("x", "z").alias("x"), F.greatest("x", "z").alias("y")))
 
 
