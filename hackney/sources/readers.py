@@ -1,7 +1,8 @@
 """Batch and stream readers with declared schemas.
 
 A table location is either a parquet file or a folder of parquet files.  Stream readers
-need a folder; ``max_files_per_trigger`` bounds how much one micro-batch takes.
+need a folder; ``max_files_per_trigger`` bounds how much one micro-batch takes, so that a long
+backlog is worked off in steps (``FILES_PER_TRIGGER`` files unless a job is given another number).
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from hackney.sources.schemas import (
     ZONE_SCHEMA,
 )
 
+FILES_PER_TRIGGER = 1000
+
 
 def table_path(base: str, name: str) -> str:
     """Location of table ``name`` inside a folder of ``<name>.parquet`` tables."""
@@ -48,10 +51,8 @@ def read_zones(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, folder: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """A folder of parquet files read as a stream, oldest files first."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    limit = int(max_files_per_trigger or FILES_PER_TRIGGER)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", limit).parquet(folder)
 
 
 def stream_ride_events(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from hackney.operators.joins import checked_broadcast
 from hackney.session import ensure_checkpoint_dir
+from hackney.sources.readers import FILES_PER_TRIGGER
 from hackney.sources.schemas import PARSED_RIDE_SCHEMA
 
 # The header line of a delivered file, in field order.
@@ -179,10 +180,8 @@ def stream_ride_files(spark: SparkSession, folder: str, max_files_per_trigger: i
     Each file arrives whole within one micro-batch; :func:`number_lines_of_batch`
     numbers a micro-batch's lines.
     """
-    reader = spark.readStream
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return _raw_lines(reader.text(folder, lineSep="\n"))
+    limit = int(max_files_per_trigger or FILES_PER_TRIGGER)
+    return _raw_lines(spark.readStream.option("maxFilesPerTrigger", limit).text(folder, lineSep="\n"))
 
 
 def number_lines_of_batch(batch: DataFrame) -> DataFrame:
