@@ -103,8 +103,8 @@ def _sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, "text"):
             sets = shingle_sets(part.column("text"), width)
-            # a set that tolerates no difference links only with its copies, which the digest finds
-            prefixes = [s[: m + _shared(len(s), percent)] if (m := _may_lack(len(s), percent)) else None for s in sets]
+            # a set too small to lie in a larger linked set links only with its copies, which the digest finds
+            prefixes = [s[: _may_lack(len(s), percent) + _shared(len(s), percent)] if 100 * len(s) // percent > len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), pa.array([len(s) for s in sets], pa.int64()),
                  *[pa.array([int(_mix(s, by).sum()) for s in sets], pa.int64()) for by in (59, 60)],

@@ -57,6 +57,18 @@ def test_all_links_are_found(spark, width, percent, common):
     assert {r.id: (r.n_shingles, r.component) for r in found} == components(rows, width, percent)
 
 
+@pytest.mark.parametrize(("width", "percent", "n_words"), [(3, 90, 11), (5, 80, 8)])
+@pytest.mark.parametrize("copies", [1, 30])
+def test_short_texts_link_with_one_word_more(spark, width, percent, n_words, copies):
+    texts = [" ".join(f"w{k}" for k in range(n_words - short)) for short in range(n_words)]
+    texts += [f"{texts[0]} end{k}" for k in range(copies)] + [f"start{k} {texts[0]}" for k in range(copies)]
+    rows = list(enumerate(texts))
+    found = link_near_copies(spark.createDataFrame(rows, "doc_id long, text string"), width=width, percent=percent, common=4).collect()
+    expected = components(rows, width, percent)
+    assert expected[n_words][1] == 0
+    assert {r.id: (r.n_shingles, r.component) for r in found} == expected
+
+
 def test_no_rows_null_ids_and_repeated_rows(spark):
     schema = "doc_id long, text string"
     assert link_near_copies(spark.createDataFrame([], schema)).collect() == []
