@@ -6,9 +6,10 @@ letter, in which a word then has its share by count.  So every text has a probab
 however rare its words.  The softmax is factored into classes of 64 symbols and starts out at
 the counted frequencies.
 
-Training is truncated backpropagation in numpy.  Every training document gives windows in
-proportion to its length, each partition of them trains a copy of the network, and Spark
-averages the copies after every round.  Scoring runs the documents of a batch side by side,
+Training is truncated backpropagation in numpy, over every token of every training document.
+The documents of a partition stand one after another in lanes that are learned side by side,
+window by window, and each document's state goes on from window to window.  Each partition
+trains a copy of the network, and Spark averages the copies after every round.  Scoring runs the documents of a batch side by side,
 window by window, and carries each one's state from window to window to its end.
 """
 
@@ -20,6 +21,7 @@ from copy import copy
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,6 @@ HEAD_WORDS = 2000
 KNOWN_WORDS = 200_000
 ROUNDS = 3
 _WINDOW = 24
-_EVERY = 1024
 _GROUPS = 32
 _CLASS = 64
 _HIDDEN = 16
@@ -105,33 +106,52 @@ class GatedModel:
                 back[own] += error @ p["w"][k]
         return out, back
 
-    def train(self, windows: np.ndarray, batch: int = 128, rate: float = 0.01) -> None:
-        """One pass over ``windows`` (rows of symbols; each predicts its next), by Adam."""
+    def train(self, symbols: np.ndarray, counts: np.ndarray, start: int, lanes: int = 128, rate: float = 0.01) -> None:
+        """One pass over whole texts by Adam; ``symbols`` holds the texts in order, each with its end token."""
         p, flat = self.parts(self.flat), np.zeros_like(self.flat)
         grad, mean, square = self.parts(flat), np.zeros_like(flat), np.zeros_like(flat)
-        for step, rows in enumerate(np.array_split(windows, max(1, len(windows) // batch)), 1):
+        begin = np.cumsum(counts) - counts
+        before, goes_on = np.roll(symbols, 1), np.ones((len(symbols), 1), np.float32)
+        before[begin], goes_on[begin] = start, 0
+        # a lane is a run of whole texts
+        first = begin[np.flatnonzero(np.diff(begin * lanes // max(1, len(symbols)), prepend=-1))]
+        length = np.diff(first, append=len(symbols))
+        order = np.argsort(-length, kind="stable")
+        first, length = first[order], length[order]
+        h = np.zeros((len(first), _HIDDEN), np.float32)
+        for step, at in enumerate(range(0, int(length[0]) if len(length) else 0, _WINDOW), 1):
             flat[:] = 0
-            h, kept = np.zeros((len(rows), _HIDDEN), np.float32), []
-            for t in range(rows.shape[1] - 1):
-                z, r, n, g, new = self._gates(p, rows[:, t], h)
+            kept, states, places = [], [], []
+            for t in range(at, min(at + _WINDOW, int(length[0]))):
+                place = first[: np.searchsorted(-length, -t)] + t
+                h = h[: len(place)] * goes_on[place]
+                z, r, n, g, new = self._gates(p, before[place], h)
                 kept.append((h, z, r, n, g))
+                states.append(new)
+                places.append(place)
                 h = new
-            states = np.stack([*[k[0] for k in kept[1:]], h])
-            _, back = self.log_probs(p, states.reshape(-1, _HIDDEN), rows[:, 1:].T.ravel(), grad)
-            back, ahead = back.reshape(states.shape), 0
-            for t in range(len(kept) - 1, -1, -1):
-                before, z, r, n, g = kept[t]
-                d = back[t] + ahead
+            place = np.concatenate(places)
+            _, back = self.log_probs(p, np.concatenate(states), symbols[place], grad)
+            ends, ahead, dxs, dus = np.cumsum([len(x) for x in places]), np.zeros((0, _HIDDEN), np.float32), [], []
+            for (old, z, r, n, g), own, end in zip(kept[::-1], places[::-1], ends[::-1]):
+                d = back[end - len(own) : end]
+                d[: len(ahead)] += ahead
                 dn = d * (1 - z) * (1 - n * n)
-                dx = np.concatenate([d * (before - n) * z * (1 - z), dn * g * r * (1 - r), dn], 1)
+                dx = np.concatenate([d * (old - n) * z * (1 - z), dn * g * r * (1 - r), dn], 1)
                 du = np.concatenate([dx[:, : 2 * _HIDDEN], dn * r], 1)
-                np.add.at(grad["x"], rows[:, t], dx)
-                grad["u"] += before.T @ du
-                ahead = d * z + du @ p["u"].T
-            flat /= len(rows)
+                dxs.append(dx)
+                dus.append(du)
+                ahead = (d * z + du @ p["u"].T) * goes_on[own]
+            grad["u"] += np.concatenate([k[0] for k in kept]).T @ np.concatenate(dus[::-1])
+            by_symbol = np.argsort(before[place], kind="stable")
+            seen, at_symbol = np.unique(before[place][by_symbol], return_index=True)
+            grad["x"][seen] += np.add.reduceat(np.concatenate(dxs[::-1])[by_symbol], at_symbol)
+            flat /= len(places[0])
             mean += 0.1 * (flat - mean)
             square += 0.01 * (flat * flat - square)
-            self.flat -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+            # windows of few lanes are noisy, so they move the weights less
+            pace = rate * np.float32(np.sqrt(len(place) / (lanes * _WINDOW)))
+            self.flat -= pace * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
 
     def score(self, symbols: np.ndarray, counts: np.ndarray, start: int, window: int = 64) -> np.ndarray:
         """Natural log-probability of each whole text; ``symbols`` holds the texts in order."""
@@ -216,47 +236,36 @@ class Vocabulary:
         return np.where(known, self.n[at], -1), np.where(symbol < 0, self.group_symbol[group], symbol), symbol < 0
 
 
-def _windows(docs: DataFrame, shared) -> DataFrame:
-    """Runs of symbols from every document, one for each thousand tokens begun, at seeded places."""
+def _symbols(docs: DataFrame, shared) -> DataFrame:
+    """``symbols``: every text with its end token, as 32-bit numbers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, "text"):
             counts, hashes, group = _tokens(part.column("text"))
-            vocabulary = shared.value
-            n = -(-counts // _EVERY)
-            row = np.repeat(np.arange(len(counts)), n)
-            begin = np.cumsum(counts) - counts
-            nth = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-            room = np.minimum(_EVERY, counts[row] - nth * _EVERY)
-            seed = hashes[begin[row]].view(np.uint64) >> np.uint64(11)
-            first = begin[row] + nth * _EVERY + (seed % np.maximum(1, room - _WINDOW).astype(np.uint64)).astype(np.int64)
-            place = first[:, None] + np.arange(-1, _WINDOW)
-            inside = np.clip(place, 0, len(hashes) - 1)
-            _, symbol, _ = vocabulary.look_up(hashes[inside].ravel(), group[inside].ravel())
-            # before a text's beginning and after its end stand end tokens
-            outside = (place < begin[row][:, None]) | (place >= (begin + counts)[row][:, None])
-            symbol = np.where(outside, vocabulary.start, symbol.reshape(place.shape))
-            yield pa.RecordBatch.from_arrays([pa.array(list(symbol.astype(np.int32)), pa.list_(pa.int32()))], names=["symbols"])
-
-    return docs.select("text").mapInArrow(run, "symbols array<int>")
-
-
-def train_model(windows: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> GatedModel:
-    """Train copies of the network where the windows are, and average them after each round."""
+            symbol = shared.value.look_up(hashes, group)[1].astype(np.int32)
+            ends = np.concatenate([[0], 4 * np.cumsum(counts)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(symbol)])],
+                                             names=["symbols"])
+
+    return docs.select("text").mapInArrow(run, "symbols binary")
+
+
+def train_model(texts: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> GatedModel:
+    """Train copies of the network where the texts are, and average them after each round."""
     model = GatedModel(vocabulary.symbol_counts)
     for k in range(rounds):
-        shared = windows.sparkSession.sparkContext.broadcast(model)
+        shared = texts.sparkSession.sparkContext.broadcast(model)
 
-        def run(batches: Iterator[pa.RecordBatch], shared=shared, rate=0.01 * (1 - k / rounds)) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch], shared=shared, start=vocabulary.start, rate=0.01 * (1 - k / rounds)) -> Iterator[pa.RecordBatch]:
             own, seen = copy(shared.value), 0
             own.flat = own.flat.copy()
-            for part in batches:
-                if part.num_rows:
-                    own.train(part.column(0).flatten().to_numpy().reshape(part.num_rows, -1), rate=rate)
-                    seen += part.num_rows
+            for part in chunks(batches, "symbols"):
+                counts = pc.binary_length(part.column("symbols")).to_numpy().astype(np.int64) // 4
+                own.train(np.frombuffer(b"".join(part.column("symbols").to_pylist()), np.int32), counts, start, rate=rate)
+                seen += int(counts.sum())
             if seen:
                 yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([own.flat], pa.list_(pa.float32()))], names=["seen", "weights"])
 
-        copies = windows.mapInArrow(run, "seen long, weights array<float>").select("seen", F.posexplode("weights").alias("at", "w"))
+        copies = texts.mapInArrow(run, "seen long, weights array<float>").select("seen", F.posexplode("weights").alias("at", "w"))
         mean = copies.groupBy("at").agg((F.sum(F.col("w").cast("double") * F.col("seen")) / F.sum("seen")).alias("w")).toArrow()
         if mean.num_rows:
             model.flat[mean["at"].to_numpy()] = mean["w"].to_numpy()
@@ -276,7 +285,7 @@ def score_documents(docs: DataFrame, is_training, id_col: str = "doc_id", text_c
     counts = materialize(count_words(learning), "word_counts")
     vocabulary = Vocabulary(counts)
     words = spark.sparkContext.broadcast(vocabulary)
-    model = spark.sparkContext.broadcast(train_model(materialize(_windows(learning, words), "windows"), vocabulary, rounds))
+    model = spark.sparkContext.broadcast(train_model(materialize(_symbols(learning, words), "symbols"), vocabulary, rounds))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, "text", 16 << 20):

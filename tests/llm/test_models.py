@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from hackney.llm.ann_curves import hilbert_keys, search
-from hackney.llm.lm_scores import score_documents
+from hackney.llm.lm_scores import GatedModel, score_documents
 from hackney.llm.quality_classifier import learn, score_texts
 from hackney.llm.sentence_pieces import encode_texts, load_model
 from hackney.llm.token_counts import PieceCounter, count_tokens
@@ -78,6 +78,27 @@ def test_language_model_beats_counts_on_held_out_texts(spark):
     assert score_documents(docs.limit(0), F.lit(True)).collect() == []
 
 
+def test_language_model_learns_whole_texts_to_their_ends(spark):
+    # made-up texts: pairs of words in order, long enough that a few windows of each show too little
+    r = random.Random(5)
+    text = lambda: " ".join(r.choice(["a b", "c d"]) for _ in range(500))
+    docs = spark.createDataFrame([(i, text()) for i in range(240)], "doc_id long, text string").repartition(2)
+    got = score_documents(docs, F.col("doc_id") < 200).where("id >= 200").collect()
+    assert sum(x.score for x in got) > 0.65 * sum(x.base_score for x in got)
+
+
+def test_training_follows_the_gradient_of_whole_texts():
+    r = np.random.default_rng(6)
+    counts = np.array([1, 70, 30, 5, 200])
+    symbols = r.integers(1, 90, counts.sum()).astype(np.int32)
+    symbols[np.cumsum(counts) - 1] = 0
+    model = GatedModel(np.ones(90))
+    before = model.score(symbols, counts, 0).sum()
+    for _ in range(40):
+        model.train(symbols, counts, 0, lanes=3)
+    assert model.score(symbols, counts, 0).sum() > 0.75 * before
+
+
 def test_hilbert_keys_visit_neighbours():
     cells = np.array([(a, b, c) for a in range(8) for b in range(8) for c in range(8)])
     keys = hilbert_keys(cells, 3)
