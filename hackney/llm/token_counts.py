@@ -6,6 +6,9 @@ cut in one pass: when no piece goes on with the next character, the link says wh
 trie to continue, and how many finished pieces that step pops off is known in advance.
 Counting needs nothing else, so a word costs a few array look-ups whatever its pieces are.
 
+A vocabulary with byte pieces cuts every word: a character that no piece fits counts as its
+UTF-8 bytes.
+
 Each task runs the distinct words of a run of texts side by side, longest first, and adds
 their counts up per text.
 """
@@ -23,11 +26,19 @@ from pyspark.sql import DataFrame, SparkSession
 from hackney.llm.common import chunks, split_words, table
 from hackney.llm.ngram_join import word_hashes
 
+_START = "▁"
+_LONGER = np.array([0x80, 0x800, 0x10000], np.uint32)  # from these characters on, UTF-8 takes a byte more
+
 
 class PieceCounter:
-    """The automaton for a vocabulary of ``first`` pieces, which begin a word, and ``later`` ones."""
+    """The automaton for a vocabulary of ``first`` pieces, which begin a word, and ``later`` ones.
+
+    An empty ``first`` piece is the mark of a word's start alone; later pieces go on from it.
+    ``by_bytes`` says whether the vocabulary has a piece for every byte.
+    """
 
-    def __init__(self, first: Iterable[str], later: Iterable[str]):
+    def __init__(self, first: Iterable[str], later: Iterable[str], by_bytes: bool = False):
+        first = list(first)
         children: list[dict[str, int]] = [{}, {}]
         ends = [False, False]
         for root, pieces in ((0, first), (1, later)):
@@ -41,6 +52,8 @@ class PieceCounter:
                     node = children[node][c]
                 ends[node] |= node > 1
         link, pops = np.full(len(children), -1), np.zeros(len(children), np.int64)
+        if "" in first or by_bytes:
+            link[0], pops[0] = 1, 1 if "" in first else len(_START.encode())
         level = [0, 1]
         while level:
             below = []
@@ -55,6 +68,8 @@ class PieceCounter:
                         popped, at = popped + pops[at], link[at]
                     if at >= 0:
                         link[node], pops[node] = children[at][c], popped
+                    elif by_bytes:
+                        link[node], pops[node] = 1, popped + len(c.encode("utf-8", "surrogatepass"))
             level = below
         symbols = sorted({c for node in children for c in node})
         self.symbol = np.zeros(0x110000, np.int32)
@@ -63,7 +78,7 @@ class PieceCounter:
         number = {c: k for k, c in enumerate(symbols, 1)}
         edges = sorted((node * self.width + number[c], to) for node, out in enumerate(children) for c, to in out.items())
         self.keys, self.to = (np.array(x, np.int64) for x in (zip(*edges) if edges else ((-1,), (0,))))
-        self.link, self.pops = link, pops
+        self.link, self.pops, self.by_bytes = link, pops, by_bytes
 
     def _next(self, node: np.ndarray, symbol: np.ndarray) -> np.ndarray:
         key = node * self.width + symbol
@@ -71,10 +86,11 @@ class PieceCounter:
         return np.where(self.keys[at] == key, self.to[at], -1)
 
     def count(self, words: list[str]) -> np.ndarray:
-        """Pieces per word; a word that can't be cut into known pieces is one unknown token."""
+        """Pieces per word; without byte pieces, a word that can't be cut into known pieces is one unknown token."""
         length = np.array([len(w) for w in words], np.int64)
         order = np.argsort(-length, kind="stable")
-        symbols = self.symbol[np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)]
+        codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+        symbols = self.symbol[codes]
         start, length = (np.cumsum(length) - length)[order], length[order]
         node, total = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
         for k in range(int(length[0]) if len(length) else 0):
@@ -86,7 +102,10 @@ class PieceCounter:
                 live, symbol = live[to < 0], symbol[to < 0]
                 total[live] += self.pops[node[live]]
                 node[live] = self.link[node[live]]
-                live, symbol = live[node[live] >= 0], symbol[node[live] >= 0]
+                lost, live, symbol = live[node[live] < 0], live[node[live] >= 0], symbol[node[live] >= 0]
+                if self.by_bytes:
+                    total[lost] += 1 + np.searchsorted(_LONGER, codes[start[lost] + k], side="right")
+                    node[lost] = 1
         # at a word's end the rest is popped until only the start of a next piece is left
         while len(live := np.flatnonzero(node > 1)):
             total[live] += self.pops[node[live]]
@@ -120,14 +139,14 @@ def count_tokens(docs: DataFrame, counter: PieceCounter, id_col: str = "doc_id",
     return docs.selectExpr(f"`{id_col}` id", f"`{text_col}` text").mapInArrow(run, f"id {kind}, n_words long, n_tokens long")
 
 
-def piece_vocabulary(model_file: str) -> tuple[list[str], list[str]]:
-    """The pieces of a SentencePiece model that begin words, and those that go on."""
+def piece_vocabulary(model_file: str) -> tuple[list[str], list[str], bool]:
+    """The pieces of a SentencePiece model that begin words, those that go on, and whether it has byte pieces."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=model_file)
-    pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())
-              if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    return [p[1:] for p in pieces if p[:1] == "▁" and len(p) > 1], [p for p in pieces if "▁" not in p]
+    ids = range(model.get_piece_size())
+    pieces = [model.id_to_piece(i) for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+    return [p[1:] for p in pieces if p[:1] == _START], [p for p in pieces if _START not in p], any(map(model.is_byte, ids))
 
 
 def token_counts(spark: SparkSession, tables: str, model_file: str | None = None) -> DataFrame:

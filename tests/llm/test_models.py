@@ -14,7 +14,7 @@ from hackney.llm.ann_curves import hilbert_keys, search
 from hackney.llm.lm_scores import GatedModel, score_documents
 from hackney.llm.quality_classifier import learn, score_texts
 from hackney.llm.sentence_pieces import encode_texts, load_model
-from hackney.llm.token_counts import PieceCounter, count_tokens
+from hackney.llm.token_counts import PieceCounter, count_tokens, piece_vocabulary
 
 TEXTS = ["", None, " ", "Plain words, and more words.", "two  spaces\n\nand\ttabs ", "naïve café über 日本語 😀 ok", "aaaaaaaaaa aaa", "a" * 5000, "same", "same",
          "unusual supercalifragilistic " * 40]
@@ -44,6 +44,29 @@ def test_token_counts_equal_greedy_longest_match(spark):
     assert got == {i: len(tokenizer.encode(t or "").ids) for i, t in enumerate(texts)}
 
 
+def test_words_without_a_first_piece_count_all_their_tokens():
+    from sentencepiece import SentencePieceProcessor
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = SentencePieceProcessor(model_file=file)
+    pieces = {library.id_to_piece(i) for i in range(library.get_piece_size()) if not library.is_byte(i)}
+
+    def greedy(word):
+        word, n = "▁" + word, 0
+        while word:
+            end = next((k for k in range(len(word), 0, -1) if word[:k] in pieces), 0)
+            n, word = n + (1 if end else len(word[0].encode())), word[max(1, end):]
+        return n
+
+    # made-up numbers and odd words
+    plain = ["2024", "1,234.56", "555-0100", "7", "😀", "𓀀𓀁"]
+    words = [*plain, "ñandú", "ßa", "x𓀀tion", "𓀀the", "ordinary", "words", "日本語"]
+    counter = PieceCounter(*piece_vocabulary(file))
+    assert counter.count(words).tolist() == [greedy(w) for w in words]
+    assert counter.count(plain).tolist() == [len(library.encode(w)) for w in plain]
+    assert PieceCounter(["a"], ["b"], by_bytes=True).count(["ab", "b", "aé"]).tolist() == [2, 4, 3]
+
+
 def test_classifier_on_texts_it_never_saw(spark):
     r = random.Random(2)
     word = lambda: "".join(r.choice("abcdefgh") for _ in range(5))
