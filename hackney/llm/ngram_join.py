@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hackney.llm.common import chunks, materialize, split_words, table
+from hackney.llm.common import SPACES, chunks, materialize, split_words, table
 from hackney.operators.components import connected_components
 from hackney.operators.joins import checked_broadcast
 
@@ -250,6 +250,15 @@ def near_copies(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def near_copies_stage(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of every group of near copies: the one with the smallest id."""
-    keep = link_near_copies(docs).where("component = id OR id IS NULL").select("id").distinct()
-    return docs.join(keep, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
+    """One row of every group of near copies: the one with the smallest id, or any if none has an id.
+
+    Every row takes part by itself, also if it repeats an id or has none.  Rows without words
+    are copies only if they have the same id and text.
+    """
+    rows = materialize(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+    blank = F.btrim(F.coalesce("text", F.lit("")), F.lit(SPACES)) == ""
+    ids = rows.select("row_key", "doc_id", F.when(blank & F.col("doc_id").isNotNull(), F.struct("doc_id", "text")).alias("same"))
+    groups = link_near_copies(rows, "row_key").withColumnRenamed("id", "row_key").join(ids, "row_key").groupBy(
+        "same", F.when(F.col("same").isNull(), F.col("component")).alias("component"))
+    keep = groups.agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("kept")).select("kept.row_key")
+    return rows.join(keep, "row_key", "left_semi").drop("row_key")

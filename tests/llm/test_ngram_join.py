@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from hackney.llm.ngram_join import link_near_copies
+from hackney.llm.ngram_join import link_near_copies, near_copies_stage
 
 
 def shingles(text, width):
@@ -76,3 +76,12 @@ def test_no_rows_null_ids_and_repeated_rows(spark):
     docs = spark.createDataFrame([(None, text), (3, text), (3, text), (2, text), (5, None), (5, None)], schema)
     found = sorted((r.id or 0, r.component) for r in link_near_copies(docs).collect())
     assert found == [(0, None), (2, 2), (3, 2), (3, 2), (5, 5), (5, 5)]
+
+
+def test_stage_keeps_one_row_of_repeated_rows_and_rows_without_id(spark):
+    a, b, c, d = (" ".join(f"{x}{k}" for k in range(12)) for x in "abcd")
+    rows = [(3, a), (3, a), (2, a), (3, b), (None, b), (None, c), (None, c), (None, d), (5, None), (5, None), (6, ""), (6, ""), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_copies_stage(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, [(2, a), (3, b), (None, c), (None, d), (5, None), (6, ""), (7, "")]))
