@@ -21,13 +21,14 @@ from hackney.operators.sketches import approx_distinct
 from hackney.operators.windows import flatten_window, leaders_per_window, top_per_window, window_counts
 from hackney.operators.zones import at_zones, tag_zones, with_cell
 from hackney.sources.readers import read_ride_events, read_zones, table_path
-from hackney.sources.ride_csv import read_delivered_rides
+from hackney.sources.ride_files import read_rides_from_files
+from hackney.streaming.upsert import UpsertTable
 
 RIDE_COLUMNS_SHORT = ["ride_id", "is_start", "event_time"]
 
 
-def _load(spark: SparkSession, tables: str, ride_files: str | None = None) -> tuple[DataFrame, DataFrame]:
-    rides = read_delivered_rides(spark, ride_files) if ride_files else read_ride_events(spark, table_path(tables, "ride_events"))
+def _load(spark: SparkSession, tables: str, ride_files: str | None = None, layout: str = "delivered") -> tuple[DataFrame, DataFrame]:
+    rides = read_rides_from_files(spark, ride_files, layout) if ride_files else read_ride_events(spark, table_path(tables, "ride_events"))
     return rides, read_zones(spark, table_path(tables, "terminals"))
 
 
@@ -82,12 +83,13 @@ def terminal_hourly_counts_by_direction(spark: SparkSession, tables: str, grid:
 
 
 def busiest_terminal_per_hour(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID, window: str = "1 hour",
-                              tz: str = NEW_YORK, ride_files: str | None = None) -> DataFrame:
+                              tz: str = NEW_YORK, ride_files: str | None = None, layout: str = "delivered") -> DataFrame:
     """For each event-time hour, the terminal with the most events (ties: greatest name).
 
-    ``ride_files`` is a folder of delivered ride files to count instead of the ``ride_events`` table.
+    ``ride_files`` is a folder of ride files to count instead of the ``ride_events`` table; their
+    ``layout`` is ``delivered`` or ``exported``.
     """
-    rides, zones = _load(spark, tables, ride_files)
+    rides, zones = _load(spark, tables, ride_files, layout)
     counts = hourly_zone_counts(rides, zones, grid, window, tz)
     best = top_per_window(counts.select("window_end", "terminal", "ride_count"), "window_end", "terminal", "ride_count")
     return best.select("window_end", "terminal", "ride_count", hour_of_day("window_end", tz).alias("hour_of_day"))
@@ -172,12 +174,15 @@ def terminal_forecast_accuracy(spark: SparkSession, tables: str, grid: Grid = DE
     )
 
 
-def terminal_count_corrections(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID, window: str = "1 hour",
-                               delay_seconds: int = 60) -> DataFrame:
+def terminal_count_corrections(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID, window: str = "1 hour", tz: str = NEW_YORK,
+                               delay_seconds: int = 60, published_table: str | None = None,
+                               corrected_table: str | None = None) -> DataFrame:
     """Terminal hours whose published count missed late events, with the corrected count.
 
     A stream publishes an hour when the watermark passes its end.  ``published_count`` is what
-    it had counted by then, ``late_count`` what arrived afterwards.
+    it had counted by then, ``late_count`` what arrived afterwards.  With ``published_table``, the stream's
+    table, all its hours go to ``corrected_table`` with the corrections in place.  That is a table of its
+    own, replaced as a whole by every run, since a stream appends to its table and never changes a row.
     """
     rides, zones = _load(spark, tables)
     marks = instant_watermarks(rides, delay_seconds=delay_seconds)
@@ -185,7 +190,10 @@ def terminal_count_corrections(spark: SparkSession, tables: str, grid: Grid = DE
     events = with_lateness(at_zones(cells.where("cell_id IS NOT NULL"), zones), marks, window)
     counts = events.groupBy("terminal", "window_end").agg(
         F.count_if(~F.col("late")).alias("published_count"), F.count_if("late").alias("late_count"))
-    return counts.where("late_count > 0").withColumn("corrected_count", F.col("published_count") + F.col("late_count"))
+    found = counts.where("late_count > 0").withColumn("corrected_count", F.col("published_count") + F.col("late_count"))
+    if published_table:
+        UpsertTable(corrected_table).publish(correct_published_counts(spark.read.parquet(published_table), found, tz))
+    return found
 
 
 def correct_published_counts(published: DataFrame, corrections: DataFrame, tz: str = NEW_YORK) -> DataFrame:

@@ -19,7 +19,7 @@ from hackney.operators.clusters import area_clusters
 from hackney.operators.windows import flatten_window, runs_of_windows, top_per_window, window_counts
 from hackney.operators.zones import in_service_area, with_cell
 from hackney.sources.readers import read_ride_events, table_path
-from hackney.sources.ride_csv import read_delivered_rides
+from hackney.sources.ride_files import read_rides_from_files
 
 WINDOW = "15 minutes"
 SLIDE = "5 minutes"
@@ -48,6 +48,25 @@ def with_centre(df: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     return df.withColumn("lon", grid.center_lon("cell_id")).withColumn("lat", grid.center_lat("cell_id"))
 
 
+def finest_popular_areas(counts: DataFrame, threshold: int = THRESHOLD, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """``window_end, is_start, level, area_row, area_col, ride_count``: areas popular at the finest size.
+
+    An area of a level joins four of the level below.  Counts that reach the threshold stay where they
+    are; the others move up, so each event counts in one area at most.  All levels of a window
+    are worked out where its cells are, after a single shuffle.
+    """
+    row, col = F.floor(F.col("cell_id") / grid.cols).cast("int"), F.pmod("cell_id", F.lit(grid.cols)).cast("int")
+    keys = ["window_end", "is_start", "level", "area_row", "area_col"]
+    areas = counts.select("window_end", "is_start", F.lit(0).alias("level"), row.alias("area_row"), col.alias("area_col"), "ride_count")
+    areas = areas.repartition("window_end", "is_start")
+    stays = F.col("ride_count") >= threshold
+    for level in range(1, (max(grid.cols, grid.rows) - 1).bit_length() + 1):
+        up = lambda c: F.when(stays, F.col(c)).otherwise(F.shiftright(c, 1)).alias(c)
+        moved = areas.select("window_end", "is_start", F.when(stays, F.col("level")).otherwise(level).alias("level"), up("area_row"), up("area_col"), "ride_count")
+        areas = moved.groupBy(*keys).agg(F.sum("ride_count").alias("ride_count"))
+    return areas.where(stays)
+
+
 # --- jobs -----------------------------------------------------------------------------
 
 
@@ -112,12 +131,13 @@ def popular_cells(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID, t
 
 
 def popular_places(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID, threshold: int = THRESHOLD,
-                   window: str = WINDOW, slide: str = SLIDE, ride_files: str | None = None) -> DataFrame:
+                   window: str = WINDOW, slide: str = SLIDE, ride_files: str | None = None, layout: str = "delivered") -> DataFrame:
     """Popular cells located by their centre coordinates.
 
-    ``ride_files`` is a folder of delivered ride files to count instead of the ``ride_events`` table.
+    ``ride_files`` is a folder of ride files to count instead of the ``ride_events`` table; their
+    ``layout`` is ``delivered`` or ``exported``.
     """
-    rides = read_delivered_rides(spark, ride_files) if ride_files else _rides_of(spark, tables)
+    rides = read_rides_from_files(spark, ride_files, layout) if ride_files else _rides_of(spark, tables)
     return popular_places_of(rides, grid, threshold, window, slide)
 
 
@@ -128,6 +148,15 @@ def popular_places_of(rides: DataFrame, grid: Grid = DEFAULT_GRID, threshold: in
     return with_centre(hot, grid).select("cell_id", "lon", "lat", "window_end", "is_start", "ride_count")
 
 
+def popular_areas(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID, threshold: int = THRESHOLD, window: str = WINDOW,
+                  slide: str = SLIDE) -> DataFrame:
+    """Popular areas at the finest size that is busy enough, from one cell to the whole city."""
+    found = finest_popular_areas(sliding_cell_counts(_rides_of(spark, tables), grid, window, slide), threshold, grid)
+    size = F.pow(F.lit(2.0), "level")
+    return found.withColumns({"lon": F.lit(grid.west) + (F.col("area_col") + 0.5) * size * F.lit(grid.cell_width),
+                              "lat": F.lit(grid.north) - (F.col("area_row") + 0.5) * size * F.lit(grid.cell_height)})
+
+
 def popular_place_episodes(spark: SparkSession, tables: str, grid: Grid = DEFAULT_GRID, threshold: int = THRESHOLD,
                            window: str = WINDOW, slide: str = SLIDE, slide_seconds: int = 300) -> DataFrame:
     """Runs of consecutive popular windows of one cell and direction."""

@@ -28,28 +28,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from hackney.operators.lateness import instant_watermarks
 from hackney.sources.schemas import RIDE_EVENT_SCHEMA
 from hackney.streaming import fs
 from hackney.streaming.commit import batch_dir, commit_batch
-from hackney.streaming.runner import run_query
+from hackney.streaming.runner import batch_writer
 
 END_OF_INPUT = "end_of_input"
 FAR_FUTURE = "9000-01-01 00:00:00"
 
 # What the counts read of an event, and what else the late rows report.
-COUNTED_COLUMNS = ["is_start", "event_time", "start_lon", "start_lat", "end_lon", "end_lat"]
-WAITING_SCHEMA = T.StructType([RIDE_EVENT_SCHEMA[c] for c in ["ride_id", "ingest_time", *COUNTED_COLUMNS]])
+COUNTED_COLUMNS = ("is_start", "event_time", "start_lon", "start_lat", "end_lon", "end_lat")
+LATE_COLUMNS = ("ride_id", "is_start", "event_time", "ingest_time")
 STATE_SCHEMA = "max_event_us long, batch long"
 
-STAGE_SCHEMA = T.StructType(
-    [RIDE_EVENT_SCHEMA[c] for c in COUNTED_COLUMNS]
-    + [
-        T.StructField("arrival_watermark", T.TimestampType()),
-        T.StructField(END_OF_INPUT, T.BooleanType()),
-    ]
-)
+
+def stage_schema(columns: tuple[str, ...] = COUNTED_COLUMNS) -> T.StructType:
+    """Columns of the stage: those of the event, its watermark, and whether the row ends the input."""
+    return T.StructType([RIDE_EVENT_SCHEMA[c] for c in columns] + [
+        T.StructField("arrival_watermark", T.TimestampType()), T.StructField(END_OF_INPUT, T.BooleanType())])
+
+
+STAGE_SCHEMA = stage_schema()
 
 
 class ArrivalTagger:
@@ -57,14 +59,18 @@ class ArrivalTagger:
 
     Tagged rows go to ``stage_table``, rows that arrived after their ``late_window`` closed
     to ``late_table``; either may be None.  ``checkpoint`` keeps the largest event time of
-    every batch, as epoch microseconds, and the rows that wait for the next batch.
+    every batch, as epoch microseconds, and the rows that wait for the next batch.  Staged rows
+    have the event's ``columns``, and no row without an event time unless ``undated``.
     """
 
     def __init__(self, stage_table: str | None, checkpoint: str, delay_seconds: int = 60, late_table: str | None = None,
-                 late_window: str = "1 hour"):
+                 late_window: str = "1 hour", columns: tuple[str, ...] = COUNTED_COLUMNS, undated: bool = False):
         self.stage_table = stage_table
         self.late_table = late_table
         self.late_window = late_window
+        self.staged_columns = stage_schema(columns).fieldNames()
+        self.undated = undated
+        self.waiting_schema = T.StructType([RIDE_EVENT_SCHEMA[c] for c in dict.fromkeys([*LATE_COLUMNS, *columns])])
         self.state_table = f"{checkpoint.rstrip('/')}/_arrival_max"
         self.waiting_table = f"{checkpoint.rstrip('/')}/_waiting"
         self.delay_seconds = delay_seconds
@@ -75,7 +81,7 @@ class ArrivalTagger:
         # A replayed batch (after a failure) completes whatever it had not committed yet.
         if all(fs.exists(spark, batch_dir(t, batch_id)) for t in [*self._outputs, self.waiting_table]):
             return
-        arrived = batch.select(*WAITING_SCHEMA.fieldNames())
+        arrived = batch.select(*self.waiting_schema.fieldNames())
         waited = self._waiting(spark, batch_id - 1)
         if waited is not None:
             arrived = arrived.unionByName(waited)
@@ -101,11 +107,11 @@ class ArrivalTagger:
         if any(fs.exists(spark, batch_dir(t, -1 - batch_id)) for t in self._outputs):
             self._release_waiting(spark, batch_id)
             return None
-        return spark.read.schema(WAITING_SCHEMA).parquet(batch_dir(self.waiting_table, batch_id))
+        return spark.read.schema(self.waiting_schema).parquet(batch_dir(self.waiting_table, batch_id))
 
     def _release_waiting(self, spark: SparkSession, batch_id: int) -> None:
         # negative ids are never those of a micro-batch
-        self._release(spark.read.schema(WAITING_SCHEMA).parquet(batch_dir(self.waiting_table, batch_id)), -1 - batch_id)
+        self._release(spark.read.schema(self.waiting_schema).parquet(batch_dir(self.waiting_table, batch_id)), -1 - batch_id)
 
     def _release(self, rows: DataFrame, batch_id: int) -> None:
         """Tag ``rows``, which complete their arrival instants, and commit them as one batch."""
@@ -119,20 +125,17 @@ class ArrivalTagger:
         tagged = rows.join(marks, "ingest_time", "left").withColumn("arrival_watermark", F.greatest("watermark", mark))
         if self.late_table:
             late = tagged.where(F.window("event_time", self.late_window).end <= F.col("arrival_watermark"))
-            commit_batch(late.select("ride_id", "is_start", "event_time", "ingest_time", F.col("arrival_watermark").alias("watermark")),
+            commit_batch(late.select(*LATE_COLUMNS, F.col("arrival_watermark").alias("watermark")),
                          self.late_table, batch_id)
         if self.stage_table:
-            staged = tagged.where("event_time IS NOT NULL").withColumn(END_OF_INPUT, F.lit(False))
-            commit_batch(staged.select(*STAGE_SCHEMA.fieldNames()), self.stage_table, batch_id)
+            staged = tagged.where(F.lit(self.undated) | F.col("event_time").isNotNull()).withColumn(END_OF_INPUT, F.lit(False))
+            commit_batch(staged.select(*self.staged_columns), self.stage_table, batch_id)
         commit_batch(rows.agg(F.max(F.unix_micros("event_time")).alias("max_event_us")), self.state_table, batch_id)
 
 
-def run_arrivals(rides: DataFrame, tagger: ArrivalTagger, checkpoint: str, end_of_input: bool = True) -> None:
-    """Tag every ride event that has arrived; at the end of input also those that wait."""
-    run_query(rides.writeStream.foreachBatch(tagger).option("checkpointLocation", f"{checkpoint.rstrip('/')}/arrival")
-              .trigger(availableNow=True).start())
-    if end_of_input:
-        tagger.finish(rides.sparkSession)
+def arrivals_writer(rides: DataFrame, tagger: ArrivalTagger, checkpoint: str) -> DataStreamWriter:
+    """The query that tags ride events as they arrive."""
+    return batch_writer(rides, tagger, f"{checkpoint.rstrip('/')}/arrival")
 
 
 def close_stage(spark: SparkSession, stage_table: str) -> None:
@@ -153,9 +156,10 @@ def close_stage(spark: SparkSession, stage_table: str) -> None:
     commit_batch(marker, stage_table, next_id)
 
 
-def read_stage_stream(spark: SparkSession, stage_table: str) -> DataFrame:
+def read_stage_stream(spark: SparkSession, stage_table: str, columns: tuple[str, ...] = COUNTED_COLUMNS) -> DataFrame:
     """The stage table as a stream (no rate limit: a committed batch is never split)."""
-    return spark.readStream.schema(STAGE_SCHEMA).parquet(stage_table)
+    # the folders' own column is declared too, as a stream may start before there is any folder
+    return spark.readStream.schema(stage_schema(columns).add("batch", T.LongType())).parquet(stage_table)
 
 
 def counted_window(window_end_col, marker_col: str = END_OF_INPUT, watermark_col: str = "arrival_watermark"):

@@ -21,14 +21,13 @@ from hackney.sources.ride_csv import (
     valid_rides,
 )
 from hackney.streaming.routing import RouteBatches
-from hackney.streaming.runner import run_query
+from hackney.streaming.runner import batch_writer, run_streams
 
 
 def ride_stream_ingest(spark: SparkSession, input_dir: str, checkpoint: str, rides_table: str, quarantine: str,
-                       max_files_per_trigger: int | None = None) -> None:
+                       max_files_per_trigger: int | None = None, every: str | None = None) -> None:
+    """Write the valid rides of arriving files to ``rides_table`` and the other records to ``quarantine``."""
     lines = stream_ride_files(spark, input_dir, max_files_per_trigger)
     writer = RouteBatches(lambda b: classify_lines(number_lines_of_batch(b)),
                           {rides_table: valid_rides, quarantine: rejected_lines})
-    q = (lines.writeStream.foreachBatch(writer).option("checkpointLocation", f"{checkpoint.rstrip('/')}/ingest")
-         .trigger(availableNow=True).start())
-    run_query(q)
+    run_streams(lambda: batch_writer(lines, writer, f"{checkpoint.rstrip('/')}/ingest"), every=every)

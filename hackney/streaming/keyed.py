@@ -22,24 +22,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from hackney.streaming import fs
 from hackney.streaming.commit import commit_batch, is_committed
 from hackney.streaming.routing import RouteBatches
-from hackney.streaming.runner import run_query
+from hackney.streaming.runner import batch_writer
 
 
 def stage_dir(checkpoint: str) -> str:
     return f"{checkpoint.rstrip('/')}/stage"
 
 
-def run_stage(source: DataFrame, checkpoint: str, prepare: Callable[[DataFrame], DataFrame]) -> None:
-    """Commit every available input micro-batch, pre-aggregated by ``prepare``, to the stage."""
+def stage_writer(source: DataFrame, checkpoint: str, prepare: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
+    """The query that commits every input micro-batch, pre-aggregated by ``prepare``, to the stage."""
     fs.mkdirs(source.sparkSession, stage_dir(checkpoint))
-    writer = RouteBatches(prepare, {stage_dir(checkpoint): lambda d: d})
-    q = (source.writeStream.foreachBatch(writer).option("checkpointLocation", f"{checkpoint.rstrip('/')}/stage_q")
-         .trigger(availableNow=True).start())
-    run_query(q)
+    return batch_writer(source, RouteBatches(prepare, {stage_dir(checkpoint): lambda d: d}), f"{checkpoint.rstrip('/')}/stage_q")
 
 
 def read_stage(spark: SparkSession, checkpoint: str, schema: T.StructType) -> DataFrame:

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from hackney.functions.geo import DEFAULT_GRID, Grid, both_ends_in_box, own_cell
 from hackney.functions.timefn import NEW_YORK, hour_of_day
@@ -27,9 +28,10 @@ from hackney.operators.quality import with_grid_reason
 from hackney.operators.zones import at_zones, with_cell
 from hackney.sources.readers import read_zones, stream_ride_events
 from hackney.sources.schemas import RIDE_EVENT_COLUMNS, RIDE_EVENT_SCHEMA
-from hackney.streaming.arrival import (END_OF_INPUT, ArrivalTagger, close_stage, counted_window, read_stage_stream,
-                                       run_arrivals)
-from hackney.streaming.runner import run_query, write_table_stream
+from hackney.streaming import fs
+from hackney.streaming.arrival import (END_OF_INPUT, ArrivalTagger, arrivals_writer, close_stage, counted_window,
+                                       read_stage_stream)
+from hackney.streaming.runner import batch_writer, run_streams, table_writer
 
 DELAY = "60 seconds"
 
@@ -38,20 +40,15 @@ def _stage(checkpoint: str) -> str:
     return f"{checkpoint.rstrip('/')}/stage"
 
 
-def run_arrival_stage(spark: SparkSession, input_dir: str, checkpoint: str, delay_seconds: int = 60,
-                      end_of_input: bool = True, max_files_per_trigger: int | None = None) -> None:
-    """Tag everything available in ``input_dir`` and, if input has ended, close the stage."""
-    rides = stream_ride_events(spark, input_dir, max_files_per_trigger)
-    run_arrivals(rides, ArrivalTagger(_stage(checkpoint), checkpoint, delay_seconds), checkpoint, end_of_input)
-    if end_of_input:
-        close_stage(spark, _stage(checkpoint))
-
-
 def stream_late_ride_events(spark: SparkSession, input_dir: str, checkpoint: str, late_table: str,
-                            delay_seconds: int = 60, end_of_input: bool = True, max_files_per_trigger: int | None = None) -> None:
+                            delay_seconds: int = 60, end_of_input: bool = True, max_files_per_trigger: int | None = None,
+                            every: str | None = None) -> None:
     """The events whose event-time hour had already closed on arrival, written as they arrive."""
     rides = stream_ride_events(spark, input_dir, max_files_per_trigger)
-    run_arrivals(rides, ArrivalTagger(None, checkpoint, delay_seconds, late_table), checkpoint, end_of_input)
+    tagger = ArrivalTagger(None, checkpoint, delay_seconds, late_table)
+    run_streams(lambda: arrivals_writer(rides, tagger, checkpoint), every=every)
+    if end_of_input and every is None:
+        tagger.finish(spark)
 
 
 # --- windowed counts over the stage --------------------------------------------------
@@ -105,46 +102,57 @@ def cell_sliding_counts(stage: DataFrame, grid: Grid = DEFAULT_GRID, window: str
 
 def run_windowed_job(spark: SparkSession, name: str, input_dir: str, checkpoint: str, output: str,
                      build, delay_seconds: int = 60, end_of_input: bool = True,
-                     max_files_per_trigger: int | None = None) -> None:
-    from hackney.streaming import fs
+                     max_files_per_trigger: int | None = None, every: str | None = None) -> None:
+    """Tag arriving events, count them in windows with ``build``, and append closed windows to ``output``.
 
+    With ``every``, the job looks for new files that often until it is stopped, and input never ends.
+    """
     fs.mkdirs(spark, _stage(checkpoint))  # an empty stage is valid before any input arrives
-    run_arrival_stage(spark, input_dir, checkpoint, delay_seconds, end_of_input, max_files_per_trigger)
-    stage = read_stage_stream(spark, _stage(checkpoint))
-    run_query(write_table_stream(build(stage, f"{delay_seconds} seconds"), output, f"{checkpoint.rstrip('/')}/{name}"))
+    rides = stream_ride_events(spark, input_dir, max_files_per_trigger)
+    tagger = ArrivalTagger(_stage(checkpoint), checkpoint, delay_seconds)
+
+    def counts() -> DataStreamWriter:
+        if end_of_input and every is None:
+            tagger.finish(spark)
+            close_stage(spark, _stage(checkpoint))
+        stage = read_stage_stream(spark, _stage(checkpoint))
+        return table_writer(build(stage, f"{delay_seconds} seconds"), output, f"{checkpoint.rstrip('/')}/{name}")
+
+    run_streams(lambda: arrivals_writer(rides, tagger, checkpoint), counts, every=every)
 
 
 def stream_terminal_hourly_counts(spark: SparkSession, input_dir: str, zones_path: str, checkpoint: str, output: str,
-                                  grid: Grid = DEFAULT_GRID, tz: str = NEW_YORK, **kw) -> None:
-    """Hourly events per terminal, each closed hour appended once to ``output``."""
+                                  grid: Grid = DEFAULT_GRID, tz: str = NEW_YORK, window: str = "1 hour", **kw) -> None:
+    """Events per terminal and ``window``, each closed window appended once to ``output``."""
     zones = read_zones(spark, zones_path)
     run_windowed_job(spark, "terminal_counts", input_dir, checkpoint, output,
-                     lambda st, delay: terminal_counts_output(terminal_window_counts(st, zones, grid, delay=delay), tz), **kw)
+                     lambda st, delay: terminal_counts_output(terminal_window_counts(st, zones, grid, window, delay), tz), **kw)
 
 
 def stream_busiest_terminal(spark: SparkSession, input_dir: str, zones_path: str, checkpoint: str, output: str,
-                            grid: Grid = DEFAULT_GRID, tz: str = NEW_YORK, **kw) -> None:
-    """Busiest terminal of each closed hour, appended once to ``output``."""
+                            grid: Grid = DEFAULT_GRID, tz: str = NEW_YORK, window: str = "1 hour", **kw) -> None:
+    """Busiest terminal of each closed ``window``, appended once to ``output``."""
     zones = read_zones(spark, zones_path)
     run_windowed_job(spark, "busiest_terminal", input_dir, checkpoint, output,
-                     lambda st, delay: busiest_terminal_stream(terminal_window_counts(st, zones, grid, delay=delay), tz=tz), **kw)
+                     lambda st, delay: busiest_terminal_stream(terminal_window_counts(st, zones, grid, window, delay), window, tz), **kw)
 
 
 def stream_cell_window_counts(spark: SparkSession, input_dir: str, checkpoint: str, output: str,
-                              grid: Grid = DEFAULT_GRID, **kw) -> None:
+                              grid: Grid = DEFAULT_GRID, window: str = "15 minutes", slide: str = "5 minutes", **kw) -> None:
     """Sliding-window counts per cell and direction, each closed window appended once."""
     def build(st, delay):
-        c = cell_sliding_counts(st, grid, delay=delay)
+        c = cell_sliding_counts(st, grid, window, slide, delay)
         return c.select("cell_id", "is_start", F.col("window.end").alias("window_end"), "ride_count")
 
     run_windowed_job(spark, "cell_window_counts", input_dir, checkpoint, output, build, **kw)
 
 
 def stream_popular_places(spark: SparkSession, input_dir: str, checkpoint: str, output: str,
-                          grid: Grid = DEFAULT_GRID, threshold: int = 20, **kw) -> None:
+                          grid: Grid = DEFAULT_GRID, threshold: int = 20, window: str = "15 minutes",
+                          slide: str = "5 minutes", **kw) -> None:
     """Popular places: closed sliding windows whose count reaches the threshold."""
     def build(st, delay):
-        c = cell_sliding_counts(st, grid, delay=delay).where(F.col("ride_count") >= threshold)
+        c = cell_sliding_counts(st, grid, window, slide, delay).where(F.col("ride_count") >= threshold)
         return c.select(
             "cell_id", grid.center_lon("cell_id").alias("lon"), grid.center_lat("cell_id").alias("lat"),
             F.col("window.end").alias("window_end"), "is_start", "ride_count",
@@ -157,18 +165,18 @@ def stream_popular_places(spark: SparkSession, input_dir: str, checkpoint: str,
 
 
 def stream_terminal_events(spark: SparkSession, input_dir: str, zones_path: str, checkpoint: str, output: str,
-                           grid: Grid = DEFAULT_GRID, max_files_per_trigger: int | None = None) -> None:
+                           grid: Grid = DEFAULT_GRID, max_files_per_trigger: int | None = None, every: str | None = None) -> None:
     """Tag arriving events with their terminal and append the terminal events."""
     rides = stream_ride_events(spark, input_dir, max_files_per_trigger)
     zones = read_zones(spark, zones_path)
     cells = with_cell(rides, grid).select("ride_id", "is_start", "event_time", "cell_id")
     tagged = at_zones(cells.where(F.col("cell_id").isNotNull()), zones)
-    run_query(write_table_stream(tagged.select("ride_id", "is_start", "event_time", "cell_id", "terminal"),
-                                 output, f"{checkpoint.rstrip('/')}/terminal_events"))
+    run_streams(lambda: table_writer(tagged.select("ride_id", "is_start", "event_time", "cell_id", "terminal"),
+                                     output, f"{checkpoint.rstrip('/')}/terminal_events"), every=every)
 
 
 def stream_ride_event_validation(spark: SparkSession, input_dir: str, checkpoint: str, quarantine: str, clean: str,
-                                 grid: Grid = DEFAULT_GRID, max_files_per_trigger: int | None = None) -> None:
+                                 grid: Grid = DEFAULT_GRID, max_files_per_trigger: int | None = None, every: str | None = None) -> None:
     """Route arriving events: failing rows with a reason to ``quarantine``, the rest to ``clean``."""
     from hackney.streaming.routing import RouteBatches
 
@@ -180,9 +188,7 @@ def stream_ride_event_validation(spark: SparkSession, input_dir: str, checkpoint
             clean: lambda c: c.where(F.col("reason").isNull()).select(*RIDE_EVENT_COLUMNS),
         },
     )
-    q = (rides.writeStream.foreachBatch(writer).option("checkpointLocation", f"{checkpoint.rstrip('/')}/validation")
-         .trigger(availableNow=True).start())
-    run_query(q)
+    run_streams(lambda: batch_writer(rides, writer, f"{checkpoint.rstrip('/')}/validation"), every=every)
 
 
 # --- de-duplication of repeated deliveries ----------------------------------------------
@@ -219,7 +225,7 @@ class FirstArrivals:
 
 
 def stream_ride_event_dedup(spark: SparkSession, input_dir: str, checkpoint: str, table: str,
-                            max_files_per_trigger: int | None = None) -> None:
+                            max_files_per_trigger: int | None = None, every: str | None = None) -> None:
     """Keep the first arrival of every ride event in ``table``; later copies are dropped.
 
     Copies within a micro-batch collapse to their first arrival in the stage; across
@@ -227,16 +233,15 @@ def stream_ride_event_dedup(spark: SparkSession, input_dir: str, checkpoint: str
     """
     from hackney.operators.quality import deduplicate
     from hackney.sources.schemas import RIDE_EVENT_IDENTITY
-    from hackney.streaming.keyed import read_stage, run_stage
+    from hackney.streaming.keyed import read_stage, stage_writer
 
     rides = stream_ride_events(spark, input_dir, max_files_per_trigger)
-    run_stage(rides, checkpoint, lambda b: deduplicate(b, RIDE_EVENT_IDENTITY).drop("copies"))
-    staged = read_stage(spark, checkpoint, RIDE_EVENT_SCHEMA)
-    keyed = staged.groupBy(*RIDE_EVENT_IDENTITY).agg(
-        F.min("ingest_time").alias("ingest_time"), F.min("batch").alias("first_batch"),
-        F.max("batch").alias("last_batch"),
-    )
     writer = FirstArrivals(table, f"{checkpoint.rstrip('/')}/_covered", RIDE_EVENT_IDENTITY)
-    q = (keyed.writeStream.outputMode("update").foreachBatch(writer)
-         .option("checkpointLocation", f"{checkpoint.rstrip('/')}/first_arrivals").trigger(availableNow=True).start())
-    run_query(q)
+
+    def first_arrivals() -> DataStreamWriter:
+        keyed = read_stage(spark, checkpoint, RIDE_EVENT_SCHEMA).groupBy(*RIDE_EVENT_IDENTITY).agg(
+            F.min("ingest_time").alias("ingest_time"), F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch"))
+        return batch_writer(keyed, writer, f"{checkpoint.rstrip('/')}/first_arrivals", "update")
+
+    run_streams(lambda: stage_writer(rides, checkpoint, lambda b: deduplicate(b, RIDE_EVENT_IDENTITY).drop("copies")),
+                first_arrivals, every=every)

@@ -3,6 +3,8 @@
 * ``stream_word_totals``: a native update-mode aggregation keeps one counter per word in
   the state store; after every micro-batch the changed totals are merged into the totals
   table, which holds one row per word.
+* ``stream_trending_words``: two scores a word that fade with age at different speeds; their
+  ratio shows which words are said more than usual.
 * ``running_word_count``: every token occurrence emits the word and its new total, as a
   per-record running sum does.  Each micro-batch's word counts are staged, a native
   update-mode aggregation keeps the running totals in the state store, and for every
@@ -15,18 +17,18 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from hackney.functions.text import explode_tokens, tokens_array
 from hackney.sources.readers import stream_line_feed, stream_parquet
 from hackney.sources.schemas import LINE_FEED_SCHEMA
 from hackney.streaming import fs
-from hackney.streaming.commit import batch_dir, commit_batch, is_committed
-from hackney.streaming.runner import run_query, write_table_stream
+from hackney.streaming.commit import commit_batch, is_committed
+from hackney.streaming.runner import batch_writer, run_streams, table_writer
+from hackney.streaming.upsert import UpsertTable
 
 CHUNK = 100_000
 FAR_FUTURE = "9000-01-01 00:00:00"
@@ -39,41 +41,22 @@ def _ck(checkpoint: str, name: str) -> str:
 # --- totals -------------------------------------------------------------------------------
 
 
-class TotalsUpsert:
-    """``foreachBatch`` writer: merge the changed totals of a batch into ``table``.
+class TotalsUpsert(UpsertTable):
+    """Merge the changed totals of a batch into ``table``.
 
-    The table is one visible folder, ``batch=<id>``.  A batch writes the merged totals to a hidden
-    folder, hides the one before and shows its own, so readers never see a word twice.  Totals only
-    grow and the larger one wins, so a batch that is repeated after a failure changes nothing.
-    A batch costs work in proportion to the vocabulary, not to the text so far.
+    Totals only grow and the larger one wins.  A batch costs work in proportion to the
+    vocabulary, not to the text so far.
     """
 
     def __init__(self, table: str):
-        self.table = table.rstrip("/")
-        self.own: list[str] = []
+        super().__init__(table, self._larger)
 
-    def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        target = batch_dir(self.table, batch_id)
-        if fs.exists(spark, target):
-            return
-        names = fs.list_names(spark, self.table)
-        shown = [n for n in names if n.startswith("batch=")]
-        # after a failure between hiding and showing, the newest hidden table is the last whole one
-        last = max(shown or [n for n in names if n.startswith("_before-")], default=None, key=lambda n: n[-12:])
+    @staticmethod
+    def _larger(old: DataFrame | None, changed: DataFrame) -> DataFrame:
         totals = changed.select("word", "word_count")
-        if last:
-            totals = totals.unionByName(spark.read.parquet(f"{self.table}/{last}").select("word", "word_count"))
-        pending = f"{self.table}/_pending-{uuid.uuid4().hex}"
-        totals.groupBy("word").agg(F.max("word_count").alias("word_count")).write.parquet(pending)
-        for name in shown:
-            fs.rename(spark, f"{self.table}/{name}", f"{self.table}/_before-{name[-12:]}")
-        if not fs.rename(spark, pending, target):
-            raise RuntimeError(f"could not publish {target}")
-        # tables that this run wrote and has replaced are of no more use
-        for old in self.own:
-            fs.delete(spark, old)
-        self.own = [f"{self.table}/_before-{batch_id:012d}"]
+        if old is not None:
+            totals = totals.unionByName(old.select("word", "word_count"))
+        return totals.groupBy("word").agg(F.max("word_count").alias("word_count"))
 
 
 def read_word_totals(spark: SparkSession, table: str) -> DataFrame:
@@ -82,13 +65,53 @@ def read_word_totals(spark: SparkSession, table: str) -> DataFrame:
 
 
 def stream_word_totals(spark: SparkSession, input_dir: str, checkpoint: str, totals_table: str,
-                       max_files_per_trigger: int | None = None) -> None:
+                       max_files_per_trigger: int | None = None, every: str | None = None) -> None:
     """Keep running word totals from a stream of line files in ``totals_table``."""
     lines = stream_line_feed(spark, input_dir, max_files_per_trigger)
     counts = explode_tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("word_count"))
-    q = (counts.writeStream.outputMode("update").foreachBatch(TotalsUpsert(totals_table))
-         .option("checkpointLocation", _ck(checkpoint, "word_totals")).trigger(availableNow=True).start())
-    run_query(q)
+    run_streams(lambda: batch_writer(counts, TotalsUpsert(totals_table), _ck(checkpoint, "word_totals"), "update"), every=every)
+
+
+# --- words said more than usual ---------------------------------------------------------
+
+
+class FadingScores(UpsertTable):
+    """Keep two scores a word, each halving with its own half-life in hours.
+
+    All scores are as of the newest arrival so far.  That time is kept in a row without a word, as
+    lines without words move it too.  A batch lets the old scores fade up to its own newest arrival and
+    adds its words with their ages, so batches may come in any order.
+    """
+
+    def __init__(self, table: str, recent_hours: float, usual_hours: float):
+        super().__init__(table, self._fade)
+        self.hours = {"recent_score": recent_hours, "usual_score": usual_hours}
+
+    def _fade(self, old: DataFrame | None, lines: DataFrame) -> DataFrame:
+        rows = lines.select(F.explode_outer(tokens_array("line")).alias("word"), F.col("received_at").alias("as_of"),
+                            *[F.lit(1.0).alias(c) for c in self.hours])
+        if old is not None:
+            rows = rows.unionByName(old)
+        newest = lines.select(F.col("received_at").alias("as_of"))
+        if old is not None:
+            newest = newest.union(old.select("as_of"))
+        now = F.timestamp_micros(F.lit(newest.agg(F.max(F.unix_micros("as_of"))).first()[0]).cast("long"))
+        age = (F.unix_micros(now) - F.unix_micros("as_of")) / 3.6e9
+        faded = [F.sum(F.when(F.col("word").isNotNull(), F.col(c) * F.pow(F.lit(2.0), -age / h)).otherwise(0.0)).alias(c) for c, h in self.hours.items()]
+        return rows.groupBy("word").agg(F.max(now).alias("as_of"), *faded)
+
+
+def stream_trending_words(spark: SparkSession, input_dir: str, checkpoint: str, table: str, recent_hours: float = 1.0,
+                          usual_hours: float = 24.0, max_files_per_trigger: int | None = None, every: str | None = None) -> None:
+    """Keep the fading scores of all words in ``table`` while lines arrive; see :func:`read_trending_words`."""
+    lines = stream_line_feed(spark, input_dir, max_files_per_trigger)
+    run_streams(lambda: batch_writer(lines, FadingScores(table, recent_hours, usual_hours), _ck(checkpoint, "trending_words")), every=every)
+
+
+def read_trending_words(spark: SparkSession, table: str, recent_hours: float = 1.0, usual_hours: float = 24.0) -> DataFrame:
+    """``word, recent_score, usual_score, trend``: above 1 for words said more than usual."""
+    trend = F.when(F.col("usual_score") > 0, usual_hours / recent_hours * F.col("recent_score") / F.col("usual_score"))
+    return spark.read.parquet(table).where("word IS NOT NULL").select("word", "recent_score", "usual_score", trend.alias("trend"))
 
 
 # --- per-record running counts -----------------------------------------------------------
@@ -142,22 +165,22 @@ STAGED_COUNTS = T.StructType([T.StructField("word", T.StringType()), T.StructFie
 
 
 def running_word_count(spark: SparkSession, input_dir: str, checkpoint: str, output: str,
-                       max_files_per_trigger: int | None = None) -> None:
+                       max_files_per_trigger: int | None = None, every: str | None = None) -> None:
     """Append (word, running total) for every token occurrence of a line stream.
 
     Each micro-batch's words are counted in the stage; the running totals live in the
     state store of a native update-mode aggregation.
     """
-    from hackney.streaming.keyed import read_stage, run_stage
+    from hackney.streaming.keyed import read_stage, stage_writer
 
     lines = stream_line_feed(spark, input_dir, max_files_per_trigger)
-    run_stage(lines, checkpoint,
-              lambda b: explode_tokens(b).groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-    totals = read_stage(spark, checkpoint, STAGED_COUNTS).groupBy("word").agg(
-        F.sum("n").alias("total"), F.max("batch").alias("last_batch"))
-    q = (totals.writeStream.outputMode("update").foreachBatch(RunningCounts(output, checkpoint))
-         .option("checkpointLocation", _ck(checkpoint, "running_counts")).trigger(availableNow=True).start())
-    run_query(q)
+
+    def running_counts() -> DataStreamWriter:
+        totals = read_stage(spark, checkpoint, STAGED_COUNTS).groupBy("word").agg(F.sum("n").alias("total"), F.max("batch").alias("last_batch"))
+        return batch_writer(totals, RunningCounts(output, checkpoint), _ck(checkpoint, "running_counts"), "update")
+
+    run_streams(lambda: stage_writer(lines, checkpoint, lambda b: explode_tokens(b).groupBy("word").agg(F.count(F.lit(1)).alias("n"))),
+                running_counts, every=every)
 
 
 def read_running_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -194,8 +217,9 @@ def hourly_word_counts_stream(lines: DataFrame, window: str = "1 hour", delay: s
 
 
 def stream_hourly_word_counts(spark: SparkSession, input_dir: str, checkpoint: str, output: str,
-                              end_of_input: bool = True, max_files_per_trigger: int | None = None) -> None:
-    """Word counts per arrival hour, each closed hour appended once to ``output``."""
+                              end_of_input: bool = True, max_files_per_trigger: int | None = None, every: str | None = None,
+                              window: str = "1 hour") -> None:
+    """Word counts per ``window`` of arrival, each closed window appended once to ``output``."""
     control = _ck(checkpoint, "control")
     fs.mkdirs(spark, control)
 
@@ -203,11 +227,11 @@ def stream_hourly_word_counts(spark: SparkSession, input_dir: str, checkpoint: s
         lines = stream_line_feed(spark, input_dir, max_files_per_trigger).unionByName(
             stream_parquet(spark, control, LINE_FEED_SCHEMA).select(*LINE_FEED_SCHEMA.fieldNames())
         )
-        run_query(write_table_stream(hourly_word_counts_stream(lines), output, _ck(checkpoint, "hourly_word_counts")))
+        run_streams(lambda: table_writer(hourly_word_counts_stream(lines, window), output, _ck(checkpoint, "hourly_word_counts")), every=every)
 
     # Consume everything that has arrived; only then, if input has ended, add the marker
     # and run once more so its watermark closes the remaining hours.
     run_once()
-    if end_of_input:
+    if end_of_input and every is None:
         close_line_input(spark, control)
         run_once()

@@ -2,11 +2,11 @@
 
 import pytest
 
-from hackney.plans import airport, places, quality, expected_sql, expected_sql_names, trips, words
+from hackney.plans import airport, places, quality, expected_sql, expected_sql_names, search, taxis, trips, words
 from tests.compare import assert_same_rows, duck_connection, duck_rows, rows_of_spark
 
 JOBS = {}
-for module in (airport, places, quality, trips, words):
+for module in (airport, places, quality, search, taxis, trips, words):
     for name in expected_sql_names():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)

@@ -82,3 +82,27 @@ def test_cli_runs_a_stream_job_and_resumes(spark, tmp_path):
     main(args)
     got = sorted((r["ride_count"], r["hour_of_day"]) for r in spark.read.parquet(str(tmp_path / "out")).collect())
     assert got == [(3, 7), (5, 6)]
+
+
+def test_ride_jobs_start_from_exported_and_delivered_files(spark, tmp_path):
+    import pytest
+
+    from hackney.plans.places import popular_places
+    from hackney.sources.csv_export import write_ride_events_csv
+    from tests.rows import ride, rides_df, write_tables
+
+    at = (-73.98, 40.75)
+    rides = [ride(i, True, "2026-10-30 10:00:00", at, at) for i in range(25)]
+    folder = write_tables(tmp_path, spark, rides=rides)
+    write_ride_events_csv(rides_df(spark, rides), f"{tmp_path}/exported")
+    (tmp_path / "delivered").mkdir()
+    line = f"5,START,2026-10-30 10:00:00,,{at[0]},{at[1]},{at[0]},{at[1]},1,7,8"
+    (tmp_path / "delivered" / "a.csv").write_text("\n".join([HEADER] + [line] * 25))
+    rows = lambda **files: sorted(map(tuple, popular_places(spark, folder, **files).collect()))
+    expected = rows()
+    assert len(expected) == 3
+    assert rows(ride_files=f"{tmp_path}/exported", layout="exported") == expected
+    assert rows(ride_files=f"{tmp_path}/delivered") == expected
+    for files, layout in (("exported", "delivered"), ("delivered", "exported")):
+        with pytest.raises(ValueError, match="layout"):
+            rows(ride_files=f"{tmp_path}/{files}", layout=layout)

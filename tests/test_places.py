@@ -98,3 +98,30 @@ def test_clusters_on_tables(spark, data_dir):
     clusters = places.popular_area_clusters(spark, data_dir).collect()
     assert sum(r["cells"] for r in clusters) == hot.count()
     assert sum(r["ride_count"] for r in clusters) == sum(r["ride_count"] for r in hot.collect())
+
+
+def test_popular_areas_take_the_finest_size_that_is_busy(spark):
+    import random
+
+    from hackney.plans.places import finest_popular_areas
+
+    rng = random.Random(1)
+    cells = [(row, col) for row in (0, 1, 2, 3, 200, 399) for col in (0, 1, 2, 130, 249)]
+    counts = {(w, s, cell): rng.choice([1, 2, 5, 9, 21]) for w in range(3) for s in (True, False) for cell in rng.sample(cells, 12)}
+    expected = set()
+    for w in range(3):
+        for s in (True, False):
+            left = {cell: n for (w2, s2, cell), n in counts.items() if (w2, s2) == (w, s)}
+            for level in range(10):
+                areas = {}
+                for (row, col), n in left.items():
+                    areas.setdefault((row >> level, col >> level), []).append(((row, col), n))
+                for (row, col), inside in areas.items():
+                    if (total := sum(n for _, n in inside)) >= 20:
+                        expected.add((w, s, level, row, col, total))
+                        for cell, _ in inside:
+                            del left[cell]
+    rows = [(w, s, row * 250 + col, n) for (w, s, (row, col)), n in counts.items()]
+    got = finest_popular_areas(spark.createDataFrame(rows, "window_end int, is_start boolean, cell_id int, ride_count long"))
+    assert len({r[2] for r in expected}) > 2
+    assert {tuple(r) for r in got.select("window_end", "is_start", "level", "area_row", "area_col", "ride_count").collect()} == expected
