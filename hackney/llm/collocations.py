@@ -114,8 +114,8 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
                 yield _count_starts(batch, least)
 
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    counted = materialize(rows.mapInArrow(windows, "key string, n long"), "phrase_windows")
-    stream = counted.repartitionByRange("key").sortWithinPartitions("key")
+    # texts are read twice, to find the ranges and to fill them, as a table of all windows would be larger than the texts
+    stream = rows.mapInArrow(windows, "key string, n long").repartitionByRange("key").sortWithinPartitions("key")
     found = stream.mapInArrow(starts, "key string, n long").groupBy("key").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
     phrase = F.substring_index("key", "\n", -1)
     return found.select(F.substring("key", F.lit(1), F.length("key") - F.length(phrase) - 1).alias("lang"), phrase.alias("phrase"), "f")
