@@ -62,7 +62,7 @@ def word_hashes(flat: pa.Array) -> np.ndarray:
     place = np.arange(len(data)) - np.repeat(starts, np.diff(ends))
     value = _BYTE[place & 63, data]
     if (far := place > 63).any():
-        value[far] *= 2 * (place[far] >> 6) + 1
+        value[far] *= _ODD[0] ** (place[far] >> 6)  # every block of a long word has its own factor
     return np.add.reduceat(value, starts)
 
 
@@ -255,10 +255,11 @@ def near_copies_stage(spark: SparkSession, docs: DataFrame, tables: str) -> Data
     Every row takes part by itself, also if it repeats an id or has none.  Rows without words
     are copies only if they have the same id and text.
     """
-    rows = materialize(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = materialize(docs.select(row.alias("row"), "doc_id", "text", F.monotonically_increasing_id().alias("row_key")), "rows")
     blank = F.btrim(F.coalesce("text", F.lit("")), F.lit(SPACES)) == ""
     ids = rows.select("row_key", "doc_id", F.when(blank & F.col("doc_id").isNotNull(), F.struct("doc_id", "text")).alias("same"))
     groups = link_near_copies(rows, "row_key").withColumnRenamed("id", "row_key").join(ids, "row_key").groupBy(
         "same", F.when(F.col("same").isNull(), F.col("component")).alias("component"))
     keep = groups.agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("kept")).select("kept.row_key")
-    return rows.join(keep, "row_key", "left_semi").drop("row_key")
+    return rows.join(keep, "row_key", "left_semi").select("row.*")

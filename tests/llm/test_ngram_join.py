@@ -85,3 +85,24 @@ def test_stage_keeps_one_row_of_repeated_rows_and_rows_without_id(spark):
     kept = near_copies_stage(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, [(2, a), (3, b), (None, c), (None, d), (5, None), (6, ""), (7, "")]))
+
+
+def test_long_words_with_blocks_exchanged_have_other_hashes():
+    import pyarrow as pa
+
+    from hackney.llm.ngram_join import word_hashes
+
+    blocks = ["x" * 64, "y" * 64, "z" * 64]
+    words = ["".join(blocks[i] for i in order) for order in ((0, 1, 1, 0), (1, 0, 0, 1), (0, 1, 2, 0), (0, 2, 1, 0), (0, 0, 1, 1))]
+    assert len(set(word_hashes(pa.array(words)).tolist())) == len(words)
+    assert word_hashes(pa.array(["a", words[0]]))[1] == word_hashes(pa.array(words))[0]
+
+
+def test_stage_keeps_columns_of_any_name(spark):
+    from hackney.llm.ngram_join import near_copies_stage
+
+    text = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(1, text, 7, "a"), (2, text, 8, "b"), (3, "other words", 9, "c")], "doc_id long, text string, row_key int, row string")
+    got = near_copies_stage(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect())) == [(1, text, 7, "a"), (3, "other words", 9, "c")]
