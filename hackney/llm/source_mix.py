@@ -65,7 +65,7 @@ def _edge(rows: DataFrame, bucket: str) -> DataFrame:
     wanted there (``rest``) and the bucket's own size."""
     sums = rows.groupBy("source", bucket, "wanted").agg(F.sum("size").alias("held"))
     before = F.sum("held").over(Window.partitionBy("source").orderBy(bucket)) - F.col("held")
-    return (sums.withColumn("before", before).where("before <= wanted AND wanted < before + held")
+    return (sums.withColumn("before", before).where("wanted > 0 AND before <= wanted AND wanted < before + held")
             .select("source", F.col(bucket).alias("edge"), (F.col("wanted") - F.col("before")).alias("rest"), "held"))
 
 

@@ -93,3 +93,10 @@ def test_mix_reaches_its_targets_and_repeats(spark):
 
 def mix_size():
     return F.expr("size(filter(split(row.text, ' '), x -> x != ''))")
+
+
+def test_no_text_is_taken_more_often_than_allowed(spark):
+    rows = [(i, "a b c" if i % 2 else "", "small") for i in range(40)] + [(100 + i, "a b c " * 50, "large") for i in range(40)]
+    mix = take_from_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1, 50))
+    # the small source is at its limit, and texts without words are no exception
+    assert {r["copies"] for r in mix.where("source = 'small'").collect()} == {3}
