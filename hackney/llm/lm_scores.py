@@ -153,8 +153,12 @@ class GatedModel:
             pace = rate * np.float32(np.sqrt(len(place) / (lanes * _WINDOW)))
             self.flat -= pace * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
 
-    def score(self, symbols: np.ndarray, counts: np.ndarray, start: int, window: int = 64) -> np.ndarray:
-        """Natural log-probability of each whole text; ``symbols`` holds the texts in order."""
+    def score(self, symbols: np.ndarray, counts: np.ndarray, start: int, states_at_once: int = 1 << 15) -> np.ndarray:
+        """Natural log-probability of each whole text; ``symbols`` holds the texts in order.
+
+        The softmax takes windows of about ``states_at_once`` states, which bounds its memory: few steps while
+        many texts go on, and many once only long ones do.
+        """
         p = self.parts(self.flat)
         order = np.argsort(-counts, kind="stable")
         begin, length = (np.cumsum(counts) - counts)[order], counts[order]
@@ -162,6 +166,7 @@ class GatedModel:
         h, last = np.zeros((len(counts), _HIDDEN), np.float32), np.full(len(counts), start)
         at = 0
         while at < (length[0] if len(length) else 0):
+            window = max(1, states_at_once // int(np.searchsorted(-length, -at)))
             states, targets, owner = [], [], []
             for t in range(at, min(at + window, int(length[0]))):
                 live = int(np.searchsorted(-length, -t))
