@@ -119,7 +119,8 @@ def test_corpus_pipeline(spark, folder, texts):
     got = corpus_pipeline.run(spark, folder)
     rows = got.collect()
     assert {"doc_id", "piece_ids", "n_pieces"} <= set(got.columns)
-    left = {r["doc_id"] for r in rows}
+    # of exact copies, all but one have lost their lines before copies are looked for
+    left = {r["doc_id"] for r in rows if r["n_pieces"]}
     assert left and left <= set(texts)
     # the copies of documents that stay are gone
     assert len(left & {7, 65, 66}) <= 1 and all(len(left & {i, 60 + i}) <= 1 for i in range(5))
