@@ -17,8 +17,10 @@ that are made of frequent members are large families of near copies.  A family h
 the members that most of its sets hold, and each set is described by its difference from
 the core.  One set, the hub, has the most room left for differences: two sets that share none
 of their differences can only be linked if the hub is linked to them too.  So links with the
-hub join most of a family in a number of steps that grows with its size, and whatever is not
-linked to the hub shares differences with its partners and is found by prefixes of them.
+hub join most of a family in a number of steps that grows with its size.  Whatever is not
+linked to the hub must share a number of differences with a partner.  Differences that no
+other set of the family has can't be shared, so most such sets turn out to have no partner
+at all, and the rest are found by prefixes of the differences that several sets have.
 The core only decides how short the differences are, never the result, so a few sets of
 the family are enough to find it.
 
@@ -138,38 +140,32 @@ def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _cores(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """``(y, core, some)`` per family: what most of its sets hold, and what several hold."""
+    """``(y, core)`` per family: what most of a few of its sets hold."""
     every = F.greatest(F.lit(1), F.floor(F.col("m") / CORE_SETS))
     sizes = members.groupBy("y").agg(F.count(F.lit(1)).alias("m"))
     asked = members.join(sizes, "y").where(F.pmod(F.xxhash64("x"), every) == 0).select("x", "y")
     held = asked.join(sets.select(F.col("id").alias("x"), F.explode("members").alias("t")), "x").groupBy("y", "t").agg(
-        F.count(F.lit(1)).alias("held")).where("held > 1")
-    most = 2 * F.col("held") > F.col("m")
-    return held.join(asked.groupBy("y").agg(F.count(F.lit(1)).alias("m")), "y").groupBy("y").agg(
-        F.collect_list(F.when(most, F.col("t"))).alias("core"), F.collect_list(F.when(~most, F.col("t"))).alias("some"))
+        F.count(F.lit(1)).alias("held")).groupBy("y").agg(F.collect_list(F.when(F.col("held") > 1, F.struct("t", "held"))).alias("held"))
+    return held.join(asked.groupBy("y").agg(F.count(F.lit(1)).alias("m")), "y").select(
+        "y", F.expr("transform(filter(held, h -> 2 * h.held > m), h -> h.t)").alias("core"))
 
 
 def _family_pairs(crowded: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Links with the hubs, and candidate pairs within families.
 
     ``crowded`` has ``x, n, f`` and ``frequent``: the frequent members by which x may meet others.
+    Two sets link if their rooms and ``each`` for every difference they share add up to 0 or more.
     """
+    each = 2 * (100 + percent)
     meets = crowded.select("x", "f", F.explode("frequent").alias("t"))
     # a family is named after the set with the most frequent members
     names = meets.groupBy("t").agg(F.max(F.struct("f", "x")).alias("top")).select("t", F.col("top.x").alias("y"))
     members = materialize(meets.join(names, "t").select("x", "y").distinct(), "family_members")
-    none = F.array().cast("array<bigint>")
+    core = F.coalesce("core", F.array().cast("array<bigint>"))
     apart = members.join(sets.select(F.col("id").alias("x"), F.col("members").alias("x_set")), "x").join(_cores(members, sets), "y", "left").select(
-        "x", "y", F.size("x_set").cast("long").alias("n"), F.coalesce("some", none).alias("some"),
-        F.array_except("x_set", F.coalesce("core", none)).alias("more"), F.array_except(F.coalesce("core", none), "x_set").alias("less"))
-    # rare differences come first in the order, so that the prefixes meet few others
-    order = F.concat(F.sort_array(F.array_except("more", "some")), F.sort_array("less"), F.sort_array(F.array_intersect("more", "some")))
-    apart = apart.select("x", "y", "n", order.alias("diff"), (F.size("more") + F.size("less")).cast("long").alias("d"))
-    # x and a partner share at least ``least`` differences, as they differ in ``far`` members at most
-    least = F.greatest(F.lit(1), F.col("d") - F.floor(F.col("n") * (100 - percent) / percent))
-    need = F.least(F.lit(3), least)
-    apart = materialize(apart.select("x", "y", "n", "d", need.alias("need"), F.slice("diff", F.lit(1), (F.col("d") - least + need).cast("int")).alias("us"),
-                                     ((100 - percent) * F.col("n") - (100 + percent) * F.col("d")).alias("room")), "differences")
+        "x", "y", F.size("x_set").cast("long").alias("n"), F.concat(F.array_except("x_set", core), F.array_except(core, "x_set")).alias("diff"))
+    apart = apart.withColumn("d", F.size("diff").cast("long"))
+    apart = materialize(apart.withColumn("room", (100 - percent) * F.col("n") - (100 + percent) * F.col("d")), "differences")
     hubs = apart.groupBy("y").agg(F.max(F.struct("room", "x", "n", "d")).alias("hub"))
     with_hub = apart.join(checked_broadcast(hubs), "y").select("x", "y", "room", "hub", "n", "d")
     sure = F.col("room") + F.col("hub.room") >= 0
@@ -178,15 +174,25 @@ def _family_pairs(crowded: DataFrame, sets: DataFrame, percent: int) -> tuple[Da
     linked = with_hub.where(sure | (F.col("x") == F.col("hub.x"))).select("x", "y", F.col("hub.x").alias("hub")).union(
         _with_sets(doubtful, sets).where(_linked(percent)).select("x", F.col("family").alias("y"), F.col("y").alias("hub")))
     linked = materialize(linked, "hub_links")
-    index = apart.join(linked.withColumn("linked", F.lit(True)), ["x", "y"], "left").select(
-        "y", "x", F.coalesce("linked", F.lit(False)).alias("linked"), "need", F.explode("us").alias("u"))
+
+    # only differences that another set of the family has too can be shared
+    single = apart.select("y", "x", F.explode("diff").alias("u"))
+    shared = single.join(single.groupBy("y", "u").agg(F.count(F.lit(1)).alias("held")).where("held > 1"), ["y", "u"]).groupBy("y", "x").agg(
+        F.sort_array(F.collect_list(F.struct("held", "u"))).alias("us"), F.count(F.lit(1)).alias("q"))
+    # no partner has more room than the hub, and only sets that aren't linked to it look for partners: they have less room than it lacks
+    lack = F.when(F.col("linked"), F.col("hub.room") + 1 - F.col("room")).otherwise(-F.col("room") - F.col("hub.room"))
+    least = F.greatest(F.lit(1), F.ceil(lack / each))
+    index = with_hub.join(linked.select("x", "y", F.lit(True).alias("linked")), ["x", "y"], "left").fillna(False, ["linked"]).join(
+        shared, ["x", "y"]).withColumn("least", least).where("q >= least").withColumn("need", F.least(F.lit(3), "least"))
+    index = index.select("y", "x", "linked", "need", "room", "q", F.explode(F.slice("us.u", F.lit(1), (F.col("q") - F.col("least") + F.col("need")).cast("int"))).alias("u"))
     index = materialize(index, "difference_index")
-    other = index.select("y", "u", F.col("x").alias("z"), F.col("linked").alias("z_linked"), F.col("need").alias("z_need"))
-    found = (index.where("NOT linked").join(other, ["y", "u"]).where("x != z AND (z_linked OR x < z)")
-             .groupBy("y", "x", "z").agg(F.count(F.lit(1)).alias("both"), F.first(F.least("need", "z_need")).alias("need"))
+    other = index.select("y", "u", *[F.col(c).alias(f"z_{c}") for c in ("x", "linked", "need", "room", "q")])
+    found = (index.where("NOT linked").join(other, ["y", "u"]).where("x != z_x AND (z_linked OR x < z_x)")
+             .where(F.col("room") + F.col("z_room") + each * F.least("q", "z_q") >= 0)
+             .groupBy("y", "x", "z_x").agg(F.count(F.lit(1)).alias("both"), F.first(F.least("need", "z_need")).alias("need"))
              .where("both >= need"))
     return (linked.where("x != hub").select("x", F.col("hub").alias("y")),
-            found.select(F.least("x", "z").alias("x"), F.greatest("x", "z").alias("y")))
+            found.select(F.least("x", "z_x").alias("x"), F.greatest("x", "z_x").alias("y")))
 
 
 def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80,
