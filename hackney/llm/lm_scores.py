@@ -7,8 +7,8 @@ however rare its words.  The softmax is factored into classes of 64 symbols and
 the counted frequencies.
 
 Training is truncated backpropagation in numpy, over every token of every training document.
-The documents of a partition stand one after another in lanes that are learned side by side,
-window by window, and each document's state goes on from window to window.  Each partition
+The documents of a partition stand one after another in equal lanes that are learned side by
+side, window by window, and a document's state goes on from window to window of its lane.  Each partition
 trains a copy of the network, and Spark averages the copies after every round.  Scoring runs the documents of a batch side by side,
 window by window, and carries each one's state from window to window to its end.
 """
@@ -32,6 +32,7 @@ HEAD_WORDS = 2000
 KNOWN_WORDS = 200_000
 ROUNDS = 3
 _WINDOW = 24
+_STEPS = 300
 _GROUPS = 32
 _CLASS = 64
 _HIDDEN = 16
@@ -44,8 +45,9 @@ class GatedModel:
     def __init__(self, symbol_counts: np.ndarray, seed: int = 1):
         self.classes = -(-len(symbol_counts) // _CLASS)
         size = self.classes * _CLASS
-        self.shapes = {"x": (size, 3 * _HIDDEN), "u": (_HIDDEN, 3 * _HIDDEN), "c": (self.classes, _HIDDEN), "cb": (self.classes,),
-                       "w": (self.classes, _CLASS, _HIDDEN), "wb": (self.classes, _CLASS)}
+        # the last column of c and w belongs to a constant input
+        self.shapes = {"x": (size, 3 * _HIDDEN), "u": (_HIDDEN, 3 * _HIDDEN), "c": (self.classes, _HIDDEN + 1),
+                       "w": (self.classes, _CLASS, _HIDDEN + 1)}
         random = np.random.default_rng(seed)
         self.flat = np.zeros(sum(map(np.prod, self.shapes.values())), np.float32)
         p = self.parts(self.flat)
@@ -54,8 +56,8 @@ class GatedModel:
         counts = np.zeros(size)
         counts[: len(symbol_counts)] = symbol_counts
         counts = counts.reshape(self.classes, _CLASS) + 1e-3
-        p["cb"][:] = np.log(counts.sum(1) / counts.sum())
-        p["wb"][:] = np.log(counts / counts.sum(1, keepdims=True))
+        p["c"][:, -1] = np.log(counts.sum(1) / counts.sum())
+        p["w"][:, :, -1] = np.log(counts / counts.sum(1, keepdims=True))
 
     def parts(self, flat: np.ndarray) -> dict[str, np.ndarray]:
         out, at = {}, 0
@@ -67,59 +69,71 @@ class GatedModel:
     @staticmethod
     def _gates(p: dict, symbol: np.ndarray, h: np.ndarray):
         x, g = p["x"][symbol], h @ p["u"]
-        zr = 1 / (1 + np.exp(-np.clip(x[:, : 2 * _HIDDEN] + g[:, : 2 * _HIDDEN], -30, 30)))
+        x[:, : 2 * _HIDDEN] += g[:, : 2 * _HIDDEN]
+        zr = 1 / (1 + np.exp(np.minimum(-x[:, : 2 * _HIDDEN], 60)))
         z, r = zr[:, :_HIDDEN], zr[:, _HIDDEN:]
-        n = np.tanh(x[:, 2 * _HIDDEN :] + r * g[:, 2 * _HIDDEN :])
+        n = x[:, 2 * _HIDDEN :] + r * g[:, 2 * _HIDDEN :]
+        n = 2 / (1 + np.exp(np.minimum(-2 * n, 60))) - 1  # the hyperbolic tangent, faster
         return z, r, n, g[:, 2 * _HIDDEN :], n + z * (h - n)
 
     @staticmethod
-    def _log_softmax(x: np.ndarray) -> np.ndarray:
-        x = x - x.max(1, keepdims=True)
-        return x - np.log(np.exp(x).sum(1, keepdims=True))
+    def _softmax(h: np.ndarray, weights: np.ndarray, target: np.ndarray, grad: np.ndarray | None) -> tuple[np.ndarray, np.ndarray | None]:
+        """Log-probability of each target; with ``grad``, adds to it and returns the states' gradient."""
+        x, hit = h @ weights.T, (np.arange(len(h)), target)
+        x -= x.max(1, keepdims=True)
+        found = x[hit]
+        np.exp(x, out=x)
+        total = x @ np.ones(x.shape[1], np.float32)
+        found -= np.log(total)
+        if grad is None:
+            return found, None
+        x /= total[:, None]
+        x[hit] -= 1
+        grad += x.T @ h
+        return found, x @ weights
 
     def log_probs(self, p: dict, h: np.ndarray, target: np.ndarray, grad: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log-probability of each target after state ``h``; with ``grad``, also the states' gradient."""
         group, within = np.divmod(target, _CLASS)
-        rows = np.arange(len(target))
-        by_class = self._log_softmax(h @ p["c"].T + p["cb"])
-        out, back = by_class[rows, group], None
-        if grad is not None:
-            error = np.exp(by_class)
-            error[rows, group] -= 1
-            grad["c"] += error.T @ h
-            grad["cb"] += error.sum(0)
-            back = error @ p["c"]
-        order = np.argsort(group, kind="stable")
-        ends = np.searchsorted(group[order], np.arange(self.classes + 1))
-        for k in range(self.classes):
-            if ends[k] == ends[k + 1]:
-                continue
-            own = order[ends[k] : ends[k + 1]]
-            by_word = self._log_softmax(h[own] @ p["w"][k].T + p["wb"][k])
-            hit = (np.arange(len(own)), within[own])
-            out[own] += by_word[hit]
+        order = np.argsort(group.astype(np.int16), kind="stable")
+        group, within = group[order], within[order]
+        states = np.ones((len(h), _HIDDEN + 1), np.float32)
+        states[:, :-1] = h[order]
+        found, ahead = self._softmax(states, p["c"], group, None if grad is None else grad["c"])
+        ends = np.searchsorted(group, np.arange(self.classes + 1))
+        for k in np.flatnonzero(np.diff(ends)):
+            own = slice(ends[k], ends[k + 1])
+            more, error = self._softmax(states[own], p["w"][k], within[own], None if grad is None else grad["w"][k])
+            found[own] += more
             if grad is not None:
-                error = np.exp(by_word)
-                error[hit] -= 1
-                grad["w"][k] += error.T @ h[own]
-                grad["wb"][k] += error.sum(0)
-                back[own] += error @ p["w"][k]
+                ahead[own] += error
+        out, back = np.empty_like(found), None
+        out[order] = found
+        if grad is not None:
+            back = np.empty_like(h)
+            back[order] = ahead[:, :-1]
         return out, back
 
-    def train(self, symbols: np.ndarray, counts: np.ndarray, start: int, lanes: int = 128, rate: float = 0.01) -> None:
-        """One pass over whole texts by Adam; ``symbols`` holds the texts in order, each with its end token."""
+    def train(self, symbols: np.ndarray, counts: np.ndarray, start: int, lanes: int = 256, rate: float = 0.01) -> None:
+        """One pass over whole texts by Adam; ``symbols`` holds the texts in order, each with its end token.
+
+        Lanes are equally long, so a very long text is learned in several of them at once.  Fewer tokens have fewer
+        lanes, for the sake of enough steps.
+        """
+        if not len(symbols):
+            return
+        lanes = min(lanes, 1 + len(symbols) // (_STEPS * _WINDOW))
         p, flat = self.parts(self.flat), np.zeros_like(self.flat)
         grad, mean, square = self.parts(flat), np.zeros_like(flat), np.zeros_like(flat)
         begin = np.cumsum(counts) - counts
         before, goes_on = np.roll(symbols, 1), np.ones((len(symbols), 1), np.float32)
         before[begin], goes_on[begin] = start, 0
-        # a lane is a run of whole texts
-        first = begin[np.flatnonzero(np.diff(begin * lanes // max(1, len(symbols)), prepend=-1))]
-        length = np.diff(first, append=len(symbols))
+        bounds = np.arange(lanes + 1) * len(symbols) // lanes
+        length = np.diff(bounds)
         order = np.argsort(-length, kind="stable")
-        first, length = first[order], length[order]
+        first, length = bounds[order], length[order]
         h = np.zeros((len(first), _HIDDEN), np.float32)
-        for step, at in enumerate(range(0, int(length[0]) if len(length) else 0, _WINDOW), 1):
+        for step, at in enumerate(range(0, int(length[0]), _WINDOW), 1):
             flat[:] = 0
             kept, states, places = [], [], []
             for t in range(at, min(at + _WINDOW, int(length[0]))):
