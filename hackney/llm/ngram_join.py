@@ -42,6 +42,7 @@ from hackney.operators.joins import checked_broadcast
 
 COMMON = 64
 CORE_SETS = 16
+SPARE = 8  # differences that prefixes of sets far from a core have in common, so that the rarest can be picked
 _RANDOM = np.random.default_rng(20_011)
 _BYTE = _RANDOM.integers(-(2**63), 2**63 - 1, (64, 256), dtype=np.int64)
 _ODD = _RANDOM.integers(-(2**63), 2**63 - 1, 64, dtype=np.int64) | 1
@@ -140,14 +141,14 @@ def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _cores(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """``(y, core)`` per family: what most of a few of its sets hold."""
+    """``(y, core, often)`` per family: what most of a few of its sets hold, and what else several of them do."""
     every = F.greatest(F.lit(1), F.floor(F.col("m") / CORE_SETS))
     sizes = members.groupBy("y").agg(F.count(F.lit(1)).alias("m"))
     asked = members.join(sizes, "y").where(F.pmod(F.xxhash64("x"), every) == 0).select("x", "y")
     held = asked.join(sets.select(F.col("id").alias("x"), F.explode("members").alias("t")), "x").groupBy("y", "t").agg(
         F.count(F.lit(1)).alias("held")).groupBy("y").agg(F.collect_list(F.when(F.col("held") > 1, F.struct("t", "held"))).alias("held"))
     return held.join(asked.groupBy("y").agg(F.count(F.lit(1)).alias("m")), "y").select(
-        "y", F.expr("transform(filter(held, h -> 2 * h.held > m), h -> h.t)").alias("core"))
+        "y", *[F.expr(f"transform(filter(held, h -> 2 * h.held {size} m), h -> h.t)").alias(name) for name, size in (("core", ">"), ("often", "<="))])
 
 
 def _family_pairs(crowded: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -161,9 +162,12 @@ def _family_pairs(crowded: DataFrame, sets: DataFrame, percent: int) -> tuple[Da
     # a family is named after the set with the most frequent members
     names = meets.groupBy("t").agg(F.max(F.struct("f", "x")).alias("top")).select("t", F.col("top.x").alias("y"))
     members = materialize(meets.join(names, "t").select("x", "y").distinct(), "family_members")
-    core = F.coalesce("core", F.array().cast("array<bigint>"))
+    core, often = (F.coalesce(c, F.array().cast("array<bigint>")) for c in ("core", "often"))
+    added = F.array_except("x_set", core)
     apart = members.join(sets.select(F.col("id").alias("x"), F.col("members").alias("x_set")), "x").join(_cores(members, sets), "y", "left").select(
-        "x", "y", F.size("x_set").cast("long").alias("n"), F.concat(F.array_except("x_set", core), F.array_except(core, "x_set")).alias("diff"))
+        "x", "y", F.size("x_set").cast("long").alias("n"),
+        F.concat(*map(F.sort_array, (F.array_except(added, often), F.array_intersect(added, often), F.array_except(core, "x_set")))).alias("diff"))
+    # differences are in one order in all sets of a family, those that few others have first
     apart = apart.withColumn("d", F.size("diff").cast("long"))
     apart = materialize(apart.withColumn("room", (100 - percent) * F.col("n") - (100 + percent) * F.col("d")), "differences")
     hubs = apart.groupBy("y").agg(F.max(F.struct("room", "x", "n", "d")).alias("hub"))
@@ -175,20 +179,24 @@ def _family_pairs(crowded: DataFrame, sets: DataFrame, percent: int) -> tuple[Da
         _with_sets(doubtful, sets).where(_linked(percent)).select("x", F.col("family").alias("y"), F.col("y").alias("hub")))
     linked = materialize(linked, "hub_links")
 
-    # only differences that another set of the family has too can be shared
-    single = apart.select("y", "x", F.explode("diff").alias("u"))
-    shared = single.join(single.groupBy("y", "u").agg(F.count(F.lit(1)).alias("held")).where("held > 1"), ["y", "u"]).groupBy("y", "x").agg(
-        F.sort_array(F.collect_list(F.struct("held", "u"))).alias("us"), F.count(F.lit(1)).alias("q"))
-    # no partner has more room than the hub, and only sets that aren't linked to it look for partners: they have less room than it lacks
+    # No partner has more room than the hub, and only sets that aren't linked to it look for partners: they have less room than it lacks.
+    # Linked sets of n members differ in (100 - percent) * n / percent at most, so all other differences from the core are shared.
     lack = F.when(F.col("linked"), F.col("hub.room") + 1 - F.col("room")).otherwise(-F.col("room") - F.col("hub.room"))
-    least = F.greatest(F.lit(1), F.ceil(lack / each))
-    index = with_hub.join(linked.select("x", "y", F.lit(True).alias("linked")), ["x", "y"], "left").fillna(False, ["linked"]).join(
-        shared, ["x", "y"]).withColumn("least", least).where("q >= least").withColumn("need", F.least(F.lit(3), "least"))
-    index = index.select("y", "x", "linked", "need", "room", "q", F.explode(F.slice("us.u", F.lit(1), (F.col("q") - F.col("least") + F.col("need")).cast("int"))).alias("u"))
+    least = F.greatest(F.lit(1), F.ceil(lack / each), F.col("d") - F.expr(f"{100 - percent} * n div {percent}"))
+    seekers = with_hub.join(linked.select("x", "y", F.lit(True).alias("linked")), ["x", "y"], "left").fillna(False, ["linked"]).withColumn(
+        "least", least).where("d >= least").withColumn("sure", F.least(F.lit(SPARE), "least"))
+    # only differences that another set of the family has too can be shared
+    single = materialize(seekers.join(apart.select("x", "y", "diff"), ["x", "y"]).select("y", "x", "n", "d", "linked", "room", "sure", F.explode(
+        F.slice("diff", F.lit(1), (F.col("d") - F.col("least") + F.col("sure")).cast("int"))).alias("u")), "single_differences")
+    shared = single.join(single.groupBy("y", "u").agg(F.count(F.lit(1)).alias("held")).where("held > 1"), ["y", "u"]).groupBy(
+        "y", "x", "n", "d", "linked", "room", "sure").agg(F.sort_array(F.collect_list(F.struct("held", "u"))).alias("us"), F.count(F.lit(1)).alias("q"))
+    index = shared.where("q >= sure").withColumn("need", F.least(F.lit(3), "sure"))
+    index = index.select("y", "x", "n", "d", "linked", "need", "room", F.explode(
+        F.slice("us.u", F.lit(1), (F.col("q") - F.col("sure") + F.col("need")).cast("int"))).alias("u"))
     index = materialize(index, "difference_index")
-    other = index.select("y", "u", *[F.col(c).alias(f"z_{c}") for c in ("x", "linked", "need", "room", "q")])
+    other = index.select("y", "u", *[F.col(c).alias(f"z_{c}") for c in ("x", "n", "d", "linked", "need", "room")])
     found = (index.where("NOT linked").join(other, ["y", "u"]).where("x != z_x AND (z_linked OR x < z_x)")
-             .where(F.col("room") + F.col("z_room") + each * F.least("q", "z_q") >= 0)
+             .where(F.col("room") + F.col("z_room") + each * F.least("d", "z_d") >= 0)
              .groupBy("y", "x", "z_x").agg(F.count(F.lit(1)).alias("both"), F.first(F.least("need", "z_need")).alias("need"))
              .where("both >= need"))
     return (linked.where("x != hub").select("x", F.col("hub").alias("y")),
