@@ -6,8 +6,8 @@ one piece, and a row of pieces is the model's own encoding if every two neighbou
 the search steps through the characters, keeps the piece that ends at each place, and takes
 the candidate that agrees with the piece before it.
 
-No piece goes on after the end of a word, so texts are cut there and every distinct word is
-encoded once per batch.  Words of one length advance together: rolling hashes of all their
+No piece goes on after the end of a word, or holds two characters side by side that no merge
+joins, so texts are cut there and every distinct word is encoded once per batch.  Words of one length advance together: rolling hashes of all their
 substrings are looked up among the sorted hashes of the pieces, the valid candidate wins, and
 backpointers give the pieces.  The ids equal those of the model's own library.
 """
@@ -28,6 +28,7 @@ from hackney.llm.common import chunks, table
 _STEP = np.int64(0x5851F42D4C957F2D)
 _SPACE = "▁"
 KEPT_WORDS = 1_500_000
+PROBES = 65_536
 _NEVER = np.int64(2**62)
 
 
@@ -61,6 +62,8 @@ class PieceModel:
         if any(_SPACE in self.pieces[i].lstrip(_SPACE) for i in own):
             raise ValueError("a piece of this model goes on after a word's end")
         score = np.array([model.get_score(i) for i in range(size)])
+        if (score[own] % 1).any():
+            raise ValueError("not a byte-pair model: its scores are no merge order")
         self.rank = np.where([len(p) == 1 for p in self.pieces], -1, -score).astype(np.int64)  # characters need no merge
         self.length = np.array([len(p) for p in self.pieces])
         self.longest = int(self.length[own].max())
@@ -75,6 +78,10 @@ class PieceModel:
         self.maybe[self.keys.view(np.uint64) >> np.uint64(44)] = True
         self.known = np.zeros(0x110000, bool)
         self.known[[ord(self.pieces[i]) for i in own if self.length[i] == 1]] = True
+        self.beside = np.zeros(1 << 20, bool)
+        for i in own:
+            piece = _codes(self.pieces[i])
+            self.beside[self._pair(piece[:-1], piece[1:])] = True
         self.left, self.right = np.full(size, -1), np.full(size, -1)
         number = {self.pieces[i]: i for i in own}
         self.usable = np.zeros(size, bool)
@@ -83,6 +90,11 @@ class PieceModel:
         self.answers = None  # made where it is used, not sent to tasks
         self.forget()
 
+    @staticmethod
+    def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The slot of two neighbouring characters in ``beside``; pairs that share one at worst miss a cut."""
+        return (a * np.uint32(0x9E3779B1) + b * np.uint32(0x85EBCA6B)) >> np.uint32(12)
+
     def _split(self, i: int, number: dict[str, int]) -> bool:
         """Find the last merge that makes a piece; false if merging never arrives at it."""
         parts = list(self.pieces[i])
@@ -151,15 +163,18 @@ class PieceModel:
         for j, c in enumerate(_spread(codes.T)):
             rolled[j + 1] = rolled[j] * _STEP + c
         last, back = np.full((width + 1, n), -1), np.zeros((width + 1, n), np.int64)
+        at_once = max(1, PROBES // n)  # few long words look up all pieces that end at a place together
         for j in range(1, width + 1):
-            for i in range(max(0, j - self.longest), j):
-                piece = self.find(rolled[j] - rolled[i] * self.power[j - i])
-                row = np.flatnonzero(piece >= 0)
-                row = row[self.usable[piece[row]] & (last[j, row] < 0)]
-                if i:
-                    row = row[last[i, row] >= 0]
-                    row = row[self.agree(last[i, row], piece[row])]
-                last[j, row], back[j, row] = piece[row], i
+            for low in range(max(0, j - self.longest), j, at_once):
+                starts = np.arange(low, min(low + at_once, j))
+                piece = self.find((rolled[j] - rolled[starts] * self.power[j - starts][:, None]).ravel())
+                hit = np.flatnonzero(piece >= 0)
+                piece, i, row = piece[hit], low + hit // n, hit % n
+                open_ = self.usable[piece] & (last[j, row] < 0) & ((i == 0) | (last[i, row] >= 0))
+                piece, i, row = piece[open_], i[open_], row[open_]
+                fits = i == 0
+                fits[~fits] = self.agree(last[i[~fits], row[~fits]], piece[~fits])
+                last[j, row[fits]], back[j, row[fits]] = piece[fits], i[fits]
         steps, at, rows = [], np.full(n, width), np.arange(n)
         while at.any():
             steps.append(np.where(at > 0, last[at, rows], -1))
@@ -177,7 +192,7 @@ class PieceModel:
             return np.zeros(0, np.int64), np.zeros(len(texts), np.int64)
         text_start = np.cumsum([0, *map(len, marked)])
         space, alone = codes == ord(_SPACE), ~self.known[codes]
-        cut = np.concatenate([[True], (space[1:] & ~space[:-1]) | alone[1:] | alone[:-1]])
+        cut = np.concatenate([[True], (space[1:] & ~space[:-1]) | alone[1:] | alone[:-1] | ~self.beside[self._pair(codes[:-1], codes[1:])]])
         cut[text_start[:-1][text_start[:-1] < len(codes)]] = True
         start = np.flatnonzero(cut)
         length = np.diff(np.append(start, len(codes)))

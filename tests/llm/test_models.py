@@ -30,6 +30,30 @@ def test_piece_ids_equal_the_library_and_decode(spark):
         assert r.decoded == (TEXTS[r.id] or "")
 
 
+
+def test_very_long_words_have_the_library_ids():
+    from sentencepiece import SentencePieceProcessor
+
+    library = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    r = random.Random(8)
+    letters = "".join(r.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(100_000))
+    texts = [letters, "a" * 5_000, "".join(chr(r.randrange(0x4E00, 0x5200)) for _ in range(5_000)), "theword" * 700 + "語" * 9, letters[:40]]
+    ids, counts = load_model().encode(texts)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == library.encode(texts)
+
+
+def test_models_whose_scores_are_no_merge_order_are_refused(monkeypatch):
+    import sentencepiece
+
+    class Likelihoods(sentencepiece.SentencePieceProcessor):
+        def get_score(self, i):
+            return -1.5 * i
+
+    monkeypatch.setattr(sentencepiece, "SentencePieceProcessor", Likelihoods)
+    with pytest.raises(ValueError, match="byte-pair"):
+        load_model()
+
+
 def test_token_counts_equal_greedy_longest_match(spark):
     first, later = ["un", "una", "aff", "a", "able", "b", "ab"], ["a", "aff", "able", "ffa", "b", "bl", "e"]
     vocabulary = {"[UNK]": 0}
