@@ -1,8 +1,8 @@
 """Text search over the feed from an index that is built once.
 
-The index is a folder with two tables: ``words`` has, for every word of every line, how often it stands there,
-the line's length and the word's weight; it is sorted by word, so a search reads the few parts of files that
-hold its words.  ``lines`` has the number of lines and their mean length.
+The index is a folder with three tables: ``words`` has, for every word of every line, how often it stands there
+and the line's length; each of its files is sorted by word, so a search reads the few parts of files that
+hold its words.  ``word_lines`` has the number of lines of every word, ``lines`` the number of all lines and their mean length.
 """
 
 from __future__ import annotations
@@ -22,13 +22,22 @@ SATURATION, LENGTH_SHARE = 1.2, 0.75
 def build_index(lines: DataFrame, index: str) -> None:
     """Write the index of ``lines`` (``seq``, ``line``) to the new folder ``index``."""
     spark = lines.sparkSession
-    split = lines.select("seq", tokens_array("line").alias("tokens")).where(F.size("tokens") > 0)
-    split.agg(F.count(F.lit(1)).alias("lines"), F.avg(F.size("tokens")).alias("mean_words")).write.parquet(f"{index}/lines")
-    # a line's words are counted in the line, without moving them
-    once = split.select("seq", F.size("tokens").alias("line_words"), "tokens", F.explode(F.array_distinct("tokens")).alias("word"))
-    stands = once.select("word", "seq", F.size(F.filter("tokens", lambda t: t == F.col("word"))).alias("times"), "line_words")
-    stands.repartitionByRange("word", "seq").sortWithinPartitions("word", "seq").write.parquet(f"{index}/words")
-    spark.read.parquet(f"{index}/words").groupBy("word").agg(F.count(F.lit(1)).alias("lines")).write.parquet(f"{index}/word_lines")
+    # a feed may lie in a few large files, so its lines are dealt out first; from there on no line's words are moved
+    split = lines.select("seq", "line").repartition("seq").select("seq", F.sort_array(tokens_array("line")).alias("tokens"))
+    # in sorted order a word's repeats stand together, so where each word starts also tells how often it stands there
+    new = lambda i: (i == 0) | (F.get("tokens", i) != F.get("tokens", i - 1))
+    starts = F.when(F.size("tokens") > 0, F.filter(F.sequence(F.lit(0), F.size("tokens") - 1), new))
+    once = split.select("seq", "tokens", F.size("tokens").alias("line_words"), starts.alias("starts")).select(
+        "seq", "tokens", "line_words", "starts", F.posexplode_outer("starts").alias("nth", "start")).where("start IS NOT NULL")
+    stands = once.select(F.get("tokens", "start").alias("word"), "seq", (F.coalesce(F.get("starts", F.col("nth") + 1), "line_words") - F.col("start")).alias("times"),
+                         "line_words", (F.col("nth") == 0).alias("first"))
+    stands.sortWithinPartitions("word", "seq").write.parquet(f"{index}/words")
+    held = spark.read.parquet(f"{index}/words").groupBy("word").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("times").alias("times"), F.count_if("first").alias("first_in"))
+    held.write.parquet(f"{index}/word_lines")
+    # every line has one first word
+    spark.read.parquet(f"{index}/word_lines").agg(F.coalesce(F.sum("first_in"), F.lit(0)).alias("lines"), (F.sum("times") / F.sum("first_in")).alias(
+        "mean_words")).write.parquet(f"{index}/lines")
 
 
 def search_index(spark: SparkSession, index: str, searches: tuple[str, ...] = SEARCHES, top: int = 10) -> DataFrame:
