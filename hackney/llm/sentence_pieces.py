@@ -244,6 +244,18 @@ class PieceModel:
         return b"".join([self.raw[i] for i in ids.tolist()]).decode("utf-8", "replace")[1:]
 
 
+def encode_batches(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
+    """``id, piece_ids, decoded`` for batches of ``id, text``."""
+    # encoding takes dozens of bytes for each character at once, so the texts come in small parts
+    for part in chunks(batches, "text", 2 << 20):
+        ids, counts = model.encode(part.column("text").fill_null("").to_pylist())
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        decoded = [model.decode(ids[a:b]) for a, b in zip(ends, ends[1:])]
+        yield pa.RecordBatch.from_arrays(
+            [part.column("id"), pa.ListArray.from_arrays(ends.astype(np.int32), ids.astype(np.int32)), pa.array(decoded, pa.string())],
+            names=["id", "piece_ids", "decoded"])
+
+
 def encode_texts(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, piece_ids, decoded)`` per row of ``docs``.
 
@@ -254,14 +266,7 @@ def encode_texts(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", tex
     kind = dict(docs.dtypes)[id_col]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batches, "text"):
-            own = shared.value
-            ids, counts = own.encode(part.column("text").fill_null("").to_pylist())
-            ends = np.concatenate([[0], np.cumsum(counts)])
-            decoded = [own.decode(ids[a:b]) for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.ListArray.from_arrays(ends.astype(np.int32), ids.astype(np.int32)), pa.array(decoded, pa.string())],
-                names=["id", "piece_ids", "decoded"])
+        return encode_batches(batches, shared.value)
 
     return docs.selectExpr(f"`{id_col}` id", f"`{text_col}` text").mapInArrow(run, f"id {kind}, piece_ids array<int>, decoded string")
 

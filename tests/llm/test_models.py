@@ -3,9 +3,11 @@
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -13,7 +15,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from hackney.llm.ann_curves import hilbert_keys, search
 from hackney.llm.lm_scores import GatedModel, score_documents
 from hackney.llm.quality_classifier import learn, score_texts
-from hackney.llm.sentence_pieces import encode_texts, load_model
+from hackney.llm.sentence_pieces import encode_batches, encode_texts, load_model
 from hackney.llm.token_counts import PieceCounter, count_tokens, piece_vocabulary
 
 TEXTS = ["", None, " ", "Plain words, and more words.", "two  spaces\n\nand\ttabs ", "naïve café über 日本語 😀 ok", "aaaaaaaaaa aaa", "a" * 5000, "same", "same",
@@ -42,6 +44,17 @@ def test_very_long_words_have_the_library_ids():
     assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == library.encode(texts)
 
 
+def test_encoding_a_large_batch_takes_bounded_memory():
+    texts = ["plain words and more of them " * 350] * 800  # 8 MB
+    model = load_model()
+    tracemalloc.start()
+    try:
+        found = sum(part.num_rows for part in encode_batches(iter([pa.record_batch({"id": range(800), "text": texts})]), model))
+        assert found == 800 and tracemalloc.get_traced_memory()[1] < 250e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_models_whose_scores_are_no_merge_order_are_refused(monkeypatch):
     import sentencepiece
 
