@@ -42,7 +42,7 @@ from hackney.operators.joins import checked_broadcast
 
 COMMON = 64
 CORE_SETS = 16
-SPARE = 8  # differences that prefixes of sets far from a core have in common, so that the rarest can be picked
+SPARE = 16  # differences that prefixes of sets far from a core have in common, so that the rarest can be picked
 _RANDOM = np.random.default_rng(20_011)
 _BYTE = _RANDOM.integers(-(2**63), 2**63 - 1, (64, 256), dtype=np.int64)
 _ODD = _RANDOM.integers(-(2**63), 2**63 - 1, 64, dtype=np.int64) | 1
@@ -186,17 +186,20 @@ def _family_pairs(crowded: DataFrame, sets: DataFrame, percent: int) -> tuple[Da
     seekers = with_hub.join(linked.select("x", "y", F.lit(True).alias("linked")), ["x", "y"], "left").fillna(False, ["linked"]).withColumn(
         "least", least).where("d >= least").withColumn("sure", F.least(F.lit(SPARE), "least"))
     # only differences that another set of the family has too can be shared
-    single = materialize(seekers.join(apart.select("x", "y", "diff"), ["x", "y"]).select("y", "x", "n", "d", "linked", "room", "sure", F.explode(
-        F.slice("diff", F.lit(1), (F.col("d") - F.col("least") + F.col("sure")).cast("int"))).alias("u")), "single_differences")
+    single = materialize(seekers.join(apart.select("x", "y", "diff"), ["x", "y"]).select(
+        "y", "x", "d", (F.col("least") - F.col("sure")).alias("unlisted"), "linked", "room", "sure", F.explode(
+            F.slice("diff", F.lit(1), (F.col("d") - F.col("least") + F.col("sure")).cast("int"))).alias("u")), "single_differences")
     shared = single.join(single.groupBy("y", "u").agg(F.count(F.lit(1)).alias("held")).where("held > 1"), ["y", "u"]).groupBy(
-        "y", "x", "n", "d", "linked", "room", "sure").agg(F.sort_array(F.collect_list(F.struct("held", "u"))).alias("us"), F.count(F.lit(1)).alias("q"))
+        "y", "x", "d", "unlisted", "linked", "room", "sure").agg(F.sort_array(F.collect_list(F.struct("held", "u"))).alias("us"), F.count(F.lit(1)).alias("q"))
     index = shared.where("q >= sure").withColumn("need", F.least(F.lit(3), "sure"))
-    index = index.select("y", "x", "n", "d", "linked", "need", "room", F.explode(
+    index = index.select("y", "x", "d", "q", "unlisted", "linked", "need", "room", F.explode(
         F.slice("us.u", F.lit(1), (F.col("q") - F.col("sure") + F.col("need")).cast("int"))).alias("u"))
     index = materialize(index, "difference_index")
-    other = index.select("y", "u", *[F.col(c).alias(f"z_{c}") for c in ("x", "n", "d", "linked", "need", "room")])
+    other = index.select("y", "u", *[F.col(c).alias(f"z_{c}") for c in ("x", "d", "q", "unlisted", "linked", "need", "room")])
+    # Lists follow one order, so what the shorter of two lists has of the shared differences is in both, and the rest is unlisted there.
+    most = F.least("d", "z_d", F.least("q", "z_q") + F.greatest("unlisted", "z_unlisted"))
     found = (index.where("NOT linked").join(other, ["y", "u"]).where("x != z_x AND (z_linked OR x < z_x)")
-             .where(F.col("room") + F.col("z_room") + each * F.least("d", "z_d") >= 0)
+             .where(F.col("room") + F.col("z_room") + each * most >= 0)
              .groupBy("y", "x", "z_x").agg(F.count(F.lit(1)).alias("both"), F.first(F.least("need", "z_need")).alias("need"))
              .where("both >= need"))
     return (linked.where("x != hub").select("x", F.col("hub").alias("y")),

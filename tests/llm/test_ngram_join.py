@@ -106,3 +106,25 @@ def test_stage_keeps_columns_of_any_name(spark):
     got = near_copies_stage(spark, docs, "")
     assert got.columns == docs.columns
     assert sorted(map(tuple, got.collect())) == [(1, text, 7, "a"), (3, "other words", 9, "c")]
+
+
+def test_texts_that_only_share_passages_are_no_candidates(spark, monkeypatch):
+    from hackney.llm import ngram_join
+
+    r = random.Random(7)
+    some = lambda n: ["".join(r.choice("abcdefghij") for _ in range(6)) for _ in range(n)]  # made-up words
+    shared, texts = some(60), []
+    for _ in range(20):
+        passage = some(60)
+        texts += [" ".join(shared + passage + some(60)) for _ in range(10)]
+    find, counts = ngram_join._family_pairs, []
+
+    def counted(*args):
+        links, near = find(*args)
+        counts.append(near.count())
+        return links, near
+
+    monkeypatch.setattr(ngram_join, "_family_pairs", counted)
+    found = link_near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), width=3, percent=90, common=8)
+    assert all(row.id == row.component for row in found.collect())
+    assert counts[0] < 20  # 900 pairs have a passage of their own
