@@ -42,6 +42,7 @@ from hackney.operators.joins import checked_broadcast
 
 COMMON = 64
 CORE_SETS = 16
+NUMBERS = 2_000_000  # row numbers that go to every task, about 130 MB; more are joined by a shuffle
 SPARE = 16  # differences that prefixes of sets far from a core have in common, so that the rarest can be picked
 _RANDOM = np.random.default_rng(20_011)
 _BYTE = _RANDOM.integers(-(2**63), 2**63 - 1, (64, 256), dtype=np.int64)
@@ -218,11 +219,14 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     of finding pairs: it never changes the result.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sets = materialize(_sets(docs, width, percent), "shingle_sets")
+    sets = materialize(_sets(docs, width, percent).withColumn("nr", F.monotonically_increasing_id()), "shingle_sets")
     known = sets.where("id IS NOT NULL AND n > 0")
-    same = known.groupBy("k1", "k2", "n").agg(F.min("id").alias("x"), F.count(F.lit(1)).alias("copies"), F.first("prefix").alias("prefix"))
-    single = materialize(same, "distinct_sets")
-    each = single.select("x", "n", F.explode("prefix").alias("t"))
+    same = known.groupBy("k1", "k2", "n").agg(F.min(F.struct("id", "nr")).alias("first"), F.count(F.lit(1)).alias("copies"))
+    single = materialize(same.select("k1", "k2", "n", F.col("first.id").alias("x"), F.col("first.nr").alias("kept"), "copies"), "distinct_sets")
+    # prefixes stay where they are: only the numbers of repeated sets travel
+    repeated = materialize(known.select("k1", "k2", "n", "nr").join(single.where("copies > 1").select("k1", "k2", "n", "kept"), ["k1", "k2", "n"])
+                           .where("nr != kept").select("nr"), "repeated_sets")
+    each = known.join(checked_broadcast(repeated, NUMBERS), "nr", "left_anti").select(F.col("id").alias("x"), "n", F.explode("prefix").alias("t"))
     nth = F.row_number().over(Window.partitionBy("t").orderBy("x"))
     # one more than ``common`` are enough to know a frequent member
     index = materialize(each.withColumn("nth", nth).where(F.col("nth") <= common + 1).groupBy("t")
@@ -273,10 +277,15 @@ def near_copies_stage(spark: SparkSession, docs: DataFrame, tables: str) -> Data
     are copies only if they have the same id and text.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    rows = materialize(docs.select(row.alias("row"), "doc_id", "text", F.monotonically_increasing_id().alias("row_key")), "rows")
+    rows = materialize(docs.select(row.alias("row"), F.monotonically_increasing_id().alias("row_key")), "rows")
+    texts = rows.select("row_key", F.col("row.doc_id").alias("doc_id"), F.col("row.text").alias("text"))
     blank = F.btrim(F.coalesce("text", F.lit("")), F.lit(SPACES)) == ""
-    ids = rows.select("row_key", "doc_id", F.when(blank & F.col("doc_id").isNotNull(), F.struct("doc_id", "text")).alias("same"))
-    groups = link_near_copies(rows, "row_key").withColumnRenamed("id", "row_key").join(ids, "row_key").groupBy(
-        "same", F.when(F.col("same").isNull(), F.col("component")).alias("component"))
-    keep = groups.agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("kept")).select("kept.row_key")
-    return rows.join(keep, "row_key", "left_semi").select("row.*")
+    ids = texts.select("row_key", "doc_id", F.when(blank & F.col("doc_id").isNotNull(), F.struct("doc_id", "text")).alias("same"))
+    members = materialize(link_near_copies(texts, "row_key").withColumnRenamed("id", "row_key").join(ids, "row_key").select(
+        "row_key", "doc_id", "same", F.when(F.col("same").isNull(), F.col("component")).alias("component")), "copy_groups")
+    groups = members.groupBy(F.col("same").alias("g_same"), F.col("component").alias("g_component")).agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("kept"), F.count(F.lit(1)).alias("size"))
+    copies = materialize(members.join(groups.where("size > 1"), F.expr("same <=> g_same AND component <=> g_component"))
+                         .where("row_key != kept.row_key").select("row_key"), "copies")
+    # the rows themselves are not shuffled, only the numbers of those that go
+    return rows.join(checked_broadcast(copies, NUMBERS), "row_key", "left_anti").select("row.*")

@@ -1,10 +1,13 @@
 """The shingle join against a comparison of all pairs, on made-up words."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from hackney.llm.ngram_join import link_near_copies, near_copies_stage
+from hackney.session import shared_dir
 
 
 def shingles(text, width):
@@ -128,3 +131,12 @@ def test_texts_that_only_share_passages_are_no_candidates(spark, monkeypatch):
     found = link_near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), width=3, percent=90, common=8)
     assert all(row.id == row.component for row in found.collect())
     assert counts[0] < 20  # 900 pairs have a passage of their own
+
+
+def test_stage_writes_less_than_twice_its_texts(spark):
+    r = random.Random(9)
+    texts = [" ".join("".join(r.choice("abcdefghij") for _ in range(6)) for _ in range(400)) for _ in range(800)]  # made-up words
+    written = lambda: sum(f.stat().st_size for f in Path(urlparse(shared_dir(spark)).path, "hackney").rglob("*.parquet"))
+    before = written()
+    assert near_copies_stage(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "").count() == len(texts)
+    assert written() - before < 2 * sum(map(len, texts))
