@@ -67,107 +67,148 @@ class GatedModel:
         return out
 
     @staticmethod
-    def _gates(p: dict, symbol: np.ndarray, h: np.ndarray):
-        x, g = p["x"][symbol], h @ p["u"]
-        x[:, : 2 * _HIDDEN] += g[:, : 2 * _HIDDEN]
-        zr = 1 / (1 + np.exp(np.minimum(-x[:, : 2 * _HIDDEN], 60)))
-        z, r = zr[:, :_HIDDEN], zr[:, _HIDDEN:]
-        n = x[:, 2 * _HIDDEN :] + r * g[:, 2 * _HIDDEN :]
-        n = 2 / (1 + np.exp(np.minimum(-2 * n, 60))) - 1  # the hyperbolic tangent, faster
-        return z, r, n, g[:, 2 * _HIDDEN :], n + z * (h - n)
+    def _gates(p: dict, x: np.ndarray, h: np.ndarray, kept: np.ndarray) -> np.ndarray:
+        """The states after ``h`` and the input ``x``, one text a column; ``kept`` takes what the gradient needs."""
+        zr, n, g = kept[: 2 * _HIDDEN], kept[2 * _HIDDEN : 3 * _HIDDEN], kept[3 * _HIDDEN :]
+        ahead = p["u"].T @ h
+        np.add(x[: 2 * _HIDDEN], ahead[: 2 * _HIDDEN], out=zr)
+        zr *= 0.5  # the logistic function by the hyperbolic tangent
+        np.tanh(zr, out=zr)
+        zr *= 0.5
+        zr += 0.5
+        g[:] = ahead[2 * _HIDDEN :]
+        np.multiply(zr[_HIDDEN:], g, out=n)
+        n += x[2 * _HIDDEN :]
+        np.tanh(n, out=n)
+        new = h - n
+        new *= zr[:_HIDDEN]
+        new += n
+        return new
 
     @staticmethod
-    def _softmax(h: np.ndarray, weights: np.ndarray, target: np.ndarray, grad: np.ndarray | None) -> tuple[np.ndarray, np.ndarray | None]:
-        """Log-probability of each target; with ``grad``, adds to it and returns the states' gradient."""
-        x, hit = h @ weights.T, (np.arange(len(h)), target)
-        x -= x.max(1, keepdims=True)
+    def _softmax(states: np.ndarray, parts: list, target: np.ndarray, back: np.ndarray | None) -> np.ndarray:
+        """Log-probability of each target, one state a column; with ``back``, adds to it the states' gradient.
+
+        ``parts`` has a range of columns, its weights and their gradient to add to.  Only the products go part by part.
+        """
+        x, hit = np.empty((len(parts[0][1]), len(target)), np.float32), (target, np.arange(len(target)))
+        for own, weights, _ in parts:
+            np.matmul(weights, states[:, own], out=x[:, own])
+        # states are between -1 and 1, so small weights can't make the exponentials overflow or vanish
+        if max(float(np.abs(weights).sum(1).max()) for _, weights, _ in parts) > 60:
+            x -= x.max(0)
         found = x[hit]
         np.exp(x, out=x)
-        total = x @ np.ones(x.shape[1], np.float32)
+        total = np.ones(len(x), np.float32) @ x
         found -= np.log(total)
-        if grad is None:
-            return found, None
-        x /= total[:, None]
-        x[hit] -= 1
-        grad += x.T @ h
-        return found, x @ weights
+        if back is not None:
+            # the few rows of the states are divided by the totals, not the many of the exponentials
+            x[hit] -= total
+            share, error = states / total, np.empty_like(back)
+            for own, weights, grad in parts:
+                grad += x[:, own] @ share[:, own].T
+                np.matmul(weights[:, :-1].T, x[:, own], out=error[:, own])
+            error /= total
+            back += error
+        return found
 
     def log_probs(self, p: dict, h: np.ndarray, target: np.ndarray, grad: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-        """Natural log-probability of each target after state ``h``; with ``grad``, also the states' gradient."""
-        group, within = np.divmod(target, _CLASS)
-        order = np.argsort(group.astype(np.int16), kind="stable")
-        group, within = group[order], within[order]
-        states = np.ones((len(h), _HIDDEN + 1), np.float32)
-        states[:, :-1] = h[order]
-        found, ahead = self._softmax(states, p["c"], group, None if grad is None else grad["c"])
+        """Natural log-probability of each target after its column of ``h``; with ``grad``, also the states' gradient."""
+        group = (target // _CLASS).astype(np.int16)
+        order = np.argsort(group, kind="stable")
+        group, within = group[order], target[order] % _CLASS
+        states = np.ones((_HIDDEN + 1, len(order)), np.float32)
+        np.take(h, order, axis=1, out=states[:-1], mode="clip")
         ends = np.searchsorted(group, np.arange(self.classes + 1))
-        for k in np.flatnonzero(np.diff(ends)):
-            own = slice(ends[k], ends[k + 1])
-            more, error = self._softmax(states[own], p["w"][k], within[own], None if grad is None else grad["w"][k])
-            found[own] += more
-            if grad is not None:
-                ahead[own] += error
+        ahead = None if grad is None else np.zeros((_HIDDEN, len(order)), np.float32)
+        of = lambda name, k=...: None if grad is None else grad[name][k]
+        found = self._softmax(states, [(slice(None), p["c"], of("c"))], group, ahead)
+        found += self._softmax(states, [(slice(ends[k], ends[k + 1]), p["w"][k], of("w", k)) for k in np.flatnonzero(np.diff(ends))], within, ahead)
         out, back = np.empty_like(found), None
         out[order] = found
         if grad is not None:
-            back = np.empty_like(h)
-            back[order] = ahead[:, :-1]
+            back = np.empty_like(ahead)
+            back[:, order] = ahead
         return out, back
 
     def train(self, symbols: np.ndarray, counts: np.ndarray, start: int, lanes: int = 256, rate: float = 0.01) -> None:
         """One pass over whole texts by Adam; ``symbols`` holds the texts in order, each with its end token.
 
         Lanes are equally long, so a very long text is learned in several of them at once.  Fewer tokens have fewer
-        lanes, for the sake of enough steps.
+        lanes, for the sake of enough steps.  All arrays have the lanes side by side in memory.
         """
         if not len(symbols):
             return
         lanes = min(lanes, 1 + len(symbols) // (_STEPS * _WINDOW))
         p, flat = self.parts(self.flat), np.zeros_like(self.flat)
-        grad, mean, square = self.parts(flat), np.zeros_like(flat), np.zeros_like(flat)
+        grad, mean, square, move = self.parts(flat), np.zeros_like(flat), np.zeros_like(flat), np.empty_like(flat)
         begin = np.cumsum(counts) - counts
-        before, goes_on = np.roll(symbols, 1), np.ones((len(symbols), 1), np.float32)
+        before, goes_on = np.roll(symbols, 1), np.ones(len(symbols), np.float32)
         before[begin], goes_on[begin] = start, 0
         bounds = np.arange(lanes + 1) * len(symbols) // lanes
         length = np.diff(bounds)
         order = np.argsort(-length, kind="stable")
         first, length = bounds[order], length[order]
-        h = np.zeros((len(first), _HIDDEN), np.float32)
+        h = np.zeros((_HIDDEN, lanes), np.float32)
+        old, new, kept, change = (np.empty((_WINDOW, k * _HIDDEN, lanes), np.float32) for k in (1, 1, 4, 4))
+        by_symbol = np.empty(p["x"].shape[::-1], np.float32)
         for step, at in enumerate(range(0, int(length[0]), _WINDOW), 1):
             flat[:] = 0
-            kept, states, places = [], [], []
-            for t in range(at, min(at + _WINDOW, int(length[0]))):
-                place = first[: np.searchsorted(-length, -t)] + t
-                h = h[: len(place)] * goes_on[place]
-                z, r, n, g, new = self._gates(p, before[place], h)
-                kept.append((h, z, r, n, g))
-                states.append(new)
-                places.append(place)
-                h = new
-            place = np.concatenate(places)
-            _, back = self.log_probs(p, np.concatenate(states), symbols[place], grad)
-            ends, ahead, dxs, dus = np.cumsum([len(x) for x in places]), np.zeros((0, _HIDDEN), np.float32), [], []
-            for (old, z, r, n, g), own, end in zip(kept[::-1], places[::-1], ends[::-1]):
-                d = back[end - len(own) : end]
-                d[: len(ahead)] += ahead
-                dn = d * (1 - z) * (1 - n * n)
-                dx = np.concatenate([d * (old - n) * z * (1 - z), dn * g * r * (1 - r), dn], 1)
-                du = np.concatenate([dx[:, : 2 * _HIDDEN], dn * r], 1)
-                dxs.append(dx)
-                dus.append(du)
-                ahead = (d * z + du @ p["u"].T) * goes_on[own]
-            grad["u"] += np.concatenate([k[0] for k in kept]).T @ np.concatenate(dus[::-1])
-            by_symbol = np.argsort(before[place], kind="stable")
-            seen, at_symbol = np.unique(before[place][by_symbol], return_index=True)
-            grad["x"][seen] += np.add.reduceat(np.concatenate(dxs[::-1])[by_symbol], at_symbol)
-            flat /= len(places[0])
-            mean += 0.1 * (flat - mean)
-            square += 0.01 * (flat * flat - square)
+            steps = min(_WINDOW, int(length[0]) - at)
+            # only the very last step can have fewer lanes; what stands in for the others has no gradient
+            live = int(np.minimum(length - at, steps).sum())
+            place = np.minimum(first + np.arange(at, at + steps)[:, None], len(symbols) - 1).ravel()
+            source, on = before[place].astype(np.int64), goes_on[place].reshape(steps, lanes)
+            x = np.ascontiguousarray(np.take(p["x"], source, 0, mode="clip").reshape(steps, lanes, -1).transpose(0, 2, 1))
+            for t in range(steps):
+                np.multiply(h, on[t], out=old[t])
+                new[t] = h = self._gates(p, x[t], old[t], kept[t])
+            states = new[:steps].transpose(1, 0, 2).reshape(_HIDDEN, -1)
+            back = np.zeros_like(states)
+            back[:, :live] = self.log_probs(p, states[:, :live], symbols[place[:live]], grad)[1]
+            back = np.ascontiguousarray(back.reshape(_HIDDEN, steps, lanes).transpose(1, 0, 2))
+            ahead = np.zeros((_HIDDEN, lanes), np.float32)
+            for t in range(steps - 1, -1, -1):
+                (z, r, n, g), (dz, dr, ds, dn) = kept[t].reshape(4, _HIDDEN, lanes), change[t].reshape(4, _HIDDEN, lanes)
+                ahead += back[t]
+                rest = 1 - z
+                np.multiply(n, n, out=dn)
+                np.subtract(1, dn, out=dn)
+                dn *= rest
+                dn *= ahead
+                ahead *= z
+                np.subtract(old[t], n, out=dz)
+                dz *= rest
+                dz *= ahead
+                np.multiply(dn, r, out=ds)  # the part of n that comes from the state
+                np.subtract(1, r, out=dr)
+                dr *= g
+                dr *= ds
+                ahead += p["u"] @ change[t, : 3 * _HIDDEN]
+                ahead *= on[t]
+            grad["u"] += np.matmul(old[:steps], change[:steps, : 3 * _HIDDEN].transpose(0, 2, 1)).sum(0)
+            change[:, 2 * _HIDDEN : 3 * _HIDDEN] = change[:, 3 * _HIDDEN :]
+            by_symbol[:] = 0
+            for k, row in enumerate(by_symbol):
+                np.add.at(row, source, change[:steps, k].ravel())
+            grad["x"][:] = by_symbol.T
+            flat /= min(live, lanes)
+            np.subtract(flat, mean, out=move)
+            move *= 0.1
+            mean += move
+            np.multiply(flat, flat, out=move)
+            move -= square
+            move *= 0.01
+            square += move
+            np.multiply(square, 1 / (1 - 0.99**step), out=move)
+            np.sqrt(move, out=move)
+            move += 1e-6
+            np.divide(mean, move, out=move)
             # windows of few lanes are noisy, so they move the weights less
-            pace = rate * np.float32(np.sqrt(len(place) / (lanes * _WINDOW)))
-            self.flat -= pace * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+            move *= rate * np.sqrt(live / (lanes * _WINDOW)) / (1 - 0.9**step)
+            self.flat -= move
 
-    def score(self, symbols: np.ndarray, counts: np.ndarray, start: int, states_at_once: int = 1 << 15) -> np.ndarray:
+    def score(self, symbols: np.ndarray, counts: np.ndarray, start: int, states_at_once: int = 1 << 12) -> np.ndarray:
         """Natural log-probability of each whole text; ``symbols`` holds the texts in order.
 
         The softmax takes windows of about ``states_at_once`` states, which bounds its memory: few steps while
@@ -177,19 +218,19 @@ class GatedModel:
         order = np.argsort(-counts, kind="stable")
         begin, length = (np.cumsum(counts) - counts)[order], counts[order]
         total = np.zeros(len(counts))
-        h, last = np.zeros((len(counts), _HIDDEN), np.float32), np.full(len(counts), start)
+        h, last = np.zeros((_HIDDEN, len(counts)), np.float32), np.full(len(counts), start)
         at = 0
         while at < (length[0] if len(length) else 0):
             window = max(1, states_at_once // int(np.searchsorted(-length, -at)))
             states, targets, owner = [], [], []
             for t in range(at, min(at + window, int(length[0]))):
                 live = int(np.searchsorted(-length, -t))
-                h = self._gates(p, last[:live], h[:live])[4]
+                h = self._gates(p, np.ascontiguousarray(p["x"][last[:live]].T), h[:, :live], np.empty((4 * _HIDDEN, live), np.float32))
                 last = symbols[begin[:live] + t]
                 states.append(h)
                 targets.append(last)
                 owner.append(np.arange(live))
-            found, _ = self.log_probs(p, np.concatenate(states), np.concatenate(targets))
+            found, _ = self.log_probs(p, np.concatenate(states, 1), np.concatenate(targets))
             total += np.bincount(np.concatenate(owner), found, len(counts))
             at += window
         out = np.empty(len(counts))

@@ -159,6 +159,25 @@ def test_training_follows_the_gradient_of_whole_texts():
     assert model.score(symbols, counts, 0).sum() > 0.75 * before
 
 
+def test_softmax_gradient_and_extreme_weights():
+    r = np.random.default_rng(7)
+    model = GatedModel(np.ones(150))
+    p = model.parts(model.flat)
+    h, target = r.uniform(-1, 1, (16, 300)).astype(np.float32), r.integers(0, 150, 300)
+    grad = model.parts(np.zeros_like(model.flat))
+    found, back = model.log_probs(p, h, target, grad)
+    for name, at in (("c", (1, 3)), ("w", (2, 5, 16)), ("w", (0, 7, 2))):
+        old, ends = p[name][at], []
+        for by in (0.05, -0.05):
+            p[name][at] = old + by
+            ends.append(model.log_probs(p, h, target)[0].astype(float).sum())
+        p[name][at] = old
+        assert grad[name][at] == pytest.approx((ends[1] - ends[0]) / 0.1, abs=0.02)
+    p["w"][:] = r.normal(0, 1000, p["w"].shape)
+    found, back = model.log_probs(p, h, target, grad)
+    assert np.isfinite(found).all() and np.isfinite(back).all() and (found <= 1e-3).all()
+
+
 def test_hilbert_keys_visit_neighbours():
     cells = np.array([(a, b, c) for a in range(8) for b in range(8) for c in range(8)])
     keys = hilbert_keys(cells, 3)
